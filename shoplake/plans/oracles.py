@@ -1,0 +1,5 @@
+"""DuckDB reference SQL of the queries whose result plain SQL can state."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
