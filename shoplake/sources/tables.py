@@ -28,8 +28,25 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and all
+    per-row work after it (payload decoding, regex scans) would run on one
+    core. A scan of a big table has far more splits than cores and is left
+    untouched, so this never adds a shuffle where the data is large.
+    """
+    spark = df.sparkSession
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_click_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "click_messages", S.CLICK_MESSAGES)
+    return spread_small_scan(read_table(spark, root, "click_messages", S.CLICK_MESSAGES))
 
 
 def read_user_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -41,11 +58,11 @@ def read_bucket_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents", S.DOCUMENTS)
+    return spread_small_scan(read_table(spark, root, "documents", S.DOCUMENTS))
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "pages", S.PAGES)
+    return spread_small_scan(read_table(spark, root, "pages", S.PAGES))
 
 
 def read_bronze(spark: SparkSession, path: str, pattern: str = LANDING_PATTERN) -> DataFrame:
