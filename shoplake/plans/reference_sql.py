@@ -273,6 +273,142 @@ FROM bucket_objects WHERE regexp_full_match(object_name, 'transactions/[^/]*\\.p
 """
 
 
+# Valid and rejected click messages, one row per message id, decoded with
+# DuckDB's JSON functions (``decode`` fails on bytes that are not UTF-8).
+CLICK_DECODED_CTE = r"""
+msgs AS (SELECT DISTINCT message_id, publish_time, payload FROM click_messages),
+txt AS (SELECT message_id, publish_time, payload, try(decode(payload)) AS s FROM msgs),
+obj AS (
+  SELECT *, COALESCE(try(json_type(s)) = 'OBJECT' AND json_valid(s), false) AS is_obj FROM txt),
+typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN try(json_type(s, '$.user_id')) END AS uid_t,
+    CASE WHEN is_obj THEN try(json_type(s, '$.timestamp')) END AS ts_t,
+    CASE WHEN is_obj AND try(json_type(s, '$.timestamp')) = 'VARCHAR' THEN try(json_extract_string(s, '$.timestamp')) END AS ts_s
+  FROM obj),
+timed AS (
+  SELECT *,
+    COALESCE(
+      CASE WHEN regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+           THEN TRY_CAST(ts_s AS TIMESTAMPTZ) END,
+      CASE WHEN regexp_full_match(ts_s, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                AND TRY_CAST(trim(ts_s) AS DECIMAL(38,9)) >= -62135596800
+                AND TRY_CAST(trim(ts_s) AS DECIMAL(38,9)) < 253402300800
+           THEN timezone('UTC', make_timestamp(CAST(round(TRY_CAST(trim(ts_s) AS DECIMAL(38,9)) * 1000000) AS BIGINT))) END
+    ) AS t
+  FROM typed),
+decoded AS (
+  SELECT message_id, publish_time, payload, s,
+    CASE WHEN s IS NULL THEN 'bad_encoding'
+         WHEN NOT is_obj THEN 'bad_json'
+         WHEN uid_t IS NULL OR ts_t IS NULL THEN 'missing_field'
+         WHEN uid_t <> 'VARCHAR' OR ts_t = 'NULL' THEN 'null_field'
+         WHEN t IS NULL THEN 'bad_timestamp' END AS reason,
+    CASE WHEN is_obj THEN try(json_extract_string(s, '$.user_id')) END AS user_id, t AS event_time,
+    CASE WHEN is_obj AND try(json_type(s, '$.event_type')) = 'VARCHAR' THEN try(json_extract_string(s, '$.event_type')) END AS event_type,
+    CASE WHEN is_obj AND try(json_type(s, '$.session_id')) = 'VARCHAR' THEN try(json_extract_string(s, '$.session_id')) END AS session_id
+  FROM timed),
+events AS (
+  SELECT message_id, publish_time, user_id, event_time, event_type, session_id,
+         event_time AT TIME ZONE 'UTC' AS et, publish_time AT TIME ZONE 'UTC' AS pt
+  FROM decoded WHERE reason IS NULL),
+pairs AS (
+  SELECT e.*, date_trunc('minute', et) - k * INTERVAL 1 MINUTE AS ws
+  FROM events e CROSS JOIN range(5) r(k))
+"""
+
+DECODE_CLICK_MESSAGES_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT message_id, publish_time, user_id, event_time, event_type, session_id FROM events
+"""
+
+REJECTED_CLICK_MESSAGES_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT message_id, publish_time, payload, reason FROM decoded WHERE reason IS NOT NULL
+"""
+
+DEDUPE_CLICK_REDELIVERIES_SQL = """
+SELECT DISTINCT message_id, publish_time, payload FROM click_messages
+"""
+
+CLICK_PARSE_QUALITY_HOURLY_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT timezone('UTC', date_trunc('hour', publish_time AT TIME ZONE 'UTC')) AS publish_hour,
+       COALESCE(reason, 'valid') AS outcome, COUNT(*) AS messages
+FROM decoded GROUP BY 1, 2
+"""
+
+CLICK_SLIDING_WINDOW_COUNTS_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT user_id, timezone('UTC', ws) AS window_start, timezone('UTC', ws + INTERVAL 5 MINUTE) AS window_end,
+       COUNT(*) AS event_count
+FROM pairs GROUP BY user_id, ws
+"""
+
+LATE_CLICK_DROPS_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT message_id, user_id, event_time, publish_time, timezone('UTC', ws) AS window_start,
+       timezone('UTC', ws + INTERVAL 5 MINUTE) AS window_end
+FROM pairs WHERE pt >= ws + INTERVAL 5 MINUTE + INTERVAL 120 SECOND
+"""
+
+REALTIME_ACTIVE_USERS_STREAM_SQL = f"""
+WITH {CLICK_DECODED_CTE},
+last_publish AS (SELECT MAX(publish_time AT TIME ZONE 'UTC') AS p FROM click_messages),
+counted AS (
+  SELECT user_id, date_trunc('minute', et) AS ms FROM events
+  WHERE pt < date_trunc('minute', et) + INTERVAL 180 SECOND)
+SELECT timezone('UTC', ms) AS minute_start, COUNT(DISTINCT user_id) AS users, COUNT(*) AS events
+FROM counted WHERE ms + INTERVAL 180 SECOND <= (SELECT p FROM last_publish)
+GROUP BY ms
+"""
+
+SESSION_DURATIONS_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT user_id, session_id, COUNT(*) AS events, MIN(event_time) AS first_event_time,
+       MAX(event_time) AS last_event_time,
+       (epoch_us(MAX(event_time)) - epoch_us(MIN(event_time))) / 1000000.0 AS duration_seconds
+FROM events WHERE session_id IS NOT NULL GROUP BY user_id, session_id
+"""
+
+EVENTS_PER_TYPE_DAILY_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT CAST(et AS DATE) AS event_date, event_type, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users
+FROM events GROUP BY 1, 2
+"""
+
+CLICK_HEAVY_HITTERS_APPROX_SQL = f"""
+WITH {CLICK_DECODED_CTE},
+per_user AS (SELECT user_id, COUNT(*) AS n FROM events GROUP BY user_id)
+SELECT user_id, n / (SELECT COUNT(*) FROM events) AS share_estimate
+FROM per_user WHERE n / (SELECT COUNT(*) FROM events) >= 0.01
+"""
+
+DEDUPE_REPUBLISHED_EVENTS_SQL = f"""
+WITH {CLICK_DECODED_CTE},
+valid AS (SELECT d.* FROM decoded d WHERE reason IS NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY payload ORDER BY publish_time, message_id) AS rn,
+         COUNT(*) OVER (PARTITION BY payload) AS copies
+  FROM valid)
+SELECT message_id, publish_time, user_id, event_time, copies FROM ranked WHERE rn = 1
+"""
+
+CHURN_FEATURES_FROM_CLICKS_SQL = f"""
+WITH {CLICK_DECODED_CTE},
+activity AS (SELECT user_id, COUNT(*) AS event_count FROM pairs GROUP BY user_id, ws)
+SELECT t.user_id,
+       COUNT(DISTINCT t.transaction_id) AS total_orders_last_30d,
+       SUM(t.amount) AS total_spend_amount,
+       COALESCE(SUM(a.event_count) * 120, 0) AS avg_session_duration_seconds,
+       {AS_OF} - MAX(t.transaction_date) AS days_since_last_order,
+       CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS is_churned
+FROM fact_transactions t LEFT JOIN activity a ON t.user_id = a.user_id
+WHERE t.transaction_date >= {LOOKBACK}
+GROUP BY t.user_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL can state."""
     return {
@@ -307,4 +443,16 @@ def reference_sql() -> dict[str, str]:
         "lost_status_updates": LOST_STATUS_UPDATES_SQL,
         "upsert_latest_transaction_status": UPSERT_LATEST_TRANSACTION_STATUS_SQL,
         "discover_raw_transaction_files": DISCOVER_RAW_TRANSACTION_FILES_SQL,
+        "decode_click_messages": DECODE_CLICK_MESSAGES_SQL,
+        "rejected_click_messages": REJECTED_CLICK_MESSAGES_SQL,
+        "dedupe_click_redeliveries": DEDUPE_CLICK_REDELIVERIES_SQL,
+        "click_parse_quality_hourly": CLICK_PARSE_QUALITY_HOURLY_SQL,
+        "click_sliding_window_counts": CLICK_SLIDING_WINDOW_COUNTS_SQL,
+        "late_click_drops": LATE_CLICK_DROPS_SQL,
+        "realtime_active_users_stream": REALTIME_ACTIVE_USERS_STREAM_SQL,
+        "session_durations": SESSION_DURATIONS_SQL,
+        "events_per_type_daily": EVENTS_PER_TYPE_DAILY_SQL,
+        "click_heavy_hitters_approx": CLICK_HEAVY_HITTERS_APPROX_SQL,
+        "dedupe_republished_events": DEDUPE_REPUBLISHED_EVENTS_SQL,
+        "churn_features_from_clicks": CHURN_FEATURES_FROM_CLICKS_SQL,
     }
