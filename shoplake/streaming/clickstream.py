@@ -8,11 +8,13 @@ skewed by a year in either direction, so they must not drive the watermark,
 as they would with Spark's built-in windowed aggregation (which requires the
 watermark on the grouped time column).
 
-The per-user state is kept by ``applyInPandasWithState``: for every user it
-holds the open windows and their counts, a handful of numbers per user at any
-time. Rows reach the state already exploded into (user, window start) pairs
-and filtered by the lateness rule, and each group is counted with one pandas
-``value_counts`` call, so a hot user costs a vectorised count per batch.
+The open windows are kept by ``applyInPandasWithState``, grouped by a hash
+bucket of the user: each bucket's state holds the open (user, window, count)
+triples of its users, a handful per user at any time. Rows reach the state
+already exploded into (user, window start) pairs and filtered by the
+lateness rule, and each bucket counts them with one vectorised pandas
+group-by, so a hot user costs a vectorised count per batch and the number of
+Python calls follows the bucket count, not the user count.
 """
 
 from __future__ import annotations
@@ -27,8 +29,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shoplake.functions.events import decode
 from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, sliding_windows
 
-STATE_SCHEMA = "starts array<bigint>, counts array<bigint>"
+STATE_SCHEMA = "users array<string>, starts array<bigint>, counts array<bigint>"
 OUTPUT_SCHEMA = "user_id string, window_start_us bigint, event_count bigint"
+# State groups per state partition: users are hashed into this many times
+# more buckets than there are partitions, so every task holds several.
+BUCKETS_PER_PARTITION = 4
 
 
 def stream_events(messages: DataFrame) -> DataFrame:
@@ -53,35 +58,45 @@ def stream_rejects(messages: DataFrame) -> DataFrame:
 
 
 def _counter(size_us: int, lateness_us: int):
-    """The per-user state function: add counts, emit windows whose deadline passed."""
+    """The state function of one user bucket: add counts, emit windows whose deadline passed.
+
+    State is the bucket's open (user, window start, count) triples. New rows
+    are counted with one vectorised group-by, merged into the open windows,
+    and every window whose deadline the watermark reached is emitted and
+    dropped from the state.
+    """
+    horizon = size_us + lateness_us
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
+        watermark_us = state.getCurrentWatermarkMs() * 1000
         if state.exists:
-            starts, counts = state.get
-            open_windows = dict(zip(starts, counts))
+            users, starts, counts = state.get
+            open_windows = pd.DataFrame({"user_id": list(users), "ws": list(starts), "n": list(counts)})
         else:
-            open_windows = {}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+            open_windows = pd.DataFrame({"user_id": pd.Series(dtype=object), "ws": pd.Series(dtype="int64"),
+                                         "n": pd.Series(dtype="int64")})
         if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
-                    continue
+            frames = [pdf[["user_id", "ws"]] for pdf in batches if not pdf.empty]
+            if frames:
+                rows = pd.concat(frames, ignore_index=True)
                 # Rows of windows that already closed cannot count any more.
-                fresh = pdf["ws"][pdf["ws"] + size_us + lateness_us > watermark_us]
-                for start, n in fresh.value_counts().items():
-                    open_windows[int(start)] = open_windows.get(int(start), 0) + int(n)
-        closed = sorted(s for s in open_windows if s + size_us + lateness_us <= watermark_us)
-        if closed:
-            yield pd.DataFrame({"user_id": [user] * len(closed),
-                                "window_start_us": closed,
-                                "event_count": [open_windows.pop(s) for s in closed]})
-        if open_windows:
-            remaining = sorted(open_windows)
-            state.update((remaining, [open_windows[s] for s in remaining]))
+                rows = rows[rows["ws"] + horizon > watermark_us]
+                fresh = rows.groupby(["user_id", "ws"], sort=False).size().reset_index(name="n")
+                open_windows = (pd.concat([open_windows, fresh], ignore_index=True)
+                                .groupby(["user_id", "ws"], sort=False, as_index=False)["n"].sum())
+        done = open_windows["ws"] + horizon <= watermark_us
+        closed = open_windows[done]
+        if len(closed):
+            yield pd.DataFrame({"user_id": closed["user_id"].astype(str).values,
+                                "window_start_us": closed["ws"].astype("int64").values,
+                                "event_count": closed["n"].astype("int64").values})
+        remaining = open_windows[~done]
+        if len(remaining):
+            state.update((remaining["user_id"].tolist(), remaining["ws"].astype("int64").tolist(),
+                          remaining["n"].astype("int64").tolist()))
             # A timeout fires once the watermark is strictly past this value,
             # i.e. when it reaches the earliest open window's deadline.
-            state.setTimeoutTimestamp((remaining[0] + size_us + lateness_us) // 1000 - 1)
+            state.setTimeoutTimestamp((int(remaining["ws"].min()) + horizon) // 1000 - 1)
         else:
             state.remove()
 
@@ -89,14 +104,24 @@ def _counter(size_us: int, lateness_us: int):
 
 
 def closed_window_counts(events: DataFrame, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
-                         lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Final (user, window, count) rows of a watermarked event stream."""
+                         lateness: int = LATENESS_SECONDS, buckets: int | None = None) -> DataFrame:
+    """Final (user, window, count) rows of a watermarked event stream.
+
+    Users are hashed into ``buckets`` state groups (by default a few per
+    shuffle partition). One state function call per bucket and batch handles
+    all of the bucket's users with vectorised pandas, instead of one call per
+    user.
+    """
+    if buckets is None:
+        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = BUCKETS_PER_PARTITION * partitions
     pairs = sliding_windows(events.select("user_id", "event_time", "publish_time"), size, slide)
     deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
     # publish_time rides along: it carries the watermark the state's timeouts use.
     counted = (pairs.where(F.col("publish_time") < deadline)
-               .select("user_id", F.unix_micros("window_start").alias("ws"), "publish_time"))
-    rows = counted.groupBy("user_id").applyInPandasWithState(
+               .select(F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"),
+                       "user_id", F.unix_micros("window_start").alias("ws"), "publish_time"))
+    rows = counted.groupBy("bucket").applyInPandasWithState(
         _counter(size * 1_000_000, lateness * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
     start = F.timestamp_micros("window_start_us")
