@@ -69,12 +69,23 @@ def _string_value(v: Column) -> Column:
     return F.when(_json_type(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
+def _number_text(v: Column) -> Column:
+    """A JSON string's value, or a JSON number written as text."""
+    kind = _json_type(v)
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(kind == F.lit("STRING"), F.variant_get(v, "$", "string")).when(
+        number, F.variant_get(v, "$", "string"))
+
+
 DECODED_COLUMNS = ["reason", "user_id", "event_time", "event_type", "session_id", "query"]
 
 
-def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def decode(messages: DataFrame, payload: str = "payload", numeric_epoch: bool = False) -> DataFrame:
     """Add ``reason`` (null when valid) and the decoded event fields.
 
+    A timestamp that is a JSON number is rejected unless ``numeric_epoch`` is
+    set, in which case it is read as epoch seconds like a numeric string.
+
     Added columns: ``reason, user_id, event_time, event_type, session_id,
     query``. ``event_type``, ``session_id`` and ``query`` are kept only when
     they are JSON strings and do not affect validity; ``query`` is also kept
@@ -106,7 +117,7 @@ def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
         *base, "_utf8", "_v", "_obj", "_uid", "_ts", "_et", "_sid", "_q",
         _json_type(F.col("_uid")).alias("_uid_t"),
         _json_type(F.col("_ts")).alias("_ts_t"),
-        _string_value(F.col("_ts")).alias("_ts_s"))
+        (_number_text(F.col("_ts")) if numeric_epoch else _string_value(F.col("_ts"))).alias("_ts_s"))
     step4 = step4.withColumn("_time", event_time_from_text(F.col("_ts_s")))
     reason = (F.when(~F.col("_utf8"), F.lit(BAD_ENCODING))
               .when(F.col("_v").isNull() | ~F.col("_obj"), F.lit(BAD_JSON))

@@ -88,19 +88,6 @@ def insertable(bronze: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame
     return conform(new_transactions(bronze, fact))
 
 
-def first_landing_only(rows: DataFrame) -> DataFrame:
-    """Keep, for each id, only the rows of the earliest batch_date it landed on.
-
-    Merging days one after another inserts an id from the first day that
-    carries a valid row for it; later days find it stored. Given valid new
-    rows of several days, this picks the same rows in one pass.
-    """
-    first = rows.groupBy("transaction_id").agg(F.min("batch_date").alias("first_day"))
-    return (rows.join(first, "transaction_id")
-            .where(F.col("batch_date") == F.col("first_day"))
-            .drop("first_day"))
-
-
 def lost_status_updates(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """Landed rows whose status matches no stored status of their stored id."""
     stored = fact.select("transaction_id", "status").distinct()

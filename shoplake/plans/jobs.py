@@ -86,13 +86,17 @@ def land_transaction_batch(spark: SparkSession, tables_dir: str, batch_dates=Non
 
 # ---------------------------------------------------------------- merges
 
-def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake) -> int:
+def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_source: bool = False) -> int:
     """Insert landed rows whose id the fact table lacks; never update or delete.
 
     New rows missing a required value go to the quarantine with the column
     name as the reason. Returns the number of inserted rows. Rerunning with
     the same landed rows inserts nothing, since their ids are then stored.
+    Every copy of a repeated landed row is inserted, as the insert-only merge
+    does, unless ``dedupe_source`` collapses identical landed rows first.
     """
+    if dedupe_source:
+        bronze = bronze.dropDuplicates(S.BRONZE_COLUMNS[:7])
     target = io.read_fact_all(spark, lake.fact)
     good, bad = transactions.insertable(bronze, target)
     staged = f"{run_dir(spark, 'merge-stage')}"
@@ -246,7 +250,7 @@ def publish_click_events(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Encode valid events as JSON messages and write them to a message outbox."""
     lake = _lake(spark, "publish", work_dir)
     encoded = clicks.encode_events(clicks.valid_events(io.read_click_messages(spark, tables_dir)))
-    encoded.write.mode("overwrite").json(lake.published)
+    io.publish_events(encoded, lake.published)
     return spark.read.schema("message_id long, value string").json(lake.published)
 
 

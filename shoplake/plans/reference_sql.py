@@ -290,7 +290,8 @@ timed AS (
   SELECT *,
     COALESCE(
       CASE WHEN regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
-           THEN TRY_CAST(ts_s AS TIMESTAMPTZ) END,
+           THEN CASE WHEN regexp_matches(ts_s, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN TRY_CAST(ts_s AS TIMESTAMPTZ)
+                     ELSE timezone('UTC', TRY_CAST(ts_s AS TIMESTAMP)) END END,
       CASE WHEN regexp_full_match(ts_s, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
                 AND TRY_CAST(trim(ts_s) AS DECIMAL(38,9)) >= -62135596800
                 AND TRY_CAST(trim(ts_s) AS DECIMAL(38,9)) < 253402300800

@@ -49,6 +49,24 @@ def read_click_messages(spark: SparkSession, root: str) -> DataFrame:
     return spread_small_scan(read_table(spark, root, "click_messages", S.CLICK_MESSAGES))
 
 
+def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Click messages arriving as files in ``path``, as a streaming DataFrame.
+
+    Files are taken oldest first. Any source with the same three columns (a
+    Kafka topic's key, timestamp and value, renamed) feeds the same jobs.
+    """
+    reader = spark.readStream.schema(S.CLICK_MESSAGES).format(fmt)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(path)
+
+
+def publish_events(encoded: DataFrame, path: str) -> None:
+    """Write encoded messages (``message_id``, JSON ``value``) to a message outbox folder."""
+    encoded.select("message_id", "value").write.mode("overwrite").json(path)
+
+
 def read_user_activity(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_activity", S.USER_ACTIVITY)
 

@@ -129,3 +129,12 @@ def test_rejected_and_decoded_partition_the_ids(spark):
     assert valid.intersect(rejected).count() == 0
     assert valid.union(rejected).count() == ids.count()
     assert rejected.groupBy("message_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_numeric_epoch_option(spark):
+    from shoplake.functions.events import decode
+    payload = b'{"user_id":"u","timestamp":1704067200}'
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), bytearray(payload))],
+                               "message_id long, publish_time timestamp, payload binary")
+    assert decode(df).first().reason == "bad_timestamp"
+    assert decode(df, numeric_epoch=True).first().event_time == dt.datetime(2024, 1, 1)

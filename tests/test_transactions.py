@@ -100,3 +100,9 @@ def test_land_replaces_only_days_written(spark):
     again = jobs.land_transaction_batch(spark, root, batch_dates=[some_day], work_dir=work)
     assert io.read_landed(spark, jobs.Lake(work).bronze).count() == everything
     assert again.count() == io.read_bronze_table(spark, root).where(f"batch_date = '{some_day}'").count()
+
+
+def test_merge_can_collapse_repeated_landed_rows(spark, lake):
+    d1 = dt.date(2024, 1, 6)
+    src = bronze(spark, [("b", "u", 2.0, "PENDING", d1), ("b", "u", 2.0, "PENDING", d1)])
+    assert jobs.merge_into_fact(spark, src, lake, dedupe_source=True) == 1
