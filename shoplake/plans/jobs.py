@@ -41,6 +41,7 @@ class Lake:
         self.model = f"{self.root}/models/churn"
         self.metrics = f"{self.root}/metrics/churn"
         self.published = f"{self.root}/outbox/click_events"
+        self.click_rejects = f"{self.root}/silver/click_rejects"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -84,6 +85,32 @@ def land_transaction_batch(spark: SparkSession, tables_dir: str, batch_dates=Non
     return chosen
 
 
+# ---------------------------------------------------------------- quarantines
+
+def conform_transactions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cast landed rows to silver types; write rows missing a required value to the quarantine.
+
+    Returns the conformed rows. Quarantined rows keep their bronze columns
+    and name the first required column that is null in ``reason``.
+    """
+    lake = _lake(spark, "conform", work_dir)
+    good, bad = transactions.conform(io.read_bronze_table(spark, tables_dir))
+    bad.write.mode("append").parquet(lake.quarantine)
+    return good
+
+
+def rejected_click_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write every click message that is not a valid event, with its reason, to a quarantine.
+
+    Returns the quarantine as written: one row per rejected message id.
+    """
+    lake = _lake(spark, "rejects", work_dir)
+    clicks.rejected_messages(io.read_click_messages(spark, tables_dir)).write.mode("overwrite").parquet(
+        lake.click_rejects)
+    return spark.read.schema("message_id long, publish_time timestamp, payload binary, reason string").parquet(
+        lake.click_rejects)
+
+
 # ---------------------------------------------------------------- merges
 
 def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_source: bool = False) -> int:

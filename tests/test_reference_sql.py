@@ -9,7 +9,7 @@ from shoplake.plans.reference_sql import reference_sql
 from tests.conftest import assert_same_rows, duck, rows_of, spark_rows, tables_dir
 
 def job(name):
-    return getattr(queries, name, None) or getattr(jobs, name, None)
+    return getattr(jobs, name, None) or getattr(queries, name, None)
 
 
 # Stream jobs need their input staged as arriving files; they are checked elsewhere.
