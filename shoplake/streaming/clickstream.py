@@ -160,16 +160,30 @@ def start_activity_job(messages: DataFrame, activity_path: str, rejects_path: st
 
 def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, lateness: int = LATENESS_SECONDS,
                              trigger: dict | None = None):
-    """Start a stream of final per-user event counts in whole UTC minutes.
-
-    Each row is one user's counted events in one minute; a minute's active
-    users are its rows, see :func:`active_users_per_minute`.
+    """Start a stream of distinct active users and counted events per UTC minute.
+
+    Per-user counts of whole minutes come out of the state once a minute's
+    deadline passes. Every bucket holding a minute closes it at the same
+    watermark, so all of a minute's user rows leave in the same micro-batch,
+    and each batch rolls them up into one row per minute. A batch writes to a
+    folder named after its id with overwrite, so a replayed batch replaces
+    its own output and no minute is written twice.
     """
     trig = trigger or {"availableNow": True}
-    minutes = closed_window_counts(stream_events(messages), 60, 60, lateness)
-    return (minutes.writeStream.format("parquet").outputMode("append")
+    user_minutes = closed_window_counts(stream_events(messages), 60, 60, lateness)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        active_users_per_minute(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return (user_minutes.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(**trig).start(path))
+            .trigger(**trig).start())
+
+
+def read_active_minutes(spark, path: str) -> DataFrame:
+    """The per-minute rows written by :func:`start_active_minutes_job`."""
+    return (spark.read.schema("minute_start timestamp, users bigint, events bigint, batch bigint")
+            .parquet(path).select("minute_start", "users", "events"))
 
 
 def active_users_per_minute(user_minutes: DataFrame) -> DataFrame:
