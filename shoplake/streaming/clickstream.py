@@ -36,6 +36,21 @@ OUTPUT_SCHEMA = "user_id string, window_start_us bigint, event_count bigint"
 BUCKETS_PER_PARTITION = 4
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB unless the cluster configuration names a provider.
+
+    State then lives on local disk with a bounded cache instead of the JVM
+    heap, which matters once millions of users hold open windows. A query's
+    checkpoint records the provider it started with, so restarts keep it.
+    """
+    if not spark.sparkContext.getConf().contains(STATE_STORE_KEY):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def stream_events(messages: DataFrame) -> DataFrame:
     """Valid events of a message stream, once per message id.
 
@@ -147,6 +162,7 @@ def start_activity_job(messages: DataFrame, activity_path: str, rejects_path: st
     Returns the two running queries.
     """
     trig = trigger or {"availableNow": True}
+    use_rocksdb_state(messages.sparkSession)
     counts = activity_rows(closed_window_counts(stream_events(messages)))
     activity = (counts.writeStream.format("parquet").outputMode("append")
                 .partitionBy("processed_date")
@@ -170,6 +186,7 @@ def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, la
     its own output and no minute is written twice.
     """
     trig = trigger or {"availableNow": True}
+    use_rocksdb_state(messages.sparkSession)
     user_minutes = closed_window_counts(stream_events(messages), 60, 60, lateness)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
