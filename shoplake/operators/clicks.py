@@ -153,12 +153,16 @@ def heavy_hitters(events: DataFrame, support: float = 0.01) -> DataFrame:
     Counting is a two-phase aggregation: each task keeps a partial count per
     user (spilling to disk past its memory) and only the partial counts are
     shuffled, so memory per task stays bounded however many users there are.
-    The shares are exact; the total is a scalar subquery over the same events.
+    The shares are exact.
     """
     per_user = events.groupBy("user_id").agg(F.count("*").alias("n"))
-    total = events.select(F.count("*")).scalar()
-    return (per_user
-            .select("user_id", (F.col("n") / total).alias("share_estimate"))
+    # The total sums the per-user counts of the same plan, so Spark reuses
+    # one exchange and the events are read and decoded once. It is a single
+    # row, joined back by broadcast.
+    total = per_user.agg(F.sum("n").alias("total")).withColumn("_one", F.lit(1))
+    return (per_user.withColumn("_one", F.lit(1))
+            .join(F.broadcast(total), "_one")
+            .select("user_id", (F.col("n") / F.col("total")).alias("share_estimate"))
             .where(F.col("share_estimate") >= F.lit(support)))
 
 
