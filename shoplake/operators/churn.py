@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.operators.features import class_weights
+
 LABEL = "is_churned"
 ALL_FEATURES = ["total_orders_last_30d", "total_spend_amount", "avg_session_duration_seconds",
                 "days_since_last_order"]
@@ -58,13 +60,12 @@ def with_class_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
     The per-class counts are two rows at most, so joining them back is a
     broadcast of a frame whose size is bounded by the number of labels.
     """
-    counts = rows.groupBy(label).agg(F.count("*").alias("class_rows"))
-    total = rows.select(F.count("*")).scalar()
-    classes = counts.count()
-    if classes < 2:
+    weights = class_weights(rows, label).collect()
+    if len(weights) < 2:
         raise OneClassError(f"training rows hold only one {label} value; a classifier needs both")
-    weights = counts.select(label, (F.lit(total) / (F.lit(classes) * F.col("class_rows"))).alias("weight"))
-    return rows.join(F.broadcast(weights), label)
+    table = rows.sparkSession.createDataFrame([(float(w[label]), float(w["weight"])) for w in weights],
+                                              f"{label} double, weight double")
+    return rows.join(F.broadcast(table), label)
 
 
 def fit(training: DataFrame, features=ALL_FEATURES, max_rounds: int = MAX_ROUNDS,

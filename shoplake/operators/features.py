@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.sources import schemas as S
@@ -118,8 +118,11 @@ def training_set(features: DataFrame) -> DataFrame:
 def class_weights(features: DataFrame, label: str = "is_churned") -> DataFrame:
     """Weight per label value: rows / (label values present * rows of the value)."""
     counts = features.groupBy(label).agg(F.count("*").alias("class_rows"))
-    total = features.select(F.count("*")).scalar()
-    classes = features.select(F.count_distinct(label)).scalar()
+    # One row per label value: the totals over this frame are a window over at
+    # most a handful of rows, so the features are computed once.
+    everything = Window.partitionBy()
+    total = F.sum("class_rows").over(everything)
+    classes = F.count("*").over(everything)
     return counts.select(label, "class_rows",
                          (total / (classes * F.col("class_rows"))).cast("double").alias("weight"))
 

@@ -62,12 +62,14 @@ def conform(bronze: DataFrame, required=REQUIRED) -> tuple[DataFrame, DataFrame]
     return good, bad
 
 
-def stored_ids_matching(fact: DataFrame, landed: DataFrame,
-                        broadcast_rows: int = BROADCAST_ID_ROWS) -> DataFrame:
-    """Distinct stored ids that also occur among the landed rows."""
+def stored_ids_matching(fact: DataFrame, landed: DataFrame, small: bool) -> DataFrame:
+    """Distinct stored ids that also occur among the landed rows.
+
+    ``small`` says the landed ids were proven to fit a broadcast.
+    """
     landed_ids = landed.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
     stored = fact.select("transaction_id")
-    if has_at_most(landed_ids, broadcast_rows):
+    if small:
         landed_ids = F.broadcast(landed_ids)
     return stored.join(landed_ids, "transaction_id", "left_semi").distinct()
 
@@ -76,9 +78,10 @@ def new_transactions(bronze: DataFrame, fact: DataFrame,
                      broadcast_rows: int = BROADCAST_ID_ROWS) -> DataFrame:
     """Landed rows with a non-null id that matches no stored id, every copy kept."""
     landed = bronze.where(F.col("transaction_id").isNotNull())
-    matched = stored_ids_matching(fact, landed, broadcast_rows)
+    small = has_at_most(landed.select("transaction_id").distinct(), broadcast_rows)
+    matched = stored_ids_matching(fact, landed, small)
     # The matched ids are a subset of the landed ids, so the same bound holds.
-    if has_at_most(landed.select("transaction_id").distinct(), broadcast_rows):
+    if small:
         matched = F.broadcast(matched)
     return landed.join(matched, "transaction_id", "left_anti")
 
