@@ -134,3 +134,24 @@ def test_parse_quality_counts_sum_to_ids(spark):
     got = queries.click_parse_quality_hourly(spark, tables_dir(FOLDER))
     msgs = io.read_click_messages(spark, tables_dir(FOLDER))
     assert sum(r.messages for r in got.collect()) == msgs.select("message_id").distinct().count()
+
+
+def test_reference_firings(spark, events):
+    on_time, late = collections.Counter(), collections.Counter()
+    for mid, (user, time, published) in events.items():
+        for start in windows_of(time):
+            end = start + 5 * MINUTE
+            if published < end:
+                on_time[(user, start)] += 1
+            elif published < end + dt.timedelta(seconds=120):
+                late[(user, start, mid)] += 1
+    got_on, got_late = {}, collections.Counter()
+    for r in queries.clickstream_reference_firings(spark, tables_dir(FOLDER)).collect():
+        if r.timing == "ON_TIME":
+            got_on[(r.user_id, r.window_start)] = r.event_count
+            assert r.fired_at == r.window_end
+        else:
+            assert r.event_count == 1
+            got_late[(r.user_id, r.window_start, r.message_id)] += 1
+    assert got_on == dict(on_time)
+    assert got_late == late
