@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
     When the session names none, a folder under the warehouse directory is
-    used and registered as the checkpoint directory.
+    registered as the context's checkpoint directory and used from then on.
     """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
     if not folder:
@@ -28,13 +28,12 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             folder = None
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        folder = warehouse.rstrip("/") + "/_shoplake_work"
-        spark.conf.set(CHECKPOINT_KEY, folder)
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplake_work"
         try:
-            spark.sparkContext.setCheckpointDir(folder)
+            spark.sparkContext.setCheckpointDir(base)
+            folder = spark.sparkContext.getCheckpointDir() or base
         except Exception:
-            pass
+            folder = base
     return folder.rstrip("/")
 
 
