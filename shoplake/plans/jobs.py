@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.operators import churn, clicks, features, transactions
 from shoplake.plans.queries import AS_OF
@@ -192,10 +193,12 @@ def _clear_days(spark: SparkSession, path: str, days) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
               f"PARTITIONED BY (transaction_date) LOCATION '{path}'")
     spark.sql(f"MSCK REPAIR TABLE {name}")
-    select_cols = ", ".join(c for c in S.FACT_COLUMNS if c != "transaction_date")
+    data_fields = [f for f in S.FACT_TRANSACTIONS.fields if f.name != "transaction_date"]
+    empty = f"{name}_no_rows"
+    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(empty)
     for day in days:
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (transaction_date = DATE'{day}') "
-                  f"SELECT {select_cols} FROM {name} WHERE false")
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION (transaction_date = DATE'{day}') SELECT * FROM {empty}")
+    spark.catalog.dropTempView(empty)
     spark.sql(f"DROP TABLE {name}")
 
 

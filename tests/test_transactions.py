@@ -120,3 +120,26 @@ def test_register_layer_tables_keeps_existing_data(spark):
     assert first["fact_transactions"].column_names == S.FACT_COLUMNS
     assert first["view_ml_features_active_users"].column_names == S.FEATURE_COLUMNS
     assert {r.layer for r in first.values()} == {"bronze", "silver", "gold"}
+
+
+def test_upsert_moves_an_id_and_empties_its_old_day(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = os.path.join(root, "tables")
+    old, new = dt.datetime(2024, 1, 3, 9), dt.datetime(2024, 1, 4, 9)
+    fact = spark.createDataFrame(
+        [("a", "u", "m1", None, "e_wallet", "PENDING", old, old.date()),
+         ("b", "u", "m1", None, "e_wallet", "PENDING", new, new.date()),
+         ("b", "u", "m1", None, "e_wallet", "FAILED", new, new.date())], S.FACT_TRANSACTIONS)
+    landed = spark.createDataFrame(
+        [("a", "u", "m1", 5.0, "e_wallet", "COMPLETED", new.replace(tzinfo=None), dt.date(2024, 1, 5), "f1"),
+         ("c", None, "m1", 1.0, "e_wallet", "PENDING", new.replace(tzinfo=None), dt.date(2024, 1, 5), "f1")],
+        S.BRONZE_TRANSACTIONS)
+    fact.coalesce(1).write.parquet(os.path.join(tables, "fact_transactions.parquet"))
+    landed.coalesce(1).write.parquet(os.path.join(tables, "bronze_transactions.parquet"))
+    work = os.path.join(root, "work")
+    got = jobs.upsert_latest_transaction_status(spark, tables, work_dir=work)
+    rows = sorted((r.transaction_id, r.status, r.transaction_date) for r in got.collect())
+    assert rows == [("a", "COMPLETED", new.date()), ("b", "PENDING", new.date())]
+    days = sorted(d for d in os.listdir(jobs.Lake(work).fact) if d.startswith("transaction_date="))
+    leftover = [d for d in days if any(f.endswith(".parquet") for f in os.listdir(os.path.join(jobs.Lake(work).fact, d)))]
+    assert leftover == ["transaction_date=2024-01-04"]
