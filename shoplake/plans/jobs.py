@@ -125,7 +125,9 @@ def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_s
     """
     if dedupe_source:
         bronze = bronze.dropDuplicates(S.BRONZE_COLUMNS[:7])
-    target = io.read_fact_all(spark, lake.fact)
+    # The first merge into a new lake finds no table: every landed id is new.
+    target = (io.read_fact_all(spark, lake.fact) if _exists(spark, lake.fact)
+              else spark.createDataFrame([], S.FACT_TRANSACTIONS))
     good, bad = transactions.insertable(bronze, target)
     staged = f"{run_dir(spark, 'merge-stage')}"
     # Materialise the new rows first: the insert must not re-read a target

@@ -143,3 +143,32 @@ def test_upsert_moves_an_id_and_empties_its_old_day(spark):
     days = sorted(d for d in os.listdir(jobs.Lake(work).fact) if d.startswith("transaction_date="))
     leftover = [d for d in days if any(f.endswith(".parquet") for f in os.listdir(os.path.join(jobs.Lake(work).fact, d)))]
     assert leftover == ["transaction_date=2024-01-04"]
+
+
+def test_first_merge_creates_the_table(spark):
+    lk = jobs.Lake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    src = bronze(spark, [("a", "u", 1.0, "PENDING", dt.date(2024, 1, 6)), ("b", "u", 2.0, "PENDING", dt.date(2024, 1, 6))])
+    assert jobs.merge_into_fact(spark, src, lk) == 2
+    assert fact_ids(spark, lk) == [("a", "PENDING"), ("b", "PENDING")]
+
+
+def test_read_bronze_over_landed_day_folders(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tables_dir("sf0.001")
+    jobs.land_transaction_batch(spark, root, work_dir=work)
+    got = io.read_bronze(spark, jobs.Lake(work).bronze)
+    assert got.columns == S.BRONZE_COLUMNS
+    assert_same_rows(spark_rows(got), spark_rows(io.read_bronze_table(spark, root)))
+
+
+def test_daily_refresh_rerun_keeps_fact_and_users(spark):
+    root = tables_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.daily_refresh(spark, root, now="2026-02-01 06:00:00", work_dir=work)
+    users = {r.user_id for r in first.collect()}
+    fact_rows = sorted(spark_rows(io.read_fact_all(spark, jobs.Lake(work).fact)), key=str)
+    second = jobs.daily_refresh(spark, root, now="2026-02-01 06:00:00", work_dir=work)
+    assert {r.user_id for r in second.collect()} == users
+    assert sorted(spark_rows(io.read_fact_all(spark, jobs.Lake(work).fact)), key=str) == fact_rows
+    assert {r.prediction_timestamp for r in second.collect()} == {dt.datetime(2026, 2, 1, 6)}
+    assert spark.read.parquet(jobs.Lake(work).metrics).count() == 2
