@@ -81,8 +81,9 @@ def mask(items: DataFrame) -> DataFrame:
 def masked_search_events(messages: DataFrame) -> DataFrame:
     """Valid search events with personal data in the query masked.
 
-    The raw query never leaves this function: it is masked in the same
-    projection that decodes it.
+    The raw query never leaves this function: it is masked right after
+    decoding and dropped before the de-duplication shuffle, so only masked
+    text is ever shuffled or written.
     """
     searches = (decode(messages.select("message_id", "payload"))
                 .where(F.col("reason").isNull() & F.col("query").isNotNull())
