@@ -43,6 +43,7 @@ class Lake:
         self.metrics = f"{self.root}/metrics/churn"
         self.published = f"{self.root}/outbox/click_events"
         self.click_rejects = f"{self.root}/silver/click_rejects"
+        self.click_events = f"{self.root}/silver/click_events"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -112,6 +113,33 @@ def rejected_click_messages(spark: SparkSession, tables_dir: str, work_dir: str
         lake.click_rejects)
 
 
+def store_click_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store decoded valid click events once, partitioned by UTC event date.
+
+    Reports over clicks can then read typed events by date instead of
+    parsing every raw payload again. Within a day, rows are range-partitioned
+    and sorted by user, so a reader filtering users skips row groups.
+    Returns the stored table.
+    """
+    lake = _lake(spark, "click-events", work_dir)
+    events = (clicks.decode_click_messages(io.read_click_messages(spark, tables_dir))
+              .withColumn("event_date", F.to_date("event_time")))
+    (events.repartitionByRange("event_date", "user_id").sortWithinPartitions("event_date", "user_id")
+     .write.mode("overwrite").partitionBy("event_date").parquet(lake.click_events))
+    return spark.read.schema(CLICK_EVENTS).parquet(lake.click_events)
+
+
+CLICK_EVENTS = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("publish_time", T.TimestampType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("event_date", T.DateType()),
+])
+
+
 # ---------------------------------------------------------------- merges
 
 def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_source: bool = False) -> int:

@@ -323,6 +323,12 @@ WITH {CLICK_DECODED_CTE}
 SELECT message_id, publish_time, user_id, event_time, event_type, session_id FROM events
 """
 
+STORE_CLICK_EVENTS_SQL = f"""
+WITH {CLICK_DECODED_CTE}
+SELECT message_id, publish_time, user_id, event_time, event_type, session_id, CAST(et AS DATE) AS event_date
+FROM events
+"""
+
 REJECTED_CLICK_MESSAGES_SQL = f"""
 WITH {CLICK_DECODED_CTE}
 SELECT message_id, publish_time, payload, reason FROM decoded WHERE reason IS NOT NULL
@@ -445,6 +451,7 @@ def reference_sql() -> dict[str, str]:
         "upsert_latest_transaction_status": UPSERT_LATEST_TRANSACTION_STATUS_SQL,
         "discover_raw_transaction_files": DISCOVER_RAW_TRANSACTION_FILES_SQL,
         "decode_click_messages": DECODE_CLICK_MESSAGES_SQL,
+        "store_click_events": STORE_CLICK_EVENTS_SQL,
         "rejected_click_messages": REJECTED_CLICK_MESSAGES_SQL,
         "dedupe_click_redeliveries": DEDUPE_CLICK_REDELIVERIES_SQL,
         "click_parse_quality_hourly": CLICK_PARSE_QUALITY_HOURLY_SQL,

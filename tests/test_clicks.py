@@ -155,3 +155,17 @@ def test_reference_firings(spark, events):
             got_late[(r.user_id, r.window_start, r.message_id)] += 1
     assert got_on == dict(on_time)
     assert got_late == late
+
+
+def test_stored_click_events_equal_decoded_events(spark):
+    import tempfile
+
+    from shoplake.plans import jobs
+    from tests.conftest import assert_same_rows, spark_rows
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = jobs.store_click_events(spark, tables_dir(FOLDER), work_dir=work)
+    decoded = queries.decode_click_messages(spark, tables_dir(FOLDER))
+    cols = decoded.columns
+    assert_same_rows(spark_rows(stored.select(*cols)), spark_rows(decoded))
+    assert stored.where("event_date != to_date(event_time)").count() == 0
