@@ -172,3 +172,24 @@ def test_daily_refresh_rerun_keeps_fact_and_users(spark):
     assert sorted(spark_rows(io.read_fact_all(spark, jobs.Lake(work).fact)), key=str) == fact_rows
     assert {r.prediction_timestamp for r in second.collect()} == {dt.datetime(2026, 2, 1, 6)}
     assert spark.read.parquet(jobs.Lake(work).metrics).count() == 2
+
+
+def test_quarantine_names_first_null_required_column(spark):
+    rows = [(None, None, None, 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
+            ("a", None, None, 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
+            ("a", "u", None, 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
+            ("a", "u", "m", 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
+            ("a", "u", "m", None, None, None, T0, dt.date(2024, 1, 6), "f")]
+    good, bad = transactions.conform(spark.createDataFrame(rows, S.BRONZE_TRANSACTIONS))
+    assert sorted(r.reason for r in bad.collect()) == ["merchant_id", "transaction_id", "transaction_timestamp",
+                                                      "user_id"]
+    kept = good.collect()
+    assert len(kept) == 1 and kept[0].amount is None and kept[0].transaction_date == T0.date()
+
+
+def test_payment_shares_sum_to_one_per_day(spark):
+    mix = queries.payment_method_mix(spark, tables_dir("odd")).collect()
+    totals = {}
+    for r in mix:
+        totals[r.transaction_date] = totals.get(r.transaction_date, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
