@@ -51,12 +51,12 @@ SELECT month, rank::INTEGER AS rank, merchant_id, spend FROM ranked WHERE rank <
 
 ACTIVITY_DAILY_ROLLUP_SQL = """
 SELECT user_id, CAST(processed_at AT TIME ZONE 'UTC' AS DATE) AS processed_date,
-       COUNT(*) AS window_rows, SUM(event_count) AS events
+       COUNT(*) AS window_rows, CAST(SUM(event_count) AS BIGINT) AS events
 FROM user_activity GROUP BY 1, 2
 """
 
 SESSION_SECONDS_PER_USER_SQL = """
-SELECT user_id, 120 * SUM(event_count) AS session_seconds FROM user_activity GROUP BY user_id
+SELECT user_id, CAST(120 * SUM(event_count) AS BIGINT) AS session_seconds FROM user_activity GROUP BY user_id
 """
 
 RECENT_TRANSACTIONS_SQL = f"""
@@ -89,9 +89,9 @@ BUILD_CHURN_FEATURES_SQL = f"""
 SELECT t.user_id,
        COUNT(DISTINCT t.transaction_id) AS total_orders_last_30d,
        SUM(t.amount) AS total_spend_amount,
-       COALESCE(SUM(a.event_count) * 120, 0) AS avg_session_duration_seconds,
+       CAST(COALESCE(SUM(a.event_count) * 120, 0) AS BIGINT) AS avg_session_duration_seconds,
        {AS_OF} - MAX(t.transaction_date) AS days_since_last_order,
-       CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS is_churned
+       CAST(CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS BIGINT) AS is_churned
 FROM fact_transactions t LEFT JOIN user_activity a ON t.user_id = a.user_id
 WHERE t.transaction_date >= {LOOKBACK}
 GROUP BY t.user_id
@@ -104,9 +104,9 @@ WITH tx AS (
   FROM fact_transactions WHERE transaction_date >= {LOOKBACK} GROUP BY user_id),
 act AS (SELECT user_id, SUM(event_count) AS s FROM user_activity GROUP BY user_id)
 SELECT tx.user_id, tx.orders AS total_orders_last_30d, tx.spend AS total_spend_amount,
-       COALESCE(120 * act.s, 0) AS avg_session_duration_seconds,
+       CAST(COALESCE(120 * act.s, 0) AS BIGINT) AS avg_session_duration_seconds,
        {AS_OF} - tx.last_date AS days_since_last_order,
-       CASE WHEN {AS_OF} - tx.last_date > 15 THEN 1 ELSE 0 END AS is_churned
+       CAST(CASE WHEN {AS_OF} - tx.last_date > 15 THEN 1 ELSE 0 END AS BIGINT) AS is_churned
 FROM tx LEFT JOIN act USING (user_id)
 """
 
@@ -149,9 +149,9 @@ tx AS (
   GROUP BY d.as_of, t.user_id)
 SELECT tx.as_of, tx.user_id, tx.orders AS total_orders_last_30d,
        tx.spend * GREATEST(COALESCE(act.m, 0), 1) AS total_spend_amount,
-       CASE WHEN act.m IS NULL THEN 0 ELSE 120 * act.s * tx.n END AS avg_session_duration_seconds,
+       CAST(CASE WHEN act.m IS NULL THEN 0 ELSE 120 * act.s * tx.n END AS BIGINT) AS avg_session_duration_seconds,
        tx.as_of - tx.last_date AS days_since_last_order,
-       CASE WHEN tx.as_of - tx.last_date > 15 THEN 1 ELSE 0 END AS is_churned
+       CAST(CASE WHEN tx.as_of - tx.last_date > 15 THEN 1 ELSE 0 END AS BIGINT) AS is_churned
 FROM tx LEFT JOIN act USING (user_id)
 """
 
@@ -374,7 +374,7 @@ SESSION_DURATIONS_SQL = f"""
 WITH {CLICK_DECODED_CTE}
 SELECT user_id, session_id, COUNT(*) AS events, MIN(event_time) AS first_event_time,
        MAX(event_time) AS last_event_time,
-       (epoch_us(MAX(event_time)) - epoch_us(MIN(event_time))) / 1000000.0 AS duration_seconds
+       CAST(epoch_us(MAX(event_time)) - epoch_us(MIN(event_time)) AS DOUBLE) / 1000000 AS duration_seconds
 FROM events WHERE session_id IS NOT NULL GROUP BY user_id, session_id
 """
 
@@ -407,9 +407,9 @@ activity AS (SELECT user_id, COUNT(*) AS event_count FROM pairs GROUP BY user_id
 SELECT t.user_id,
        COUNT(DISTINCT t.transaction_id) AS total_orders_last_30d,
        SUM(t.amount) AS total_spend_amount,
-       COALESCE(SUM(a.event_count) * 120, 0) AS avg_session_duration_seconds,
+       CAST(COALESCE(SUM(a.event_count) * 120, 0) AS BIGINT) AS avg_session_duration_seconds,
        {AS_OF} - MAX(t.transaction_date) AS days_since_last_order,
-       CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS is_churned
+       CAST(CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS BIGINT) AS is_churned
 FROM fact_transactions t LEFT JOIN activity a ON t.user_id = a.user_id
 WHERE t.transaction_date >= {LOOKBACK}
 GROUP BY t.user_id
