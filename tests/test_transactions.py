@@ -193,3 +193,23 @@ def test_payment_shares_sum_to_one_per_day(spark):
     for r in mix:
         totals[r.transaction_date] = totals.get(r.transaction_date, 0.0) + r.share
     assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
+
+
+def test_spend_quantiles_rank_bounds(spark):
+    root = tables_dir("odd")
+    amounts = {}
+    for r in io.read_fact_table(spark, root).select("merchant_id", "amount").collect():
+        if r.amount is not None:
+            amounts.setdefault(r.merchant_id, []).append(float(r.amount))
+    got = queries.spend_quantiles_per_merchant_approx(spark, root).collect()
+    assert {r.merchant_id for r in got} == set(amounts)
+    for r in got:
+        values = sorted(amounts[r.merchant_id])
+        n = len(values)
+        assert r.amounts == n
+        slack = max(1, int(0.01 * n))
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            assert v in values
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - slack <= q * n <= hi + slack
