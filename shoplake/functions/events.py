@@ -100,9 +100,11 @@ def decode(messages: DataFrame, payload: str = "payload", numeric_epoch: bool =
     text = F.col(payload).cast("string")
     step1 = messages.withColumn("_text", text).withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
     step2 = step1.withColumn("_v", F.try_parse_json(F.when(F.col("_utf8"), F.col("_text"))))
-    # try_parse_json tolerates text after the closing brace; a JSON object
-    # must end with it, apart from white space.
-    is_object = (F.startswith(_json_type(F.col("_v")), F.lit("OBJECT"))
+    # A parsed JSON value whose text starts with a brace is an object. The
+    # closing brace is checked too, since try_parse_json tolerates text after
+    # it. Both are cheap anchored scans of the text.
+    is_object = (F.col("_v").isNotNull()
+                 & F.col("_text").rlike(r"^[ \t\r\n]*\{")
                  & F.col("_text").rlike(r"\}[ \t\r\n]*$"))
     v = F.col("_v")
     step3 = step2.select(
