@@ -26,6 +26,16 @@ def available() -> dict:
     return found
 
 
+def _value(text: str):
+    """Numbers as numbers; anything else (dates included) as text."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv=None) -> int:
     names = available()
     parser = argparse.ArgumentParser(prog="python -m shoplake", description="Run one shop job.")
@@ -38,7 +48,7 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"shoplake-{args.job}").getOrCreate()
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {key: _value(text) for key, text in (p.split("=", 1) for p in args.param)}
     result = names[args.job](spark, args.tables_dir, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
