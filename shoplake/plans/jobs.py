@@ -124,7 +124,9 @@ def store_click_events(spark: SparkSession, tables_dir: str, work_dir: str | Non
     lake = _lake(spark, "click-events", work_dir)
     events = (clicks.decode_click_messages(io.read_click_messages(spark, tables_dir))
               .withColumn("event_date", F.to_date("event_time")))
-    (events.repartitionByRange("event_date", "user_id").sortWithinPartitions("event_date", "user_id")
+    # Event time ends the range key so that one very active user's day splits.
+    (events.repartitionByRange("event_date", "user_id", "event_time")
+     .sortWithinPartitions("event_date", "user_id", "event_time")
      .write.mode("overwrite").partitionBy("event_date").parquet(lake.click_events))
     return spark.read.schema(CLICK_EVENTS).parquet(lake.click_events)
 

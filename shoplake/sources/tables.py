@@ -130,9 +130,10 @@ def clustered_for_fact(df: DataFrame) -> DataFrame:
 
     A range shuffle splits a heavy day or merchant over several tasks instead
     of sending it to one, and every file it writes holds one sorted run, so
-    readers skip row groups by merchant and user.
+    readers skip row groups by merchant and user. The transaction id ends the
+    key only so that even one very busy (day, merchant, user) can be split.
     """
-    keys = ["transaction_date", "merchant_id", "user_id"]
+    keys = ["transaction_date", "merchant_id", "user_id", "transaction_id"]
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
@@ -145,9 +146,13 @@ def write_fact(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def land_bronze(df: DataFrame, path: str) -> None:
-    """Write bronze rows grouped by landing day, replacing only the days written."""
+    """Write bronze rows grouped by landing day, replacing only the days written.
+
+    A range shuffle on (day, file, id) keeps each landed file's rows together
+    while still splitting a file that holds a large share of the rows.
+    """
     (df.select(*S.BRONZE_COLUMNS)
-     .repartition("batch_date", "source_file")
+     .repartitionByRange("batch_date", "source_file", "transaction_id")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_date")
