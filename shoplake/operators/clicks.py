@@ -191,7 +191,7 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select("message_id", F.to_json(body).alias("value"))
 
 
-def reference_firings(events: DataFrame, lateness: int = LATENESS_SECONDS,
+def window_firings(events: DataFrame, lateness: int = LATENESS_SECONDS,
                       size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
     """Window firings of a stream that fires on time and once per late event.
 

@@ -196,9 +196,9 @@ def late_click_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.late_drops(clicks.valid_events(_clicks(spark, tables_dir)))
 
 
-def clickstream_reference_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clickstream_window_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time and per-event late firings of a fire-once-plus-late-panes stream."""
-    return clicks.reference_firings(clicks.valid_events(_clicks(spark, tables_dir)))
+    return clicks.window_firings(clicks.valid_events(_clicks(spark, tables_dir)))
 
 
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def test_parse_quality_counts_sum_to_ids(spark):
     assert sum(r.messages for r in got.collect()) == msgs.select("message_id").distinct().count()
 
 
-def test_reference_firings(spark, events):
+def test_window_firings(spark, events):
     on_time, late = collections.Counter(), collections.Counter()
     for mid, (user, time, published) in events.items():
         for start in windows_of(time):
@@ -146,7 +146,7 @@ def test_reference_firings(spark, events):
             elif published < end + dt.timedelta(seconds=120):
                 late[(user, start, mid)] += 1
     got_on, got_late = {}, collections.Counter()
-    for r in queries.clickstream_reference_firings(spark, tables_dir(FOLDER)).collect():
+    for r in queries.clickstream_window_firings(spark, tables_dir(FOLDER)).collect():
         if r.timing == "ON_TIME":
             got_on[(r.user_id, r.window_start)] = r.event_count
             assert r.fired_at == r.window_end
