@@ -17,7 +17,7 @@ AS_OF = "2024-02-11"
 
 
 def fact_rows(spark, rows):
-    """Fact rows from (id, user, amount, timestamp) tuples; other columns fixed."""
+    """Fact rows, made up for the test, from (id, user, amount, timestamp) tuples."""
     data = [(tid, user, "m1", None if amount is None else Decimal(amount), "e_wallet", "COMPLETED", ts, ts.date())
             for tid, user, amount, ts in rows]
     return spark.createDataFrame(data, S.FACT_TRANSACTIONS)

@@ -19,7 +19,7 @@ T0 = dt.datetime(2024, 1, 5, 10)
 
 
 def bronze(spark, rows):
-    """Bronze rows from (id, user, amount, status, batch_date) tuples."""
+    """Bronze rows, made up for the test, from (id, user, amount, status, batch_date) tuples."""
     data = [(tid, user, "m1", amount, "e_wallet", status, T0, day, f"transactions/{day}.parquet")
             for tid, user, amount, status, day in rows]
     return spark.createDataFrame(data, S.BRONZE_TRANSACTIONS)
@@ -125,6 +125,7 @@ def test_register_layer_tables_keeps_existing_data(spark):
 def test_upsert_moves_an_id_and_empties_its_old_day(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables = os.path.join(root, "tables")
+    # A tiny fact table and landing, made up for the test.
     old, new = dt.datetime(2024, 1, 3, 9), dt.datetime(2024, 1, 4, 9)
     fact = spark.createDataFrame(
         [("a", "u", "m1", None, "e_wallet", "PENDING", old, old.date()),
@@ -175,6 +176,7 @@ def test_daily_refresh_rerun_keeps_fact_and_users(spark):
 
 
 def test_quarantine_names_first_null_required_column(spark):
+    # Landed rows made up for the test, each missing a different required value.
     rows = [(None, None, None, 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
             ("a", None, None, 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
             ("a", "u", None, 1.0, "e_wallet", "PENDING", None, dt.date(2024, 1, 6), "f"),
