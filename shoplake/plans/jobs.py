@@ -200,19 +200,21 @@ def upsert_latest_transaction_status(spark: SparkSession, tables_dir: str,
     changed_ids = candidates.select("transaction_id").unionByName(repeated).distinct()
     touched = fact.join(changed_ids, "transaction_id", "left_semi")
     current = transactions.latest_rows(touched, candidates)
-    days = touched.select("transaction_date").unionByName(current.select("transaction_date")).distinct()
-    kept = (fact.join(days, "transaction_date", "left_semi")
+    # The affected days are at most the calendar days the table spans, a
+    # bounded list; as literals they prune the fact scan to those folders.
+    days = sorted(r["transaction_date"] for r in
+                  touched.select("transaction_date").unionByName(current.select("transaction_date"))
+                  .distinct().collect())
+    kept = (fact.where(F.col("transaction_date").isin(days))
             .join(changed_ids, "transaction_id", "left_anti"))
     stage = run_dir(spark, "upsert-stage")
     kept.unionByName(current).write.mode("overwrite").parquet(stage)
-    days.write.mode("overwrite").parquet(stage + "-days")
     rewrite = spark.read.schema(S.FACT_TRANSACTIONS).parquet(stage).select(*S.FACT_COLUMNS)
     (io.clustered_for_fact(rewrite)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("transaction_date").parquet(lake.fact))
-    emptied = (spark.read.parquet(stage + "-days")
-               .join(rewrite.select("transaction_date").distinct(), "transaction_date", "left_anti"))
-    _clear_days(spark, lake.fact, [r["transaction_date"] for r in emptied.collect()])
+    written = {r["transaction_date"] for r in rewrite.select("transaction_date").distinct().collect()}
+    _clear_days(spark, lake.fact, [d for d in days if d not in written])
     return io.read_fact_all(spark, lake.fact)
 
 
