@@ -12,7 +12,8 @@ Matches are leftmost, greedy and non-overlapping per type, as Java's regex
 ``find`` loop produces them. Positions are 1-based and count characters.
 A match's start is recovered from ``split`` on the same pattern: the text
 before match i is the pieces 0..i joined with matches 0..i-1, so
-``start_i = 1 + sum(len(piece_j), j <= i) + sum(len(match_j), j < i)``.
+``start_i = 1 + sum(len(piece_j), j <= i) + sum(len(match_j), j < i)``,
+computed with a logarithmic-depth prefix sum over the array.
 Everything stays in JVM expressions; no text goes through Python.
 """
 
@@ -44,21 +45,43 @@ def _quick_check(info_type: str, text: Column) -> Column:
     return text.rlike("[0-9]{16}")
 
 
+def _running_ends(items: Column) -> Column:
+    """Add ``e``, the running sum of ``s``, to an array of ``struct(m, s)``.
+
+    A Hillis-Steele scan in O(n log n): pass k adds to every element the
+    one 2^k places before it, and ceil(log2 n) passes complete the sums.
+    ``aggregate`` carries the whole array from pass to pass, so each array is
+    computed once per row.
+    """
+    n = F.size(items)
+    passes = F.ceil(F.log2(n.cast("double"))).cast("int")
+    start = F.transform(items, lambda x: F.struct(x["m"].alias("m"), x["s"].alias("e")))
+
+    def one_pass(acc, k):
+        shift = F.pow(F.lit(2), k).cast("int")
+        return F.transform(acc, lambda x, i: F.struct(
+            x["m"].alias("m"),
+            (x["e"] + F.when(i >= shift, acc[i - shift]["e"]).otherwise(F.lit(0))).alias("e")))
+
+    return F.when(n > 1, F.aggregate(F.sequence(F.lit(0), passes - 1), start, one_pass)).otherwise(start)
+
+
 def match_spans(text: Column, pattern: str) -> Column:
-    """Array of ``struct(start, length, value)`` for every match of ``pattern``."""
+    """Array of ``struct(start, length, value)`` for every match of ``pattern``.
+
+    With pieces p_j between the matches m_j, match i starts after
+    p_0 m_0 ... m_(i-1) p_i, so its start is one plus the running sum of
+    ``len(p_j) + len(m_j)`` up to i, minus ``len(m_i)``.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(pieces.alias("p"), matches.alias("m"))
-    init = F.struct(F.lit(1).alias("pos"),
-                    F.array().cast("array<struct<start:int,length:int,value:string>>").alias("out"))
-
-    def step(acc, x):
-        start = acc["pos"] + F.length(x["p"])
-        span = F.struct(start.alias("start"), F.length(x["m"]).alias("length"), x["m"].alias("value"))
-        out = F.when(x["m"].isNull(), acc["out"]).otherwise(F.array_append(acc["out"], span))
-        return F.struct((start + F.coalesce(F.length(x["m"]), F.lit(0))).alias("pos"), out.alias("out"))
-
-    return F.aggregate(pairs, init, step)["out"]
+    # Zipping pads the matches with one null against the last piece.
+    pairs = F.filter(F.arrays_zip(matches.alias("m"), pieces.alias("p")), lambda x: x["m"].isNotNull())
+    steps = F.transform(pairs, lambda x: F.struct(
+        x["m"].alias("m"), (F.length(x["p"]) + F.length(x["m"])).alias("s")))
+    return F.transform(_running_ends(steps), lambda x: F.struct(
+        (F.lit(1) + x["e"] - F.length(x["m"])).alias("start"), F.length(x["m"]).alias("length"),
+        x["m"].alias("value")))
 
 
 def _nik_likelihood(text: Column, start: Column) -> Column:

@@ -118,3 +118,12 @@ def test_masked_search_queries(spark):
     got = {r.message_id: r.masked_query for r in queries.mask_click_search_queries(spark, tables_dir("odd")).collect()}
     assert got == want
     assert any("*" in v for v in got.values())
+
+
+def test_many_matches_in_one_text(spark):
+    # Made-up addresses for the test, thousands in one cell.
+    text = "start " + " ".join(f"user{i}@mail{i % 7}.example.com" for i in range(3000)) + " end"
+    df = spark.createDataFrame([("0", text)], "item_key string, text string") \
+        .select(F.lit("t").alias("source"), "item_key", "text")
+    got = sorted((r.info_type, r.start, r.length, r.likelihood) for r in privacy.inspect(df).collect())
+    assert got == sorted(py_findings(text))
