@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Words: contractions, then runs of letters, of digits and of other characters with the space before them, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -37,7 +37,8 @@ LATIN, DIGITS, GAPS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\
 LATIN_WORDS = (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[{DIGITS}]+| ?[^{GAPS}{LATIN}{DIGITS}]+"
                f"|[{GAPS}]+(?![^{GAPS}])|[{GAPS}]+")
 CACHED_WORDS = 400_000
-DIGEST = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+DIGEST = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
 
 def byte_names() -> dict[str, int]:
@@ -211,11 +212,10 @@ def compiled(tokenizer_json: str) -> Automaton:
 
 
 def map_texts(docs: DataFrame, tokenizer_file: str, row: Callable[[Automaton, int, str | None], tuple],
-              schema: str) -> DataFrame:
+              schema: pa.Schema) -> DataFrame:
     """One row for each document: what ``row`` makes of the automaton, the id and the text."""
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    names = [part.split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compiled(shared.value)
@@ -223,14 +223,15 @@ def map_texts(docs: DataFrame, tokenizer_file: str, row: Callable[[Automaton, in
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 rows = [row(automaton, i.as_py(), t.as_py()) for i, t in zip(part.column(0), part.column(1), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, from_arrow_schema(schema))
 
 
 def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id and the token ids of each whole text."""
-    return map_texts(docs, tokenizer_file, lambda a, i, t: (i, a.encode(t)), "doc_id long, ids array<int>")
+    return map_texts(docs, tokenizer_file, lambda a, i, t: (i, a.encode(t)), ENCODED)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
