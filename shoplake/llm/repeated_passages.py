@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.near_duplicates import mix
-from shoplake.llm.storage import cut
+from shoplake.llm.storage import cut, stored
 
 LENGTH = 400
 GRAM = 64
@@ -229,14 +229,14 @@ def repeated_spans(docs: DataFrame, largest_group: int = LARGEST_GROUP) -> DataF
     Only documents that lose bytes are listed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = cut(_runs(docs))
+    runs = stored(_runs(docs))
     twice = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(F.col("gram").alias("known"))
-    runs = cut(runs.join(twice, F.col("gram") == F.col("known")).drop("known"))
+    runs = stored(runs.join(twice, F.col("gram") == F.col("known")).drop("known"))
     one_of_each = (runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "starts", "lead")).alias("at"))
                    .groupBy(F.col("at.doc_id").alias("owner")).agg(F.collect_list(F.struct("gram", "whole", "n", "at")).alias("parts")))
     part = lambda p: F.struct(p["gram"].alias("gram"), p["whole"].alias("whole"), p["n"].alias("n"), p["at"]["lead"].alias("lead"),
                               F.substring(F.col("raw"), p["at"]["first"] + 1, p["at"]["starts"] + LENGTH - 1).alias("data"))
-    strings = cut(docs.join(one_of_each, F.col("doc_id") == F.col("owner")).select(F.encode("text", "UTF-8").alias("raw"), "parts")
+    strings = stored(docs.join(one_of_each, F.col("doc_id") == F.col("owner")).select(F.encode("text", "UTF-8").alias("raw"), "parts")
                   .select(F.inline(F.transform("parts", part))))
     spans = _spans(strings, largest=largest_group).select(F.col("gram").alias("g"), F.col("whole").alias("w"), "spans")
     pairs = F.transform(F.sequence(F.lit(0), F.size("spans") - 1, F.lit(2)),
