@@ -79,7 +79,7 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     which gives each register independent exponential times. Streams stop when
     the registers of a set of that size are all but surely filled.
     """
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     state = mix(np.concatenate(sets) + np.uint64(1)) if len(sets) else np.empty(0, np.uint64)
     until = ((np.log(REGISTERS) + 8) / np.maximum(sizes, 1))[owner]
@@ -143,7 +143,7 @@ def _link_sketches(table: pa.Table) -> tuple | None:
 
 def _link_sets(table: pa.Table) -> tuple | None:
     ids, sets = table["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in table["data"].to_pylist()]
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(len(flat) + 1, bool)
@@ -172,7 +172,7 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 sets = [shingles(t, words) for t in part.column(1).to_pylist()]
-                sizes = np.array([len(s) for s in sets])
+                sizes = np.array([len(s) for s in sets], np.int64)
                 names = [[int(mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
                          for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
                 large = np.flatnonzero(sizes > SMALL)

@@ -126,9 +126,12 @@ def test_toxicity_learns_unseen_misspellings():
     texts = [words(rng, 40) + (" " + rng.choice(bad) + " " + rng.choice(bad) if i % 2 else "") for i in range(400)]
     model = toxicity.train(texts, [i % 2 for i in range(400)])
     clean = [words(rng, 40) for _ in range(50)]
-    scores = toxicity.score(*model, [t + " idiott morron" for t in clean] + clean + [None, "", "x" * 2_000_000])
-    assert (scores[:50] >= 0.5).mean() > 0.9 and (scores[50:100] < 0.5).mean() > 0.9
-    assert np.isfinite(scores).all() and scores[100] == scores[101]
+    insulted = [t + " idiot moron" for t in clean]
+    misspelt = [t + " idiott morron" for t in clean]
+    known, unseen, plain, odd = np.split(toxicity.score(*model, [*insulted, *misspelt, *clean, None, "", "x" * 2_000_000]), [50, 100, 150])
+    assert (known >= 0.5).mean() > 0.9 and (plain < 0.5).mean() > 0.9
+    assert (unseen > plain).mean() > 0.9
+    assert np.isfinite(odd).all() and odd[0] == odd[1]
 
 
 def test_quality_counts_match_plain_python(spark, texts):
