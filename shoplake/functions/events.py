@@ -77,9 +77,6 @@ def _number_text(v: Column) -> Column:
         number, F.variant_get(v, "$", "string"))
 
 
-DECODED_COLUMNS = ["reason", "user_id", "event_time", "event_type", "session_id", "query"]
-
-
 def decode(messages: DataFrame, payload: str = "payload", numeric_epoch: bool = False) -> DataFrame:
     """Add ``reason`` (null when valid) and the decoded event fields.
 
@@ -99,13 +96,17 @@ def decode(messages: DataFrame, payload: str = "payload", numeric_epoch: bool =
     base = messages.columns
     text = F.col(payload).cast("string")
     step1 = messages.withColumn("_text", text).withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-    step2 = step1.withColumn("_v", F.try_parse_json(F.when(F.col("_utf8"), F.col("_text"))))
-    # A parsed JSON value whose text starts with a brace is an object. The
-    # closing brace is checked too, since try_parse_json tolerates text after
-    # it. Both are cheap anchored scans of the text.
-    is_object = (F.col("_v").isNotNull()
-                 & F.col("_text").rlike(r"^[ \t\r\n]*\{")
-                 & F.col("_text").rlike(r"\}[ \t\r\n]*$"))
+    # The parser tolerates text after a value. So the text is parsed as the
+    # first of two array elements, and only where the second one is found to be
+    # the text's own hash was the text a single value.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    step1 = step1.withColumn("_hash", F.md5(F.col(payload)))
+    pair = F.concat(F.lit("["), F.col("_text"), F.lit(',"'), F.col("_hash"), F.lit('"]'))
+    step2 = step1.withColumn("_pair", F.try_parse_json(F.when(F.col("_utf8"), pair)))
+    single = F.try_variant_get(F.col("_pair"), "$[1]", "string") == F.col("_hash")
+    step2 = step2.withColumn("_v", F.when(single, F.try_variant_get(F.col("_pair"), "$[0]", "variant")))
+    # A JSON value whose text starts with a brace is an object.
+    is_object = F.col("_v").isNotNull() & F.col("_text").rlike(r"^[ \t\r\n]*\{")
     v = F.col("_v")
     step3 = step2.select(
         *base, "_utf8", "_v",

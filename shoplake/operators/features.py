@@ -27,9 +27,14 @@ LOOKBACK_DAYS = 30
 IDLE_DAYS = 15
 SECONDS_PER_EVENT = 120
 
-# Spend sums are narrowed to this type before the fan-out product, so that
-# decimal(27,9) * decimal(10,0) still fits decimal(38,9) without losing scale.
-SPEND_SUM = "decimal(27,9)"
+ROW_COUNT = "decimal(18,0)"
+
+
+def times_rows(spend, rows):
+    """``spend * rows``, exactly: whole and fractional parts are multiplied apart, so neither loses digits."""
+    whole = F.when(spend < 0, F.ceil(spend)).otherwise(F.floor(spend)).cast("decimal(19,0)")
+    part = (spend % F.lit(1)).cast("decimal(10,9)")
+    return ((whole * rows.cast(ROW_COUNT)).cast(S.AMOUNT) + (part * rows.cast(ROW_COUNT)).cast(S.AMOUNT)).cast(S.AMOUNT)
 
 
 def lookback_start(as_of, days: int = LOOKBACK_DAYS) -> date:
@@ -75,8 +80,7 @@ def assemble(tx: DataFrame, act: DataFrame, as_of_col, fan_out: bool = True,
     m = F.coalesce(F.col("m"), F.lit(0))
     s = F.coalesce(F.col("s"), F.lit(0))
     if fan_out:
-        spend = (F.col("spend").cast(SPEND_SUM)
-                 * F.greatest(m, F.lit(1)).cast("decimal(10,0)")).cast(S.AMOUNT)
+        spend = times_rows(F.col("spend"), F.greatest(m, F.lit(1)))
         seconds = F.when(m > 0, F.lit(SECONDS_PER_EVENT) * s * F.col("n")).otherwise(F.lit(0))
     else:
         spend = F.col("spend").cast(S.AMOUNT)

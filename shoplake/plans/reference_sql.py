@@ -83,20 +83,6 @@ SELECT user_id, MAX(transaction_date) AS last_order_date,
 FROM fact_transactions WHERE transaction_date >= {LOOKBACK} GROUP BY user_id
 """
 
-# The feature view as its definition reads: join every recent transaction
-# row to every activity row of the user, then aggregate.
-BUILD_CHURN_FEATURES_SQL = f"""
-SELECT t.user_id,
-       COUNT(DISTINCT t.transaction_id) AS total_orders_last_30d,
-       SUM(t.amount) AS total_spend_amount,
-       CAST(COALESCE(SUM(a.event_count) * 120, 0) AS BIGINT) AS avg_session_duration_seconds,
-       {AS_OF} - MAX(t.transaction_date) AS days_since_last_order,
-       CAST(CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS BIGINT) AS is_churned
-FROM fact_transactions t LEFT JOIN user_activity a ON t.user_id = a.user_id
-WHERE t.transaction_date >= {LOOKBACK}
-GROUP BY t.user_id
-"""
-
 CHURN_FEATURES_TRUE_TOTALS_SQL = f"""
 WITH tx AS (
   SELECT user_id, COUNT(DISTINCT transaction_id) AS orders, SUM(amount) AS spend,
@@ -110,24 +96,6 @@ SELECT tx.user_id, tx.orders AS total_orders_last_30d, tx.spend AS total_spend_a
 FROM tx LEFT JOIN act USING (user_id)
 """
 
-ACTIVE_USER_FEATURES_SQL = f"""
-SELECT * FROM ({BUILD_CHURN_FEATURES_SQL}) f WHERE is_churned = 0
-"""
-
-CHURN_TRAINING_SET_SQL = f"""
-SELECT user_id, total_orders_last_30d, COALESCE(total_spend_amount::DOUBLE, 0.0) AS total_spend_amount,
-       avg_session_duration_seconds, days_since_last_order, is_churned
-FROM ({BUILD_CHURN_FEATURES_SQL}) f
-"""
-
-CHURN_CLASS_WEIGHTS_SQL = f"""
-WITH f AS ({BUILD_CHURN_FEATURES_SQL}),
-c AS (SELECT is_churned, COUNT(*) AS class_rows FROM f GROUP BY is_churned)
-SELECT is_churned, class_rows,
-       (SELECT COUNT(*) FROM f)::DOUBLE / ((SELECT COUNT(*) FROM c) * class_rows) AS weight
-FROM c
-"""
-
 QUIET_RECENT_CUSTOMERS_SQL = f"""
 SELECT user_id, MAX(transaction_date) AS last_order_date,
        {AS_OF} - MAX(transaction_date) AS days_since_last_order,
@@ -401,20 +369,6 @@ ranked AS (
 SELECT message_id, publish_time, user_id, event_time, copies FROM ranked WHERE rn = 1
 """
 
-CHURN_FEATURES_FROM_CLICKS_SQL = f"""
-WITH {CLICK_DECODED_CTE},
-activity AS (SELECT user_id, COUNT(*) AS event_count FROM pairs GROUP BY user_id, ws)
-SELECT t.user_id,
-       COUNT(DISTINCT t.transaction_id) AS total_orders_last_30d,
-       SUM(t.amount) AS total_spend_amount,
-       CAST(COALESCE(SUM(a.event_count) * 120, 0) AS BIGINT) AS avg_session_duration_seconds,
-       {AS_OF} - MAX(t.transaction_date) AS days_since_last_order,
-       CAST(CASE WHEN {AS_OF} - MAX(t.transaction_date) > 15 THEN 1 ELSE 0 END AS BIGINT) AS is_churned
-FROM fact_transactions t LEFT JOIN activity a ON t.user_id = a.user_id
-WHERE t.transaction_date >= {LOOKBACK}
-GROUP BY t.user_id
-"""
-
 
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL can state."""
@@ -430,11 +384,7 @@ def reference_sql() -> dict[str, str]:
         "orders_per_user": ORDERS_PER_USER_SQL,
         "spend_per_user": SPEND_PER_USER_SQL,
         "order_recency": ORDER_RECENCY_SQL,
-        "build_churn_features": BUILD_CHURN_FEATURES_SQL,
         "churn_features_true_totals": CHURN_FEATURES_TRUE_TOTALS_SQL,
-        "active_user_features": ACTIVE_USER_FEATURES_SQL,
-        "churn_training_set": CHURN_TRAINING_SET_SQL,
-        "churn_class_weights": CHURN_CLASS_WEIGHTS_SQL,
         "quiet_recent_customers": QUIET_RECENT_CUSTOMERS_SQL,
         "feature_backfill_daily": FEATURE_BACKFILL_DAILY_SQL,
         "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
@@ -462,5 +412,4 @@ def reference_sql() -> dict[str, str]:
         "events_per_type_daily": EVENTS_PER_TYPE_DAILY_SQL,
         "click_heavy_hitters_approx": CLICK_HEAVY_HITTERS_APPROX_SQL,
         "dedupe_republished_events": DEDUPE_REPUBLISHED_EVENTS_SQL,
-        "churn_features_from_clicks": CHURN_FEATURES_FROM_CLICKS_SQL,
     }

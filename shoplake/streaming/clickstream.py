@@ -31,9 +31,8 @@ from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SE
 
 STATE_SCHEMA = "users array<string>, starts array<bigint>, counts array<bigint>"
 OUTPUT_SCHEMA = "user_id string, window_start_us bigint, event_count bigint"
-# State groups per state partition: users are hashed into this many times
-# more buckets than there are partitions, so every task holds several.
-BUCKETS_PER_PARTITION = 4
+# Part of the stored state, so it must not follow a setting that a restart may change.
+BUCKETS = 64
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -51,22 +50,23 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
-def stream_events(messages: DataFrame) -> DataFrame:
+def stream_events(messages: DataFrame, disorder: int = 0) -> DataFrame:
     """Valid events of a message stream, once per message id.
 
     The watermark is the publish time. Redelivered copies share id and
     publish time, so de-duplication state for an id lives only until the
-    watermark passes its publish time.
+    watermark passes its publish time. ``disorder`` is how many seconds a
+    message may arrive behind the newest one seen; later ones are dropped.
     """
-    return (decode(messages.withWatermark("publish_time", "0 seconds"))
+    return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"))
             .where(F.col("reason").isNull())
             .select("message_id", "publish_time", "user_id", "event_time")
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
-def stream_rejects(messages: DataFrame) -> DataFrame:
+def stream_rejects(messages: DataFrame, disorder: int = 0) -> DataFrame:
     """Messages of a stream that are not valid events, once per id, with their reason."""
-    return (decode(messages.withWatermark("publish_time", "0 seconds"))
+    return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"))
             .where(F.col("reason").isNotNull())
             .select("message_id", "publish_time", "payload", "reason")
             .dropDuplicatesWithinWatermark(["message_id"]))
@@ -119,17 +119,14 @@ def _counter(size_us: int, lateness_us: int):
 
 
 def closed_window_counts(events: DataFrame, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
-                         lateness: int = LATENESS_SECONDS, buckets: int | None = None) -> DataFrame:
+                         lateness: int = LATENESS_SECONDS, buckets: int = BUCKETS) -> DataFrame:
     """Final (user, window, count) rows of a watermarked event stream.
 
-    Users are hashed into ``buckets`` state groups (by default a few per
-    shuffle partition). One state function call per bucket and batch handles
+    Users are hashed into ``buckets`` state groups; a query that restarts from
+    its checkpoint must keep their number. One state function call per bucket and batch handles
     all of the bucket's users with vectorised pandas, instead of one call per
     user.
     """
-    if buckets is None:
-        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = BUCKETS_PER_PARTITION * partitions
     pairs = sliding_windows(events.select("user_id", "event_time", "publish_time"), size, slide)
     deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
     # publish_time rides along: it carries the watermark the state's timeouts use.
@@ -153,29 +150,32 @@ def activity_rows(counts: DataFrame) -> DataFrame:
 
 
 def start_activity_job(messages: DataFrame, activity_path: str, rejects_path: str, checkpoint: str,
-                       trigger: dict | None = None):
+                       trigger: dict | None = None, disorder: int = 0):
     """Start the activity stream and its quarantine of rejected messages.
 
     Both append Parquet files; the activity table is partitioned by the
     processed date. Each query keeps its own checkpoint, so a restart resumes
     after the last committed micro-batch without losing or repeating rows.
+    Sources whose messages interleave, such as topics of several partitions,
+    need ``disorder``, the seconds by which publish times may run backwards;
+    windows are written that much later.
     Returns the two running queries.
     """
     trig = trigger or {"availableNow": True}
     use_rocksdb_state(messages.sparkSession)
-    counts = activity_rows(closed_window_counts(stream_events(messages)))
+    counts = activity_rows(closed_window_counts(stream_events(messages, disorder)))
     activity = (counts.writeStream.format("parquet").outputMode("append")
                 .partitionBy("processed_date")
                 .option("checkpointLocation", f"{checkpoint}/activity")
                 .trigger(**trig).start(activity_path))
-    rejects = (stream_rejects(messages).writeStream.format("parquet").outputMode("append")
+    rejects = (stream_rejects(messages, disorder).writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", f"{checkpoint}/rejects")
                .trigger(**trig).start(rejects_path))
     return activity, rejects
 
 
 def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, lateness: int = LATENESS_SECONDS,
-                             trigger: dict | None = None):
+                             trigger: dict | None = None, disorder: int = 0):
     """Start a stream of distinct active users and counted events per UTC minute.
 
     Per-user counts of whole minutes come out of the state once a minute's
@@ -187,7 +187,7 @@ def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, la
     """
     trig = trigger or {"availableNow": True}
     use_rocksdb_state(messages.sparkSession)
-    user_minutes = closed_window_counts(stream_events(messages), 60, 60, lateness)
+    user_minutes = closed_window_counts(stream_events(messages, disorder), 60, 60, lateness)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         active_users_per_minute(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.functions.events import decode
 from shoplake.operators import clicks
 from shoplake.sources import tables as io
 from tests.conftest import tables_dir
@@ -101,6 +102,16 @@ def test_fixed_payloads(spark):
         assert py_decode(payload)[0] == reason, payload
 
 
+def test_payload_must_be_a_single_object(spark):
+    # Payloads made up for the test: one good object, then text after it, then a repeated key.
+    good = b'{"user_id": "u", "timestamp": "2026-01-20T00:00:00Z"}'
+    payloads = [good, good + good, good + b"}", good + b" x}", good + b"," + good, good + b"],[1",
+                b'{"user_id": "u", "user_id": "u", "timestamp": "2026-01-20T00:00:00Z"}', b" " + good + b"\n"]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "message_id long, payload binary")
+    got = {r.message_id: r.reason for r in decode(rows).collect()}
+    assert [i for i, reason in got.items() if reason is None] == [0, 6, 7]
+
+
 def test_extra_fields_are_strings_only(spark):
     payload = b'{"user_id":" u ","timestamp":"2024-01-01","event_type":5,"session_id":"s","query":"q"}'
     df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), bytearray(payload))],

@@ -66,6 +66,33 @@ def test_repeated_rows_count_in_rows_not_orders(spark):
     assert (r.total_orders_last_30d, float(r.total_spend_amount), r.avg_session_duration_seconds) == (1, 12.0, 960)
 
 
+def test_spend_product_is_exact_for_very_active_users(spark):
+    rows = spark.createDataFrame([(Decimal("123456789.987654321"), 2 * 10**10), (Decimal("-0.5"), 3), (None, 1)], "s decimal(38,9), m long")
+    got = [r[0] for r in rows.select(features.times_rows(F.col("s"), F.col("m"))).collect()]
+    assert got == [Decimal("123456789.987654321") * 2 * 10**10, Decimal("-1.5"), None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feature_view_matches_plain_loop(spark, folder):
+    root = tables_dir(folder)
+    as_of = dt.date(2026, 2, 1)
+    clicks, users = {}, {}
+    for r in io.read_user_activity(spark, root).collect():
+        clicks.setdefault(r.user_id, []).append(r.event_count)
+    for r in io.read_fact_table(spark, root).collect():
+        if r.transaction_date >= as_of - dt.timedelta(days=30):
+            users.setdefault(r.user_id, []).append(r)
+    want = {}
+    for user, bought in users.items():
+        seen = clicks.get(user, [])
+        amounts = [r.amount for r in bought if r.amount is not None]
+        idle = (as_of - max(r.transaction_date for r in bought)).days
+        want[user] = (len({r.transaction_id for r in bought}), sum(amounts) * max(1, len(seen)) if amounts else None,
+                      120 * sum(seen) * len(bought), idle, int(idle > 15))
+    rows = features.user_features(io.read_fact_table(spark, root), io.read_user_activity(spark, root), as_of).collect()
+    assert {r.user_id: tuple(r)[1:] for r in rows} == want
+
+
 def test_class_weights_formula(spark):
     df = spark.createDataFrame([(f"u{i}", 1 if i < 3 else 0) for i in range(8)], "user_id string, is_churned long")
     got = {r.is_churned: (r.class_rows, r.weight) for r in features.class_weights(df).collect()}
