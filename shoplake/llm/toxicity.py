@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 SIZES = (3, 4, 5, 6)
 BUCKET_BITS = 17
 DIMENSIONS = 4
-GAIN = 30.0
+GAIN = 100.0
 SAMPLE = 2400
 EPOCHS = 25
 LEAST_TEXTS = 4
 RATE = 0.02
+BATCH = 64
 DECAY = 1e-5
 PIECE = 1 << 19
 
@@ -121,6 +122,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
         return np.zeros(1 << BUCKET_BITS, np.float32), -30.0
     rng, size = np.random.default_rng(seed), 1 << BUCKET_BITS
     bags = _shared(_bags(texts))
+    steps = epochs * -(-len(bags) // BATCH)
     embed = np.zeros((size, DIMENSIONS), np.float32)
     soft = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
@@ -128,8 +130,8 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for epoch in range(epochs):
         order = rng.permutation(len(bags))
-        for at in range(0, len(order), 64):
-            batch = order[at:at + 64]
+        for at in range(0, len(order), BATCH):
+            batch = order[at:at + BATCH]
             lengths = np.array([len(bags[i][0]) for i in batch])
             ids, share = np.concatenate([bags[i][0] for i in batch]), np.concatenate([bags[i][1] for i in batch])
             row = np.repeat(np.arange(len(batch)), lengths)
@@ -142,11 +144,12 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
             grads = [np.stack([np.bincount(ids, share * back[row, k], size) for k in range(DIMENSIONS)], 1),
                      mean.T @ error, error.sum(0)]
             grads[0] += DECAY * embed
+            rate = RATE * (1 - step / steps)  # falls to zero, so that the last texts seen don't sway the result
             step += 1
             for p, g, m, v in zip(params, grads, first, second, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+                p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
     difference = soft[:, 1] - soft[:, 0]
     return (embed @ difference * GAIN).astype(np.float32), float(bias[1] - bias[0])
 
