@@ -23,8 +23,8 @@ BROADCAST_ID_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads at most ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` has at most ``rows`` rows, counted where they lie."""
+    return df.count() <= rows
 
 
 def to_silver(bronze: DataFrame, keep=()) -> DataFrame:
@@ -115,7 +115,10 @@ def lost_status_updates(bronze: DataFrame, fact: DataFrame) -> DataFrame:
 
 def duplicate_ids(fact: DataFrame) -> DataFrame:
     """Ids stored more than once, with how many rows and distinct rows they have."""
-    distinct_rows = fact.groupBy(*S.FACT_COLUMNS).agg(F.count("*").alias("c"))
+    # Whole rows are read only for repeated ids, which are few.
+    repeated = fact.groupBy("transaction_id").agg(F.count("*").alias("c")).where(F.col("c") >= 2)
+    distinct_rows = (fact.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
+                     .groupBy(*S.FACT_COLUMNS).agg(F.count("*").alias("c")))
     return (distinct_rows.groupBy("transaction_id")
             .agg(F.sum("c").alias("rows"), F.count("*").alias("distinct_rows"),
                  F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"))
@@ -167,8 +170,11 @@ def validation_report(bronze: DataFrame) -> DataFrame:
                  (F.sum("c") - F.count("*")).cast("long").alias("repeated_rows")))
 
 
-def latest_rows(fact: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One current row per id: the newest landed candidate, else the stored row.
+def changed_rows(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The current row of every id that is not stored as exactly that one row.
+
+    The current row is the newest landed candidate, else the stored row;
+    ``stored_days`` lists the days that hold the id now.
 
     Candidates rank by batch_date, then amount (null lowest), then status;
     stored rows rank below every candidate and among themselves by amount then
@@ -181,6 +187,11 @@ def latest_rows(fact: DataFrame, candidates: DataFrame) -> DataFrame:
                          F.lit(None).cast("date").alias("batch_date"), *rank_cols)
     landed = candidates.select("transaction_id", F.lit(1).alias("src"), "batch_date", *rank_cols)
     best = F.max(F.struct("src", "batch_date", *rank_cols)).alias("b")
-    return (stored.unionByName(landed).groupBy("transaction_id").agg(best)
-            .select("transaction_id", *[F.col(f"b.{c}").alias(c) for c in rank_cols])
-            .select(*S.FACT_COLUMNS))
+    is_stored = F.col("src") == 0
+    return (stored.unionByName(landed).groupBy("transaction_id")
+            .agg(best, F.count_if(is_stored).alias("copies"),
+                 F.max(F.when(is_stored, F.struct(*rank_cols))).alias("s"),
+                 F.collect_set(F.when(is_stored, F.col("transaction_date"))).alias("stored_days"))
+            .where((F.col("copies") != 1) | ~F.struct(*[F.col(f"b.{c}").alias(c) for c in rank_cols]).eqNullSafe(F.col("s")))
+            .select("transaction_id", *[F.col(f"b.{c}").alias(c) for c in rank_cols], "stored_days")
+            .select(*S.FACT_COLUMNS, "stored_days"))

@@ -46,13 +46,6 @@ class Lake:
         self.click_events = f"{self.root}/silver/click_events"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _lake(spark: SparkSession, name: str, work_dir: str | None) -> Lake:
     use_utc(spark)
     return Lake(work_dir or run_dir(spark, name))
@@ -60,7 +53,7 @@ def _lake(spark: SparkSession, name: str, work_dir: str | None) -> Lake:
 
 def seed_fact(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
     """Copy the stored fact table into the lake's partitioned layout, once."""
-    if not _exists(spark, lake.fact):
+    if not io.exists(spark, lake.fact):
         io.write_fact(io.read_fact_table(spark, tables_dir), lake.fact, mode="overwrite")
 
 
@@ -97,7 +90,7 @@ def conform_transactions(spark: SparkSession, tables_dir: str, work_dir: str | N
     """
     lake = _lake(spark, "conform", work_dir)
     good, bad = transactions.conform(io.read_bronze_table(spark, tables_dir))
-    bad.write.mode("append").parquet(lake.quarantine)
+    io.quarantine(bad, lake.quarantine)
     return good
 
 
@@ -156,14 +149,14 @@ def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_s
     if dedupe_source:
         bronze = bronze.dropDuplicates(S.BRONZE_COLUMNS[:7])
     # The first merge into a new lake finds no table: every landed id is new.
-    target = (io.read_fact_all(spark, lake.fact) if _exists(spark, lake.fact)
+    target = (io.read_fact_all(spark, lake.fact) if io.exists(spark, lake.fact)
               else spark.createDataFrame([], S.FACT_TRANSACTIONS))
     good, bad = transactions.insertable(bronze, target)
     staged = f"{run_dir(spark, 'merge-stage')}"
     # Materialise the new rows first: the insert must not re-read a target
     # it is appending to, and a lost executor then recomputes from the stage.
     good.write.mode("overwrite").parquet(staged)
-    bad.write.mode("append").parquet(lake.quarantine)
+    io.quarantine(bad, lake.quarantine)
     new_rows = spark.read.schema(S.FACT_TRANSACTIONS).parquet(staged)
     inserted = new_rows.count()
     if inserted:
@@ -183,30 +176,32 @@ def upsert_latest_transaction_status(spark: SparkSession, tables_dir: str,
                                      work_dir: str | None = None) -> DataFrame:
     """Upsert: one current row per id, the newest landed row replacing the stored one.
 
-    Only day partitions whose rows change are rewritten: the days holding a
-    stored row of a landed or repeated id, and the days the current rows fall
-    on. A day left with no rows is overwritten with nothing.
+    Only day partitions whose rows change are rewritten: the days that hold a
+    stored row of an id whose current row differs from what is stored, and the
+    days those current rows fall on. A day left with no rows is overwritten
+    with nothing. Running again on the result rewrites nothing.
     """
     lake = _lake(spark, "upsert", work_dir)
     seed_fact(spark, tables_dir, lake)
     fact = io.read_fact_all(spark, lake.fact)
     landed = (io.read_bronze_table(spark, tables_dir)
               .withColumn("reason", transactions.first_null_column()))
-    landed.where(F.col("reason").isNotNull()).write.mode("append").parquet(lake.quarantine)
+    io.quarantine(landed.where(F.col("reason").isNotNull()), lake.quarantine)
     valid = landed.where(F.col("reason").isNull())
     candidates = transactions.to_silver(valid, keep=["batch_date"])
 
-    repeated = (fact.groupBy("transaction_id").count().where(F.col("count") > 1).select("transaction_id"))
-    changed_ids = candidates.select("transaction_id").unionByName(repeated).distinct()
-    touched = fact.join(changed_ids, "transaction_id", "left_semi")
-    current = transactions.latest_rows(touched, candidates)
+    changes = run_dir(spark, "upsert-changes")
+    transactions.changed_rows(fact, candidates).write.parquet(changes)
+    changed = spark.read.parquet(changes)
+    current = changed.select(*S.FACT_COLUMNS)
     # The affected days are at most the calendar days the table spans, a
     # bounded list; as literals they prune the fact scan to those folders.
-    days = sorted(r["transaction_date"] for r in
-                  touched.select("transaction_date").unionByName(current.select("transaction_date"))
-                  .distinct().collect())
+    days = sorted(r["day"] for r in changed.select(
+        F.explode(F.array_append("stored_days", F.col("transaction_date"))).alias("day")).distinct().collect())
+    if not days:
+        return fact
     kept = (fact.where(F.col("transaction_date").isin(days))
-            .join(changed_ids, "transaction_id", "left_anti"))
+            .join(changed.select("transaction_id"), "transaction_id", "left_anti"))
     stage = run_dir(spark, "upsert-stage")
     kept.unionByName(current).write.mode("overwrite").parquet(stage)
     rewrite = spark.read.schema(S.FACT_TRANSACTIONS).parquet(stage).select(*S.FACT_COLUMNS)
@@ -280,7 +275,7 @@ def score_active_users(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=No
     lake = _lake(spark, "score", work_dir)
     f = _features(spark, io.read_fact_table(spark, tables_dir), io.read_user_activity(spark, tables_dir),
                   as_of, lake)
-    if not _exists(spark, lake.model):
+    if not io.exists(spark, lake.model):
         churn.save(churn.fit(f), lake.model)
     return _score_and_write(spark, f, lake, now)
 
@@ -348,7 +343,7 @@ def register_layer_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     """
     lake = _lake(spark, "catalog", work_dir)
     seed_fact(spark, tables_dir, lake)
-    if not _exists(spark, lake.activity):
+    if not io.exists(spark, lake.activity):
         (io.read_user_activity(spark, tables_dir)
          .withColumn("window_start", F.lit(None).cast("timestamp"))
          .withColumn("window_end", F.lit(None).cast("timestamp"))

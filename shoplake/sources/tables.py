@@ -28,6 +28,29 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Append rejected rows to ``path``, except those that an earlier run has put there.
+
+    Rows are compared whole, nulls equal, by a digest. Copies within
+    ``rejected`` are all kept.
+    """
+    spark = rejected.sparkSession
+
+    def key(df: DataFrame) -> DataFrame:
+        return df.withColumn("row_key", F.sha2(F.to_json(F.struct(*rejected.columns)), 256))
+
+    if exists(spark, path):
+        known = key(spark.read.schema(rejected.schema).parquet(path)).select("row_key").distinct()
+        rejected = key(rejected).join(known, "row_key", "left_anti").drop("row_key")
+    rejected.write.mode("append").parquet(path)
+
+
 def read_click_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "click_messages", S.CLICK_MESSAGES)
 

@@ -1,15 +1,16 @@
 """Restartable stream that merges landed transaction files into the fact table.
 
-Each micro-batch is merged into the fact table as it stands after all
-earlier batches, with the insert-only rule of the batch merge. Landed days
-are expected to arrive in order, each day complete within one micro-batch
-(one file per day with ``maxFilesPerTrigger=1``, for example); within a
-batch, an id that lands on several days is inserted from its first day only.
-
-The merge of a batch is idempotent: ids it inserted are stored, so replaying
-the batch after a failure inserts nothing again, and its quarantine is
-written to a folder named after the batch and overwritten. Together with the
-stream checkpoint this neither skips nor repeats a day across restarts.
+Landed days are expected to arrive in order, each in as many files and
+micro-batches as it likes. The insert-only rule of the batch merge applies by
+landing day: an id is inserted from the first day it lands on, every copy of
+it, and later days' rows of that id are left out.
+
+Each batch first writes its quarantine and then its new rows, with their
+landing day, to a load folder named after the batch; only then are they added
+to the fact table. The load folders tell later batches on which day an id was
+inserted. A batch that is replayed after a failure finds its finished load and
+adds what the fact table still lacks of it, so that neither the table nor the
+quarantine changes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ class MergeLake:
         self.root = root.rstrip("/")
         self.fact = f"{self.root}/silver/fact_transactions"
         self.quarantine = f"{self.root}/silver/quarantine"
+        self.loads = f"{self.root}/silver/loads"
 
 
 def seed_lake(spark: SparkSession, tables_dir: str, root: str) -> MergeLake:
@@ -36,11 +38,16 @@ def seed_lake(spark: SparkSession, tables_dir: str, root: str) -> MergeLake:
     return lake
 
 
-def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: MergeLake, batch_id: int) -> None:
-    """Merge one batch of landed rows, possibly of several days, into the fact table."""
-    target = io.read_fact_all(spark, lake.fact)
-    new = transactions.new_transactions(landed, target)
-    tagged = new.withColumn("reason", transactions.first_null_column())
+def _stage_load(spark: SparkSession, landed: DataFrame, lake: MergeLake, batch_id: int, load: str) -> None:
+    """Write the batch's quarantine, then its rows to insert."""
+    fresh = transactions.new_transactions(landed, io.read_fact_all(spark, lake.fact))
+    if io.exists(spark, lake.loads):
+        earlier = (spark.read.schema("transaction_id string, batch_date date, batch long").parquet(lake.loads)
+                   .where(F.col("batch") < batch_id).select("transaction_id", "batch_date").distinct())
+        # More copies of an id that an earlier batch inserted from the same landing day.
+        fresh = fresh.unionByName(landed.join(earlier, ["transaction_id", "batch_date"], "left_semi")
+                                  .select(*fresh.columns))
+    tagged = fresh.withColumn("reason", transactions.first_null_column())
     valid = tagged.where(F.col("reason").isNull())
     first_valid = valid.groupBy("transaction_id").agg(F.min("batch_date").alias("first_day"))
     inserted = (valid.join(first_valid, "transaction_id")
@@ -50,11 +57,28 @@ def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: MergeLake, b
                 .join(first_valid, "transaction_id", "left")
                 .where(F.col("first_day").isNull() | (F.col("batch_date") <= F.col("first_day")))
                 .select(*S.BRONZE_COLUMNS, "reason"))
-    stage = f"{lake.root}/_stage/batch={batch_id}"
-    transactions.to_silver(inserted).write.mode("overwrite").parquet(stage)
     rejected.write.mode("overwrite").parquet(f"{lake.quarantine}/batch={batch_id}")
-    # A replayed batch finds its ids stored, so it stages and appends nothing.
-    io.write_fact(spark.read.schema(S.FACT_TRANSACTIONS).parquet(stage), lake.fact, mode="append")
+    transactions.to_silver(inserted, keep=["batch_date"]).write.mode("overwrite").parquet(load)
+
+
+def _missing(spark: SparkSession, lake: MergeLake, batch_id: int, rows: DataFrame) -> DataFrame:
+    """What the fact table lacks of ``rows``: copies in all loads so far less the copies stored."""
+    ids = rows.select("transaction_id").distinct()
+    loads = (spark.read.schema(S.FACT_TRANSACTIONS).parquet(lake.loads).where(F.col("batch") <= batch_id)
+             .select(*S.FACT_COLUMNS))
+    stored = io.read_fact_all(spark, lake.fact)
+    return (loads.join(ids, "transaction_id", "left_semi")
+            .exceptAll(stored.join(ids, "transaction_id", "left_semi")))
+
+
+def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: MergeLake, batch_id: int) -> None:
+    """Merge one batch of landed rows, of several days or part of one, into the fact table."""
+    load = f"{lake.loads}/batch={batch_id}"
+    replayed = io.exists(spark, f"{load}/_SUCCESS")
+    if not replayed:
+        _stage_load(spark, landed, lake, batch_id, load)
+    rows = spark.read.schema(S.FACT_TRANSACTIONS).parquet(load).select(*S.FACT_COLUMNS)
+    io.write_fact(_missing(spark, lake, batch_id, rows) if replayed else rows, lake.fact, mode="append")
 
 
 def start_merge_stream(spark: SparkSession, landed: DataFrame, lake: MergeLake, checkpoint: str,
