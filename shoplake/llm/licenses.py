@@ -61,29 +61,33 @@ KNOWN_LICENSES = (
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
 
 
-def canonical(text: Column) -> Column:
-    """``text`` with everything evened out that does not tell licences apart."""
+def plain_lines(text: Column) -> Column:
+    """``text`` in lower case, line by line, without punctuation and copyright lines."""
     def without_copyright(x: Column) -> Column:
         marked = x.contains("copyright") | x.contains("(c)") | x.contains("©") | x.contains("all rights reserved")
         return F.when(marked, F.regexp_replace(x, COPYRIGHT_LINE, " ")).otherwise(x)
 
-    bare = F.regexp_replace(let(F.lower(text), without_copyright), r"[^\p{L}\p{N}]+", " ")
-    out = F.concat(F.lit(" "), F.trim(bare), F.lit(" "))
-    for words, becomes in SAME_SPELLING:
-        out = F.replace(out, F.lit(words), F.lit(becomes))
-    return F.trim(out)
+    return F.regexp_replace(let(F.lower(text), without_copyright), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical text."""
-    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
+def joined(lines: Column) -> Column:
+    """Plain lines as one."""
+    return F.regexp_replace(lines, r" ?\n[ \n]*", " ")
+
+
+def digest(words: Column) -> Column:
+    """SHA-256 of plain words after equivalent spellings are evened out."""
+    out = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
+    for spelling, becomes in SAME_SPELLING:
+        out = F.replace(out, F.lit(spelling), F.lit(becomes))
+    return F.coalesce(F.sha2(F.trim(out), 256), F.lit(""))
 
 
 def known_digests(spark: SparkSession, licenses=KNOWN_LICENSES) -> DataFrame:
     """One row per digest of a short table of (identifier, text) pairs."""
     pairs = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in licenses])
     table = spark.range(1).select(F.inline(pairs))
-    found = table.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
+    found = table.groupBy(digest(joined(plain_lines(F.col("text")))).alias("digest")).agg(F.min("license").alias("license"))
     return F.broadcast(found.where(F.col("digest") != F.sha2(F.lit(""), 256)))
 
 
@@ -93,13 +97,13 @@ def find_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     ``licenses`` has the columns digest and license, one row per digest.
     """
     known = known_digests(docs.sparkSession) if licenses is None else licenses
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    whole = F.struct(F.lit(True).alias("whole"), F.col("text").alias("text"))
+    texts = docs.select("doc_id", plain_lines(F.coalesce("text", F.lit(""))).alias("text"))
+    whole = F.struct(F.lit(True).alias("whole"), joined(F.col("text")).alias("text"))
     lines = F.transform(F.array_distinct(F.split("text", "\n")), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text")))
     parts = texts.select("doc_id", F.explode(F.concat(F.array(whole), lines)).alias("part"))
     hits = (parts.select("doc_id", "part.whole", digest(F.col("part.text")).alias("digest")).join(known, "digest")
             .groupBy("doc_id").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
                                    F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("line_licenses"))
             .withColumnRenamed("doc_id", "hit_id"))
-    return texts.select("doc_id").join(hits, F.col("doc_id") == F.col("hit_id"), "left").select(
+    return docs.select("doc_id").join(hits, F.col("doc_id") == F.col("hit_id"), "left").select(
         "doc_id", "text_license", F.coalesce("line_licenses", F.array().cast("array<string>")).alias("line_licenses"))
