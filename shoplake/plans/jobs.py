@@ -13,10 +13,13 @@ Layout of a work folder::
     gold/features/                                   features of the run
     models/churn/                                    stored model
     metrics/churn/                                   evaluation metrics
+    metrics/churn_history/as_of=.../                 evaluation metrics by run date
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +44,8 @@ class Lake:
         self.features = f"{self.root}/gold/features"
         self.model = f"{self.root}/models/churn"
         self.metrics = f"{self.root}/metrics/churn"
+        self.metrics_history = f"{self.root}/metrics/churn_history"
+        self.forecast_model = f"{self.root}/models/churn_forecast"
         self.published = f"{self.root}/outbox/click_events"
         self.click_rejects = f"{self.root}/silver/click_rejects"
         self.click_events = f"{self.root}/silver/click_events"
@@ -303,6 +308,83 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=None,
     return _score_and_write(spark, f, lake, now)
 
 
+HISTORY_DATES = tuple(f"2026-01-{day}" for day in range(26, 32)) + (AS_OF,)
+
+
+def churn_metrics_history(spark: SparkSession, tables_dir: str, run_dates=HISTORY_DATES,
+                          work_dir: str | None = None) -> DataFrame:
+    """Run merge, features and evaluation for each date in order and keep every run's metrics.
+
+    A run sees what had landed before its date. Its row has a partition of its
+    own, so running a date again replaces that row and no other.
+    """
+    lake = _lake(spark, "metrics-history", work_dir)
+    seed_fact(spark, tables_dir, lake)
+    bronze, activity = io.read_bronze_table(spark, tables_dir), io.read_user_activity(spark, tables_dir)
+    for as_of in map(io.as_date, run_dates):
+        merge_into_fact(spark, bronze.where(F.col("batch_date") < F.lit(as_of)), lake)
+        f = _features(spark, io.read_fact_all(spark, lake.fact), activity, as_of, lake)
+        (churn.evaluate(spark, f)
+         .select(F.current_timestamp().alias("evaluated_at"), F.lit(f.count()).cast("long").alias("feature_users"), "*")
+         .write.mode("overwrite").parquet(f"{lake.metrics_history}/as_of={as_of}"))
+    schema = T.StructType([T.StructField("evaluated_at", T.TimestampType()), T.StructField("feature_users", T.LongType()),
+                           *churn.METRICS_SCHEMA.fields, T.StructField("as_of", T.DateType())])
+    history = spark.read.schema(schema).parquet(lake.metrics_history)
+    return history.select("as_of", *[c for c in history.columns if c != "as_of"])
+
+
+def _snapshot(fact: DataFrame, activity: DataFrame, day) -> DataFrame:
+    """The feature view as it stood when ``day`` began."""
+    known = activity.where(F.col("processed_at") < F.lit(day).cast("timestamp"))
+    return features.user_features(fact.where(F.col("transaction_date") < F.lit(day)), known, day)
+
+
+def _with_outcome(users: DataFrame, fact: DataFrame, first, last, name: str) -> DataFrame:
+    """Add ``name``: 1 for users without a transaction from ``first`` to ``last``, else 0."""
+    buyers = (fact.where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+              .select("user_id").distinct().withColumn("bought", F.lit(True)))
+    return (users.join(buyers, "user_id", "left")
+            .withColumn(name, F.when(F.col("bought"), 0).otherwise(1).cast("long")).drop("bought"))
+
+
+def backtest_churn_predictions(spark: SparkSession, tables_dir: str, as_of="2026-01-08",
+                               work_dir: str | None = None) -> DataFrame:
+    """Predictions made from what was known on a past date, beside what the customers did next.
+
+    Stores precision, recall and ROC AUC against the outcome with the lake's metrics.
+    """
+    lake = _lake(spark, "backtest", work_dir)
+    day = io.as_date(as_of)
+    fact = io.read_fact_table(spark, tables_dir)
+    _snapshot(fact, io.read_user_activity(spark, tables_dir), day).write.mode("overwrite").parquet(lake.features)
+    f = spark.read.schema(S.FEATURES).parquet(lake.features)
+    scored = churn.score(churn.fit(f), features.active_users(f)).drop(churn.LABEL)
+    judged = _with_outcome(scored, fact, day, day + timedelta(days=features.IDLE_DAYS), "churned_later")
+    (churn.metrics(spark, judged.withColumn(churn.LABEL, F.col("churned_later")), False)
+     .select("precision", "recall", "roc_auc", "eval_rows").write.mode("overwrite").parquet(f"{lake.metrics}_backtest"))
+    return judged.select("user_id", "churn_probability", "predicted_is_churned", "churned_later")
+
+
+def forecast_future_churn(spark: SparkSession, tables_dir: str, as_of="2026-01-24",
+                          work_dir: str | None = None) -> DataFrame:
+    """Chance that each active customer stops buying, learnt from who did after an earlier date.
+
+    The model learns from the customers who were active 16 days before
+    ``as_of`` and is stored apart from the daily run's model.
+    """
+    lake = _lake(spark, "forecast", work_dir)
+    day = io.as_date(as_of)
+    earlier = day - timedelta(days=features.IDLE_DAYS + 1)
+    fact, activity = io.read_fact_table(spark, tables_dir), io.read_user_activity(spark, tables_dir)
+    past = features.active_users(_snapshot(fact, activity, earlier)).drop(churn.LABEL)
+    (_with_outcome(past, fact, earlier, day - timedelta(days=1), churn.LABEL)
+     .write.mode("overwrite").parquet(lake.features))
+    churn.save(churn.fit(spark.read.parquet(lake.features)), lake.forecast_model)
+    today = features.active_users(_snapshot(fact, activity, day))
+    return (churn.score(churn.load(lake.forecast_model), today)
+            .select("user_id", "churn_probability", F.col("predicted_is_churned").alias("predicted_churn")))
+
+
 # ---------------------------------------------------------------- outbox
 
 def publish_click_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

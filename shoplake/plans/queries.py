@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import clicks, features, privacy, reports, transactions
+from shoplake.operators import clicks, features, privacy, reports, sessions, transactions
 from shoplake.session import use_utc
 from shoplake.sources import schemas as S
 from shoplake.sources import tables as io
@@ -206,6 +206,16 @@ def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.session_durations(clicks.valid_events(_clicks(spark, tables_dir)))
 
 
+def attribute_orders_to_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored transaction with the click session that preceded it."""
+    return sessions.attribute_orders(_fact(spark, tables_dir), clicks.decode_click_messages(_clicks(spark, tables_dir)))
+
+
+def checkout_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sessions that go from viewing an item to the cart to checkout."""
+    return sessions.checkout_funnel(clicks.decode_click_messages(_clicks(spark, tables_dir)))
+
+
 def events_per_type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily events and distinct users per exact event type."""
     return clicks.events_per_type_daily(clicks.valid_events(_clicks(spark, tables_dir)))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.events import decode
-from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, sliding_windows
+from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, late_drops, sliding_windows
 
 STATE_SCHEMA = "users array<string>, starts array<bigint>, counts array<bigint>"
 OUTPUT_SCHEMA = "user_id string, window_start_us bigint, event_count bigint"
@@ -174,6 +174,28 @@ def start_activity_job(messages: DataFrame, activity_path: str, rejects_path: st
     return activity, rejects
 
 
+def start_late_clicks_job(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                          disorder: int = 0):
+    """Start a stream that keeps every event a window refuses as late.
+
+    Appends one row per event and window with the reason, by the same rule
+    that keeps the event out of the window's count in the activity stream.
+    """
+    use_rocksdb_state(messages.sparkSession)
+    late = late_drops(stream_events(messages, disorder)).withColumn("reason", F.lit("published_too_late"))
+    return (late.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start(path))
+
+
+def late_corrections(late: DataFrame, activity: DataFrame) -> DataFrame:
+    """Windows that refused events: what the stream counted and what it left out."""
+    window = ["user_id", "window_start", "window_end"]
+    return (late.groupBy(*window).agg(F.count("*").alias("late_count"))
+            .join(activity.select(*window, "event_count"), window, "left")
+            .select(*window, F.coalesce("event_count", F.lit(0)).cast("long").alias("streamed_count"), "late_count"))
+
+
 def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, lateness: int = LATENESS_SECONDS,
                              trigger: dict | None = None, disorder: int = 0):
     """Start a stream of distinct active users and counted events per UTC minute.
