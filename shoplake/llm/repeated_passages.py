@@ -230,7 +230,8 @@ def repeated_spans(docs: DataFrame, largest_group: int = LARGEST_GROUP) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = stored(_runs(docs))
-    twice = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(F.col("gram").alias("known"))
+    # Stored, so that the join below reads plain shuffles on both sides and Spark can split an anchor with very many runs.
+    twice = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(F.col("gram").alias("known")))
     runs = stored(runs.join(twice, F.col("gram") == F.col("known")).drop("known"))
     one_of_each = (runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "starts", "lead")).alias("at"))
                    .groupBy(F.col("at.doc_id").alias("owner")).agg(F.collect_list(F.struct("gram", "whole", "n", "at")).alias("parts")))
