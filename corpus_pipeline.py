@@ -29,7 +29,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, their texts without passages that occur more than once."""
+    """All documents, their texts without passages of over 50 words, or of 400 bytes, that occur more than once."""
     return repeated_passages.without_repeats(docs)
 
 

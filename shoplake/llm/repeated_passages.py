@@ -1,15 +1,17 @@
-"""Find and remove byte passages that occur more than once in a corpus.
+"""Find and remove passages that occur more than once in a corpus.
 
-A string of ``LENGTH`` bytes is repeated if it also starts anywhere else, in
-the same text or another. Suffixes of all texts are sorted the column-wise
+Passages are measured in bytes or in words, as their ``Measure`` says. A string
+of its ``length`` symbols is repeated if it also starts anywhere else, in the
+same text or another; a word is one symbol, a hash of its bytes, so white space
+between words does not matter. Suffixes of all texts are sorted the column-wise
 way: every round puts one more symbol in front of each string of a collection,
 which re-sorts the suffixes with one stable pass, gives the next column of the
 collection's Burrows-Wheeler transform, and updates the common prefixes of
-neighbours. Neighbours that share ``LENGTH`` bytes are repeats.
+neighbours. Neighbours that share ``length`` symbols are repeats.
 
-One collection of all texts would need a round per byte of the longest. So the
-texts are cut first: within every ``LENGTH`` bytes the ``GRAM``-byte string with
-the smallest hash is the anchor, equal strings have equal anchors at the same
+One collection of all texts would need a round per symbol of the longest. So the
+texts are cut first: within every ``length`` symbols the string of ``gram`` symbols
+with the smallest hash is the anchor, equal strings have equal anchors at the same
 place, and only the surroundings of anchors that occur twice are sorted. These
 are short, line up on their anchors, and arrive in sorted shuffle files, which
 each task reads once from end to end.
@@ -23,23 +25,56 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.near_duplicates import mix
+from shoplake.llm.near_duplicates import ODD, SPACES, mix
 from shoplake.llm.storage import cut, stored
 
 LENGTH = 400
-GRAM = 64
-REACH = LENGTH - GRAM
-COLUMNS = REACH + LENGTH
+WORDS = 51
 PIECE = 1 << 20
 COLLECTION = 16384
 LARGEST_GROUP = 32768
 
+
+class Measure(NamedTuple):
+    """Repeated strings have ``length`` symbols, their anchors ``gram``, a power of two below that."""
+
+    length: int
+    gram: int
+    symbol: type = np.uint8
+
+    @property
+    def reach(self) -> int:
+        return self.length - self.gram
+
+    @property
+    def size(self) -> int:
+        return np.dtype(self.symbol).itemsize
+
+    def symbols(self, data: bytes) -> np.ndarray:
+        """The bytes of a text, or the hashes of its words."""
+        return np.frombuffer(data, np.uint8) if self.size == 1 else words_of(data)[0]
+
+    def raw(self, text: Column) -> Column:
+        """``symbols`` as a binary column."""
+        if self.size == 1:
+            return F.encode(text, "UTF-8")
+        return F.udf(lambda value: self.symbols(_text_bytes(value)).tobytes(), "binary", useArrow=True)(text)
+
+    def part(self, raw: Column, first: Column, count: Column) -> Column:
+        """``count`` symbols of ``raw`` from number ``first``, counted from 0."""
+        return F.substring(raw, first * self.size + 1, count * self.size)
+
+
+IN_BYTES = Measure(LENGTH, 64)
+IN_WORDS = Measure(WORDS, 16, np.uint64)
+
 RUNS = "doc_id long, first int, starts int, lead int, gram long, whole long"
 
 
@@ -47,24 +82,41 @@ def _text_bytes(text) -> bytes:
     return (text or "").encode("utf-8", "replace") if not isinstance(text, bytes) else text
 
 
-def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share an anchor, for a text of at least ``LENGTH`` bytes.
+def words_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and the place of its first byte."""
+    text = np.frombuffer(data, np.uint8)
+    space = SPACES[text]
+    first = ~space
+    first[1:] &= space[:-1]
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return np.empty(0, np.uint64), starts
+    place = np.maximum(np.arange(len(text)) - starts[np.maximum(np.cumsum(first) - 1, 0)], 0)
+    powers = np.cumprod(np.full(int(place.max()) + 1, ODD), dtype=np.uint64)
+    values = np.where(space, np.uint64(0), mix(text.astype(np.uint64) + np.uint64(1)) * powers[place])
+    return mix(np.add.reduceat(values, starts)), starts
+
+
+def anchor_runs(data: np.ndarray, measure: Measure = IN_BYTES) -> tuple[np.ndarray, ...]:
+    """Runs of string starts that share an anchor, for a text of at least ``measure.length`` symbols.
 
     Returns the first start, the number of starts, the anchor's distance from the
     first, and hashes of the anchor and of the whole surroundings.
     """
     code = mix(data.astype(np.uint64) + np.uint64(1))
+    # Four blocks of this width cover the whole surroundings, which are shorter than two lengths.
+    block = 1 << (measure.length.bit_length() - 1)
     hashes, width = {1: code}, 1
-    while width < 256:
+    while width < block:
         code = (code[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ (code[width:] + (code[width:] >> np.uint64(31)))
         code *= np.uint64(0xD6E8FEB86659FD93)
         code ^= code >> np.uint64(32)
         width *= 2
         hashes[width] = code
-    gram = hashes[GRAM]
+    gram = hashes[measure.gram]
     # The place in the low bits makes the leftmost of equal anchors the smallest.
     least = (gram & ~np.uint64((1 << 24) - 1)) | np.arange(len(gram), dtype=np.uint64)
-    width, span = 1, REACH + 1
+    width, span = 1, measure.reach + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -72,21 +124,21 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     anchor = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     starts = np.diff(first, append=len(anchor))
-    last = first + starts - 1 + LENGTH - 256
+    last = first + starts - 1 + measure.length - block
     whole = starts.astype(np.uint64)
     for part in range(4):
-        whole = mix(whole + hashes[256][first + (last - first) * part // 3])
+        whole = mix(whole + hashes[block][first + (last - first) * part // 3])
     return first, starts, anchor[first] - first, gram[anchor[first]].view(np.int64), whole.view(np.int64)
 
 
-def _runs(docs: DataFrame) -> DataFrame:
+def _runs(docs: DataFrame, measure: Measure) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = np.frombuffer(_text_bytes(text.as_py()), np.uint8)
-                for at in range(0, len(data) - LENGTH + 1, PIECE):
-                    first, *others = anchor_runs(data[at:at + PIECE + LENGTH - 1])
+                data = measure.symbols(_text_bytes(text.as_py()))
+                for at in range(0, len(data) - measure.length + 1, PIECE):
+                    first, *others = anchor_runs(data[at:at + PIECE + measure.length - 1], measure)
                     held.append((np.full(len(first), doc_id), (first + at).astype(np.int32), *others))
                     size += len(first)
                 if size > 50_000:
@@ -104,25 +156,27 @@ def _runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, RUNS)
 
 
-def repeated_starts(strings: list[bytes], leads: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def repeated_starts(strings: list[bytes], leads: np.ndarray, counts: np.ndarray, measure: Measure = IN_BYTES) -> np.ndarray:
     """Which starts of each string begin a repeated one, as rows of flags by column.
 
     ``strings`` line up so that string ``i`` begins ``leads[i]`` columns before
-    column ``REACH``; ``counts`` says how often each occurs.
+    column ``measure.reach``; ``counts`` says how often each occurs.
     """
-    sizes = np.array([len(s) for s in strings])
-    begin, end = REACH - leads, REACH - leads + sizes
-    symbols = np.zeros((COLUMNS, len(strings)), np.uint8)
-    flat, owner = np.frombuffer(b"".join(strings), np.uint8), np.repeat(np.arange(len(strings)), sizes)
+    length, reach = measure.length, measure.reach
+    columns_in_all = reach + length
+    sizes = np.array([len(s) // measure.size for s in strings])
+    begin, end = reach - leads, reach - leads + sizes
+    symbols = np.zeros((columns_in_all, len(strings)), measure.symbol)
+    flat, owner = np.frombuffer(b"".join(strings), measure.symbol), np.repeat(np.arange(len(strings)), sizes)
     place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     symbols[place + begin[owner], owner] = flat
-    found = np.zeros((len(strings), REACH + 1), bool)
-    columns = np.arange(REACH + 1)
-    found[(counts[:, None] > 1) & (columns >= begin[:, None]) & (columns <= (end - LENGTH)[:, None])] = True
+    found = np.zeros((len(strings), reach + 1), bool)
+    columns = np.arange(reach + 1)
+    found[(counts[:, None] > 1) & (columns >= begin[:, None]) & (columns <= (end - length)[:, None])] = True
     by_end = np.argsort(-end, kind="stable")
-    joined = np.searchsorted(-end[by_end], -np.arange(COLUMNS + 1), side="right")
+    joined = np.searchsorted(-end[by_end], -np.arange(columns_in_all + 1), side="right")
     order, common, there = np.empty(0, np.int64), np.empty(0, np.int32), 0
-    for column in range(COLUMNS - 1, -1, -1):
+    for column in range(columns_in_all - 1, -1, -1):
         # Strings that end here come first, as empty suffixes; those that begin further right are done.
         new = by_end[there:joined[column + 1]]
         there = joined[column + 1]
@@ -136,8 +190,8 @@ def repeated_starts(strings: list[bytes], leads: np.ndarray, counts: np.ndarray)
         same = np.flatnonzero(symbol[1:] == symbol[:-1]) + 1
         fresh[same] = 1 + _least_between(common, moved[same - 1] + 1, moved[same])
         order, common = order[moved], fresh
-        if column <= REACH:
-            long_enough = np.flatnonzero(common >= LENGTH)
+        if column <= reach:
+            long_enough = np.flatnonzero(common >= length)
             found[order[long_enough], column] = True
             found[order[long_enough - 1], column] = True
     return found
@@ -158,14 +212,14 @@ def _least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
         width *= 2
 
 
-def _sorted_spans(strings: DataFrame) -> DataFrame:
+def _sorted_spans(strings: DataFrame, measure: Measure) -> DataFrame:
     """gram, whole and the repeated starts of each string, as pairs (from, to) counted from its begin."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
         leads = rows["lead"].to_numpy()
-        found = repeated_starts(rows["data"].to_pylist(), leads, rows["n"].to_numpy())
+        found = repeated_starts(rows["data"].to_pylist(), leads, rows["n"].to_numpy(), measure)
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         owner, column = np.nonzero(edges)
-        column = (column - (REACH - leads[owner])).astype(np.int32)
+        column = (column - (measure.reach - leads[owner])).astype(np.int32)
         offsets = np.searchsorted(owner, np.arange(len(leads) + 1)).astype(np.int32)
         spans = pa.ListArray.from_arrays(pa.array(offsets), pa.array(column))
         out = pa.RecordBatch.from_arrays([rows["gram"].combine_chunks(), rows["whole"].combine_chunks(), spans], names=["gram", "whole", "spans"])
@@ -191,7 +245,7 @@ def _sorted_spans(strings: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "gram long, whole long, spans array<int>")
 
 
-def _spans(strings: DataFrame, width: int = REACH + 1, largest: int = LARGEST_GROUP) -> DataFrame:
+def _spans(strings: DataFrame, measure: Measure, width: int, largest: int = LARGEST_GROUP) -> DataFrame:
     """``_sorted_spans``, with anchors that too many different strings share dealt out further.
 
     Their strings are cut into shorter runs of starts. All strings of such a run
@@ -202,47 +256,47 @@ def _spans(strings: DataFrame, width: int = REACH + 1, largest: int = LARGEST_GR
     hot = cut(strings.groupBy("gram").agg(F.count("*").alias("strings")).where(F.col("strings") > largest)
               .select(F.col("gram").alias("hot")))
     if width == 1 or hot.isEmpty():
-        return _sorted_spans(strings)
+        return _sorted_spans(strings, measure)
     narrow = max(1, width // 8)
     large = strings.join(hot, F.col("gram") == F.col("hot"))
-    begin, starts = REACH - F.col("lead"), F.length("data") - (LENGTH - 1)
+    begin, starts = measure.reach - F.col("lead"), (F.length("data") / measure.size).cast("int") - (measure.length - 1)
     block = F.explode(F.sequence(F.floor(begin / narrow).cast("int"), F.floor((begin + starts - 1) / narrow).cast("int")))
     parts = large.select("gram", "whole", "n", "data", begin.alias("begin"), (begin + starts).alias("end"), block.alias("block"))
     low, high = F.greatest("begin", F.col("block") * narrow), F.least("end", (F.col("block") + 1) * narrow)
-    middle = F.substring("data", (F.col("block") + 1) * narrow - F.col("begin"), F.lit(LENGTH - narrow + 1))
-    parts = cut(parts.select("gram", "whole", "n", (low - F.col("begin")).alias("shift"), (REACH - low).alias("part_lead"),
-                             F.substring("data", low - F.col("begin") + 1, high - low + LENGTH - 1).alias("part"),
+    middle = measure.part(F.col("data"), (F.col("block") + 1) * narrow - F.col("begin") - 1, F.lit(measure.length - narrow + 1))
+    parts = cut(parts.select("gram", "whole", "n", (low - F.col("begin")).alias("shift"), (measure.reach - low).alias("part_lead"),
+                             measure.part(F.col("data"), low - F.col("begin"), high - low + measure.length - 1).alias("part"),
                              F.xxhash64("gram", "block", middle).alias("part_gram"))
                 .withColumn("part_whole", F.xxhash64("part", "part_lead")))
     smaller = parts.groupBy(F.col("part_gram").alias("gram"), F.col("part_whole").alias("whole")).agg(
         F.sum("n").alias("n"), F.first("part_lead").alias("lead"), F.first("part").alias("data"))
-    solved = _spans(smaller, narrow, largest).select(F.col("gram").alias("g"), F.col("whole").alias("w"), "spans")
+    solved = _spans(smaller, measure, narrow, largest).select(F.col("gram").alias("g"), F.col("whole").alias("w"), "spans")
     back = parts.join(solved, (F.col("part_gram") == F.col("g")) & (F.col("part_whole") == F.col("w"))).select(
         "gram", "whole", F.transform("spans", lambda x: x + F.col("shift")).alias("spans"))
     rest = strings.join(hot, F.col("gram") == F.col("hot"), "left_anti")
-    return _sorted_spans(rest).union(back)
+    return _sorted_spans(rest, measure).union(back)
 
 
-def repeated_spans(docs: DataFrame, largest_group: int = LARGEST_GROUP) -> DataFrame:
-    """span_id (a doc_id) and spans: unordered [from, to) byte ranges that repeated strings cover.
+def repeated_spans(docs: DataFrame, largest_group: int = LARGEST_GROUP, measure: Measure = IN_BYTES) -> DataFrame:
+    """span_id (a doc_id) and spans: unordered [from, to) ranges of bytes or words that repeated strings cover.
 
-    Only documents that lose bytes are listed.
+    Only documents that lose something are listed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = stored(_runs(docs))
+    runs = stored(_runs(docs, measure))
     # Stored, so that the join below reads plain shuffles on both sides and Spark can split an anchor with very many runs.
     twice = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(F.col("gram").alias("known")))
     runs = stored(runs.join(twice, F.col("gram") == F.col("known")).drop("known"))
     one_of_each = (runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "starts", "lead")).alias("at"))
                    .groupBy(F.col("at.doc_id").alias("owner")).agg(F.collect_list(F.struct("gram", "whole", "n", "at")).alias("parts")))
     part = lambda p: F.struct(p["gram"].alias("gram"), p["whole"].alias("whole"), p["n"].alias("n"), p["at"]["lead"].alias("lead"),
-                              F.substring(F.col("raw"), p["at"]["first"] + 1, p["at"]["starts"] + LENGTH - 1).alias("data"))
-    strings = stored(docs.join(one_of_each, F.col("doc_id") == F.col("owner")).select(F.encode("text", "UTF-8").alias("raw"), "parts")
+                              measure.part(F.col("raw"), p["at"]["first"], p["at"]["starts"] + measure.length - 1).alias("data"))
+    strings = stored(docs.join(one_of_each, F.col("doc_id") == F.col("owner")).select(measure.raw(F.col("text")).alias("raw"), "parts")
                   .select(F.inline(F.transform("parts", part))))
-    spans = _spans(strings, largest=largest_group).select(F.col("gram").alias("g"), F.col("whole").alias("w"), "spans")
+    spans = _spans(strings, measure, measure.reach + 1, largest_group).select(F.col("gram").alias("g"), F.col("whole").alias("w"), "spans")
     pairs = F.transform(F.sequence(F.lit(0), F.size("spans") - 1, F.lit(2)),
                         lambda i: F.struct((F.col("first") + F.get("spans", i)).alias("start"),
-                                           (F.col("first") + F.get("spans", i + 1) + (LENGTH - 1)).alias("end")))
+                                           (F.col("first") + F.get("spans", i + 1) + (measure.length - 1)).alias("end")))
     return (runs.join(spans, (F.col("gram") == F.col("g")) & (F.col("whole") == F.col("w")))
             .select("doc_id", F.explode(pairs).alias("span")).groupBy(F.col("doc_id").alias("span_id"))
             .agg(F.collect_list("span").alias("spans")))
@@ -285,18 +339,32 @@ def removal_digests(docs: DataFrame, spans: DataFrame) -> DataFrame:
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remaining_text(text: Column, spans: Column) -> Column:
-    """``text`` without ``spans``; characters that a cut leaves incomplete go too."""
+def _in_bytes(data: bytes, spans) -> list[dict[str, int]]:
+    """Spans of words as spans of bytes, each up to the next word that stays."""
+    starts = np.append(words_of(data)[1], len(data))
+    return [{"start": int(starts[s["start"]]), "end": int(starts[s["end"]])} for s in spans]
+
+
+def remaining_text(text: Column, spans: Column, word_spans: Column) -> Column:
+    """``text`` without both kinds of spans; characters that a cut leaves incomplete go too."""
     @F.udf("string", useArrow=True)
-    def left(value: str | None, found) -> str | None:
-        return value if not found else b"".join(_kept(_text_bytes(value), found)[0]).decode("utf-8", "ignore")
+    def left(value: str | None, found, found_words) -> str | None:
+        if not found and not found_words:
+            return value
+        data = _text_bytes(value)
+        return b"".join(_kept(data, [*(found or ()), *_in_bytes(data, found_words or ())])[0]).decode("utf-8", "ignore")
 
-    return left(text, spans)
+    return left(text, spans, word_spans)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars``, if there, counted anew."""
-    joined = docs.alias("d").join(repeated_spans(docs).alias("s"), F.col("d.doc_id") == F.col("s.span_id"), "left")
-    text = remaining_text(F.col("d.text"), F.col("s.spans"))
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars``, if there, counted anew.
+
+    Passages of ``WORDS`` words go whatever their bytes, and so do those of
+    ``LENGTH`` bytes whatever their words, as some languages write without spaces.
+    """
+    joined = (docs.alias("d").join(repeated_spans(docs).alias("s"), F.col("d.doc_id") == F.col("s.span_id"), "left")
+              .join(repeated_spans(docs, measure=IN_WORDS).alias("w"), F.col("d.doc_id") == F.col("w.span_id"), "left"))
+    text = remaining_text(F.col("d.text"), F.col("s.spans"), F.col("w.spans"))
     out = joined.select(*[(text if c == "text" else F.col(f"d.`{c}`")).alias(c) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

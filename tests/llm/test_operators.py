@@ -62,6 +62,33 @@ def test_repeated_passages_match_brute_force(spark, texts):
                 len(d), int(c.sum()), runs, hashlib.sha256(left).hexdigest()), k
 
 
+def test_repeated_words_match_brute_force(spark, texts):
+    rng = random.Random(8)
+    short = ["".join(rng.choices("abcd", k=3)) for _ in range(51)]
+    more = [*texts, words(rng, 20) + " " + " ".join(short) + " " + words(rng, 9), "\n".join(short) + "\n\n" + words(rng, 20),
+            words(rng, 5) + " " + " ".join(short[:50]), "日本語" * 50 + "。", "x" + "日本語" * 50, " " * 40 + "a b"]
+    split = [(t or "").split() for t in more]
+    seen = {}
+    for k, w in enumerate(split):
+        for i in range(len(w) - 50):
+            seen.setdefault(tuple(w[i:i + 51]), []).append((k, i))
+    covered = [[False] * len(w) for w in split]
+    for places in seen.values():
+        for k, i in places if len(places) > 1 else ():
+            covered[k][i:i + 51] = [True] * 51
+    docs = docs_of(spark, more)
+    for largest in (repeated_passages.LARGEST_GROUP, 1):
+        got = [[False] * len(w) for w in split]
+        for r in repeated_passages.repeated_spans(docs, largest, repeated_passages.IN_WORDS).collect():
+            for s in r.spans:
+                got[r.span_id - 1][s.start:s.end] = [True] * (s.end - s.start)
+        assert got == covered
+    left = {r.doc_id: r.text for r in repeated_passages.without_repeats(docs).collect()}
+    n = len(texts)
+    assert left[n + 1].split() == split[n][:20] + split[n][71:] and left[n + 2].split() == split[n + 1][51:]
+    assert left[n + 3] == more[n + 2] and (left[n + 4], left[n + 5]) == ("。", "x")
+
+
 def test_near_duplicate_groups_match_all_pairs(spark, texts):
     for n in (2, 5):
         sets = []
