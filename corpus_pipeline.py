@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import queries, repeated_passages, source_mix, token_automaton, toxicity
-from shoplake.llm.documents import one_row_each
+from shoplake.llm.documents import one_row_each, with_ids
 from shoplake.llm.near_duplicates import near_duplicate_groups
 from shoplake.llm.storage import stored
 from shoplake.session import run_dir
@@ -25,8 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, in one row."""
-    docs = stored(one_row_each(docs))
+    """The document with the smallest id of each group of near copies, in one row.
+
+    Documents without an id get one made from their content, which all later
+    stages use.
+    """
+    docs = stored(one_row_each(with_ids(docs)))
     kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 

@@ -1,10 +1,19 @@
-"""Tell documents apart by id."""
+"""Tell documents apart by id, also those that came without one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ids made here lie above this, so that among copies a document with an id of its own comes first.
+MADE_IDS = 1 << 62
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id made from all columns where it is null; equal rows get equal ids."""
+    made = F.shiftrightunsigned(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), 2) + F.lit(MADE_IDS)
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
 
 def one_row_each(docs: DataFrame) -> DataFrame:
     """One row for each doc_id: the last in order of the other columns, nulls first, if they differ."""

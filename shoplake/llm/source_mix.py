@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.documents import with_ids
 from shoplake.llm.quality_rules import split_words
 from shoplake.llm.storage import cut
 
@@ -100,7 +101,11 @@ def sample_mix(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as it is taken."""
+    """The documents of the mix with all their columns, each as often as it is taken.
+
+    Documents without an id get one made from their content.
+    """
+    docs = with_ids(docs)
     taken = sample_mix(docs, seed).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
     taken = taken.groupBy("taken_id").agg(F.max("copies").alias("copies"))
     names = [F.col(f"d.`{c}`") for c in docs.columns]

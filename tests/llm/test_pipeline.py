@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from shoplake.llm import source_mix
 from tests.llm.test_operators import DOCS, words
 
 
@@ -15,3 +16,14 @@ def test_a_repeated_row_stays_once_with_its_text(spark):
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     left = corpus_pipeline.cut_repeated_passages(spark, kept, "")
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, a), (2, b)]
+
+
+def test_documents_without_an_id_stay(spark):
+    rng = random.Random(6)
+    a, b, c = (words(rng, 120) for _ in range(3))
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in ((None, a), (None, b), (3, c), (None, c))], DOCS)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    left = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert {r.text: r.doc_id for r in left}.keys() == {a, b, c} and len({r.doc_id for r in left}) == 3
+    assert next(r.doc_id for r in left if r.text == c) == 3
+    assert {r.text for r in source_mix.mixed_documents(docs).collect()} == {a, b, c}
