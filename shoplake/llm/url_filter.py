@@ -4,7 +4,8 @@ Pages that redirect to each other or name the same canonical address are one
 page under several names. The names form a graph; its connected components are
 found with distributed joins, and a component that a rule blocks is blocked as
 a whole, unless a rule allows one of its names. A page that a rule fits always
-follows that rule.
+follows that rule. Relative targets are resolved as browsers do, against the
+page's base address if it names one and else its own url.
 
 Defined results: a null url or one without ``://`` has an empty host and path,
 fits no rule and has no aliases, so it is allowed; repeated rows get equal
@@ -14,7 +15,9 @@ result.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +40,18 @@ RULES = (UrlRule("block", "net", "/"), UrlRule("allow", "example.net", "/en/"),
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+
+
+def resolved(url: str, base: str, target: str) -> str:
+    """The full address of a link ``target`` on the page ``url``; ``base`` may be empty."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", target):
+        return target
+    try:
+        return urljoin(urljoin(url, base), target)
+    except ValueError:
+        return target
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host with A-Z lower-cased and the path, both empty without ``://``."""
@@ -66,8 +81,9 @@ def alias_links(pages: DataFrame) -> DataFrame:
     source = address(*host_and_path(F.col("url")))
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REDIRECT, 1))
     marked = pages.where(F.lower("html").rlike("canonical|http-equiv"))
-    named = marked.select(source.alias("a"), F.explode(targets).alias("target"))
-    return named.select("a", address(*host_and_path(F.col("target"))).alias("b")).where("a is not null and b is not null")
+    named = marked.select("url", source.alias("a"), F.regexp_extract("html", BASE, 1).alias("base"), F.explode(targets).alias("target"))
+    full = named.where("a is not null and target != ''").select("a", F.udf(resolved, "string", useArrow=True)("url", "base", "target").alias("target"))
+    return full.select("a", address(*host_and_path(F.col("target"))).alias("b")).where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules=RULES, links: DataFrame | None = None) -> DataFrame:

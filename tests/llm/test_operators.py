@@ -207,6 +207,17 @@ def test_urls_follow_rules_and_aliases(spark):
     assert (got[3].host, got[3].path, got[5].host) == ("alias.io", "/p", "")
 
 
+def test_relative_links_name_aliases(spark):
+    link, redirect = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    # Each page links to one that the rule for example.com/de/ blocks.
+    rows = [(1, "http://example.com/de/1", ""), (2, "http://example.com/a", link.format("/de/1")),
+            (3, "http://example.com/x/y", redirect.format("../de/1?u=http://other.io/")), (4, "https://other.io/b", redirect.format("//example.com/de/1")),
+            (5, "http://example.com/d", link.format("de/1")), (6, "http://other.io/c", '<base href="http://example.com/de/">' + link.format("1")),
+            (7, "http://example.com/e", link.format("x.html")), (8, "http://example.com/f", link.format("http://[bad/"))]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: "block" if i < 7 else "allow" for i in range(1, 9)}
+
+
 def test_licences_are_found_in_other_spellings(spark):
     mit = next(t for name, t in licenses.KNOWN_LICENSES if name == "MIT")
     texts = ["Copyright (c) 2020 Somebody\n\n" + mit.upper().replace(",", " ,"), "Prose.\nreleased under the MIT licence", "Prose", None, "",
