@@ -36,7 +36,6 @@ from shoplake.llm.storage import cut
 LEAST_REVISIT = 100
 FILE_BYTES = 64 << 20
 SHARD_PAGES = 4096
-BINS = 65536
 DATE = "2000-01-01T00:00:00Z"
 
 MANIFEST = "file string, records long, bytes long, sha256 string"
@@ -87,14 +86,37 @@ class _File:
 
 
 def _shards(pages: DataFrame, shard_pages: int) -> DataFrame:
-    """``pages`` with a shard number that grows with the id, from counts over equal ranges of ids."""
-    ends = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = ends[0] or 0, ((ends[1] or 0) - (ends[0] or 0)) // BINS + 1
-    bin_of = F.expr(f"int((page_id - {low}) div {width})")
+    """``pages`` with a shard number that grows with the id, from counts over ranges of ids.
+
+    A range is named by its first id. Ranges with too many pages are split by the
+    leading bits in which their own ids differ, until none is left or all its
+    ids are equal.
+    """
+    pages = pages.withColumn("place", F.col("page_id"))
+    places, levels = cut(pages.select("place").withColumn("bin", F.lit(0).cast("long"))), []
+
+    def split(rows: DataFrame, large: DataFrame) -> DataFrame:
+        within = F.expr("shiftleft(shiftright(place, bits), bits)")
+        rows = rows.join(F.broadcast(large), F.col("bin") == F.col("large"), "left")
+        return rows.withColumn("bin", F.when(F.col("large").isNotNull(), within).otherwise(F.col("bin"))).drop("large", "bits")
+
+    while True:
+        bins = cut(places.groupBy("bin").agg(F.count("*").alias("n"), F.min("place").alias("low"), F.max("place").alias("high")))
+        parts = F.least(F.lit(16), F.length(F.bin(F.floor(F.col("n") / shard_pages))) + 2)
+        bits = F.greatest(F.lit(0), F.length(F.bin(F.col("low").bitwiseXOR(F.col("high")))) - parts).cast("int")
+        large = bins.where((F.col("n") > 2 * shard_pages) & (F.col("low") < F.col("high")))
+        large = cut(large.select(F.col("bin").alias("large"), bits.alias("bits")))
+        if large.isEmpty():
+            break
+        levels.append(large)
+        places = split(places, large)
     before = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     shard = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / shard_pages).cast("int")
-    bins = pages.groupBy(bin_of.alias("bin")).agg(F.count("*").alias("n")).select(F.col("bin").alias("of_bin"), shard.alias("shard"))
-    return pages.withColumn("bin", bin_of).join(F.broadcast(bins), F.col("bin") == F.col("of_bin")).drop("bin", "of_bin")
+    numbered = bins.select(F.col("bin").alias("of_bin"), shard.alias("shard"))
+    pages = pages.withColumn("bin", F.lit(0).cast("long"))
+    for large in levels:
+        pages = split(pages, large)
+    return pages.join(F.broadcast(numbered), F.col("bin") == F.col("of_bin")).drop("place", "bin", "of_bin")
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_pages: int = SHARD_PAGES) -> DataFrame:

@@ -243,6 +243,14 @@ def test_archives_round_trip_and_are_the_same_twice(spark, tmp_path):
     assert listed[0] == listed[1] and len(listed[0]) > 1
 
 
+def test_uneven_ids_are_dealt_to_even_shards(spark):
+    ids = [*range(1000), 10**12, -2**63, 2**63 - 1]
+    pages = spark.createDataFrame([(i, None, None) for i in ids], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.shard) for r in warc._shards(pages, 50).collect())
+    assert [i for i, _ in got] == sorted(ids) and [s for _, s in got] == sorted(s for _, s in got)
+    assert max(sum(s == x for _, s in got) for x in {s for _, s in got}) <= 150
+
+
 def test_tokens_equal_the_tokenizer_library(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
