@@ -12,8 +12,9 @@ and the others are ``revisit`` records that refer to it. Payloads under
 ``LEAST_REVISIT`` bytes are always stored in full.
 
 Defined results: null html is an empty payload; a null url is left out of the
-header; line breaks in urls are escaped; repeated rows are written again; an
-empty table gives a manifest without files.
+header; line breaks in urls are escaped; repeated rows are written again; pages
+with a null id are stored in full under record ids made from their content, and
+read back with a null id; an empty table gives a manifest without files.
 """
 
 from __future__ import annotations
@@ -46,12 +47,13 @@ def _urn(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
     """One WARC record with all headers made anew from the payload."""
     digest = hashlib.sha256(payload).hexdigest()
+    urn = f"<urn:sha256:{hashlib.sha256(f'{url} {digest}'.encode()).hexdigest()}>" if page_id is None else _urn(page_id)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_urn(page_id)}",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {urn}",
              f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
              f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}"]
     if url is not None:
@@ -90,9 +92,9 @@ def _shards(pages: DataFrame, shard_pages: int) -> DataFrame:
 
     A range is named by its first id. Ranges with too many pages are split by the
     leading bits in which their own ids differ, until none is left or all its
-    ids are equal.
+    ids are equal. Pages without an id are placed by a hash.
     """
-    pages = pages.withColumn("place", F.col("page_id"))
+    pages = pages.withColumn("place", F.coalesce("page_id", F.xxhash64("url", "html")))
     places, levels = cut(pages.select("place").withColumn("bin", F.lit(0).cast("long"))), []
 
     def split(rows: DataFrame, large: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def _page(headers: dict[str, str], block: bytes) -> tuple:
     kind = headers["WARC-Type"]
     if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged payload {headers['WARC-Record-ID']}")
-    number = lambda urn: int(urn.strip("<>").rpartition(":")[2]) if urn else None
+    number = lambda urn: int(urn.strip("<>").rpartition(":")[2]) if urn and urn.startswith("<urn:page:") else None
     return (number(headers["WARC-Record-ID"]), headers.get("WARC-Target-URI"), size, digest, kind, number(headers.get("WARC-Refers-To")))
 
 

@@ -243,6 +243,16 @@ def test_archives_round_trip_and_are_the_same_twice(spark, tmp_path):
     assert listed[0] == listed[1] and len(listed[0]) > 1
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    html = [None, "<p>one", "<p>" + "same" * 50]
+    rows = [(None, f"http://x/{i}", h) for i, h in enumerate(html)] + [(7, "http://x/7", html[2])]
+    folder = f"file://{tmp_path}/a"
+    manifest = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = warc.read_archives(manifest, folder).collect()
+    assert sorted((r.url, r.page_id, r.payload_bytes, r.record_type) for r in got) == [
+        (url, i, len(h or ""), "response") for i, url, h in rows]
+
+
 def test_uneven_ids_are_dealt_to_even_shards(spark):
     ids = [*range(1000), 10**12, -2**63, 2**63 - 1]
     pages = spark.createDataFrame([(i, None, None) for i in ids], "page_id long, url string, html string")
