@@ -4,7 +4,8 @@ A vector is turned by three rounds of random signs and a fast Hadamard
 transform and falls into the bucket of its nearest signed axis. Each of
 ``TABLES`` tables turns differently. A query looks into the ``PROBES`` buckets
 of each table whose axes it comes nearest to, and all vectors found there are
-ranked by their exact inner product.
+ranked by their exact inner product. A query that finds fewer than it asks for
+searches again with all axes of one table, which hold every vector.
 
 Vectors are told apart by direction for hashing, as the method asks for unit
 vectors; scores use the vectors as given. A bucket is never gathered whole: it
@@ -30,6 +31,7 @@ from shoplake.llm.storage import cut
 
 TABLES = 8
 PROBES = 16
+ALL_AXES = 1 << 21
 BLOCK_ROWS = 8192
 FOUND = "query_id long, vec_id long, score double"
 
@@ -123,8 +125,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tables:
     vectors, queries = clean(vectors), clean(queries)
     width = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     wanted = F.size("vector") == (width["n"] if width else 0)
-    stored = _hashed(vectors.where(wanted), tables, 1, 1)
-    asked = _hashed(queries.where(wanted), tables, probes, 0)
+    vectors, queries = vectors.where(wanted), queries.where(wanted)
+    found = cut(_found(vectors, queries, k, tables, probes, block_rows))
+    enough = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") >= k)
+    short = cut(queries.join(enough, "id", "left_anti"))
+    if not short.isEmpty():
+        found = found.union(_found(vectors, short, k, 1, ALL_AXES, block_rows)).distinct()
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+
+
+def _found(vectors: DataFrame, queries: DataFrame, k: int, tables: int, probes: int, block_rows: int) -> DataFrame:
+    """query_id, vec_id and score of at least the ``k`` best vectors in the buckets that each query probes."""
+    stored = _hashed(vectors, tables, 1, 1)
+    asked = _hashed(queries, tables, probes, 0)
     # Large buckets are dealt into blocks; the few bucket counts say into how many.
     def dealt(rows: DataFrame, into: str, sizes: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(sizes.select(F.col("bucket").alias("of"), "vector_blocks", "query_blocks")),
@@ -150,8 +165,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tables:
                 found = _best(ids[some], ids[~asking], x[some], x[~asking], k)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
 
-    found = (met.select(key.alias("key"), "role", "id", "vector").repartition("key").sortWithinPartitions("key")
-             .mapInArrow(search, FOUND).distinct())
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+    return (met.select(key.alias("key"), "role", "id", "vector").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(search, FOUND).distinct())

@@ -146,6 +146,17 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     assert len({r.query_id for r in found}) == 21 and hits >= 0.9 * 5 * 21
 
 
+def test_small_tables_give_enough_neighbours(spark):
+    x = np.random.default_rng(2).normal(size=(25, 64))
+    for n in (15, 25):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:n])], "vec_id long, embedding array<double>")
+        found = nearest_vectors.nearest_vectors(table, table, k=20).collect()
+        for q in range(n):
+            mine = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q]
+            assert len(set(mine)) == min(n - 1, 20)
+            assert n > 20 or mine == sorted((i for i in range(n) if i != q), key=lambda i: -(x[i] @ x[q]))
+
+
 def test_toxicity_learns_unseen_misspellings():
     # Insults and texts are made up for the test.
     rng = random.Random(2)
