@@ -237,6 +237,17 @@ def test_licences_are_found_in_other_spellings(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, []), 6: (None, [])}
 
 
+def test_whole_texts_of_long_licences_are_found(spark):
+    folder = "/usr/share/common-licenses"
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    if not all(os.path.exists(f"{folder}/{name}") for name in files):
+        pytest.skip("no licence texts on this machine")
+    texts = [open(f"{folder}/{name}", encoding="utf-8").read() for name in files]
+    texts += [texts[0].split("APPENDIX:")[0], "Copyright (c) 2020, Somebody\n" + dict(licenses.KNOWN_LICENSES)["BSD-3-Clause"]]
+    got = {r.doc_id: r.text_license for r in licenses.find_licenses(docs_of(spark, texts)).collect()}
+    assert [got[i] for i in sorted(got)] == [*files.values(), "Apache-2.0", "BSD-3-Clause"]
+
+
 def test_archives_round_trip_and_are_the_same_twice(spark, tmp_path):
     html = ["<p>" + "ä" * 100, "<p>" + "ä" * 100, "short", "short", None, "line\r\n\r\nbreaks" * 20]
     rows = [(i, f"http://x/{i}\n" if i else None, h) for i, h in enumerate(html)]
