@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import licenses, quality_rules, repeated_passages, source_mix, token_automaton, toxicity, url_filter, warc
+from shoplake.llm import fill_in_middle, licenses, quality_rules, repeated_passages, source_mix, token_automaton, toxicity, url_filter, warc
 from shoplake.llm.near_duplicates import near_duplicate_groups
 from shoplake.llm.nearest_vectors import nearest_vectors
 from shoplake.session import run_dir
@@ -90,3 +90,11 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when repeated 400-byte passages are removed."""
     docs = _table(spark, tables_dir, "documents")
     return repeated_passages.removal_digests(docs, repeated_passages.repeated_spans(docs))
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, with digests of that and of the text rebuilt from it."""
+    arranged = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"), seed=7, rate=100, suffix_first=50)
+    return fill_in_middle.with_restored(arranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
