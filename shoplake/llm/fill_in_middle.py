@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.texts import slices, text_buffer
+
 MARKERS = ("<P>", "<S>", "<M>")
 FORMS = ("plain", "psm", "spm")
 # Output order of prefix (0), middle (1) and suffix (2), and the markers before them.
 ORDERS = {1: ((0, 2, 1), MARKERS), 2: ((2, 0, 1), (MARKERS[1], MARKERS[0], MARKERS[2]))}
 STEP = 1 << 20
-BATCH_BYTES = 8 << 20
 WIDTH = 3
 ARRANGED = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string"
 
@@ -66,15 +67,6 @@ def moved(source: np.ndarray, starts: np.ndarray, ends: np.ndarray, shifts: np.n
             out[places] = source[at:until]
 
 
-def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in one array, and where each starts; the last entry is the end."""
-    _, offsets, data = texts.buffers()
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    bounds = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    held = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return held[bounds[0]:bounds[-1]], bounds - bounds[0]
-
-
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
@@ -154,18 +146,6 @@ def restored(outputs: pa.Array, forms: np.ndarray) -> pa.Array:
     return _strings(out, out_bounds)
 
 
-def slices(batch: pa.RecordBatch, column: int, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` whose texts together have about ``size`` bytes, or one text each."""
-    if not batch.num_rows:
-        return
-    _, bounds = text_buffer(batch.column(column))
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def fill_in_middle(docs: DataFrame, seed: int = 7, rate: int = 100, suffix_first: int = 50) -> DataFrame:
     """Each document's text arranged for fill-in-the-middle training.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fill_in_middle, licenses, quality_rules, repeated_passages, source_mix, token_automaton, toxicity, url_filter, warc
+from shoplake.llm import fill_in_middle, licenses, quality_rules, repeated_lines, repeated_passages, source_mix, token_automaton, toxicity, url_filter, warc, whitening
 from shoplake.llm.near_duplicates import near_duplicate_groups
 from shoplake.llm.nearest_vectors import nearest_vectors
 from shoplake.session import run_dir
@@ -98,3 +98,16 @@ def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_in_middle.with_restored(arranged).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's coordinates on the first 32 whitened components."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when lines found in ten documents or more are dropped."""
+    docs = _table(spark, tables_dir, "documents")
+    index = repeated_lines.LineIndex(spark, run_dir(spark, "corpus-lines"), least_docs=10, least_chars=1)
+    index.add(docs, update=0)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
