@@ -86,11 +86,6 @@ def new_transactions(bronze: DataFrame, fact: DataFrame,
     return landed.join(matched, "transaction_id", "left_anti")
 
 
-def insertable(bronze: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New landed rows split into silver rows to insert and a quarantine."""
-    return conform(new_transactions(bronze, fact))
-
-
 def lost_status_updates(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """Landed rows whose status matches no stored status of their stored id."""
     stored = fact.select("transaction_id", "status").distinct()
@@ -170,7 +165,7 @@ def validation_report(bronze: DataFrame) -> DataFrame:
                  (F.sum("c") - F.count("*")).cast("long").alias("repeated_rows")))
 
 
-def changed_rows(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+def changed_rows(fact: DataFrame, candidates: DataFrame, broadcast_rows: int = BROADCAST_ID_ROWS) -> DataFrame:
     """The current row of every id that is not stored as exactly that one row.
 
     The current row is the newest landed candidate, else the stored row;
@@ -179,8 +174,14 @@ def changed_rows(fact: DataFrame, candidates: DataFrame) -> DataFrame:
     Candidates rank by batch_date, then amount (null lowest), then status;
     stored rows rank below every candidate and among themselves by amount then
     status. ``max`` over a struct is an ordinary partial aggregate, so a hot id
-    never gathers its rows in one place.
+    never gathers its rows in one place. Ids that did not land and are stored
+    once cannot change; whole rows are read only for the others.
     """
+    repeated = fact.groupBy("transaction_id").agg(F.count("*").alias("c")).where(F.col("c") > 1).select("transaction_id")
+    touched = candidates.select("transaction_id").union(repeated).distinct()
+    if has_at_most(touched, broadcast_rows):
+        touched = F.broadcast(touched)
+    fact = fact.join(touched, "transaction_id", "left_semi")
     rank_cols = ["amount", "status", "user_id", "merchant_id", "payment_method",
                  "transaction_timestamp", "transaction_date"]
     stored = fact.select("transaction_id", F.lit(0).alias("src"),

@@ -5,19 +5,12 @@ under the session's shared checkpoint directory (``spark.checkpoint.dir``),
 which every executor can reach; pass ``work_dir`` to run against an existing
 lake, for example to rerun a merge on its own result.
 
-Layout of a work folder::
-
-    silver/fact_transactions/transaction_date=.../   merged fact table
-    silver/quarantine/                               rejected landed rows
-    silver/churn_predictions/                        latest scores
-    gold/features/                                   features of the run
-    models/churn/                                    stored model
-    metrics/churn/                                   evaluation metrics
-    metrics/churn_history/as_of=.../                 evaluation metrics by run date
+``shoplake.sources.lake`` describes the layout of a work folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +22,7 @@ from shoplake.plans.queries import AS_OF
 from shoplake.session import run_dir, use_utc
 from shoplake.sources import schemas as S
 from shoplake.sources import tables as io
-
-
-class Lake:
-    """Paths of one lake under a work folder."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.fact = f"{self.root}/silver/fact_transactions"
-        self.quarantine = f"{self.root}/silver/quarantine"
-        self.predictions = f"{self.root}/silver/churn_predictions"
-        self.activity = f"{self.root}/silver/realtime_user_activity"
-        self.bronze = f"{self.root}/raw/transactions"
-        self.features = f"{self.root}/gold/features"
-        self.model = f"{self.root}/models/churn"
-        self.metrics = f"{self.root}/metrics/churn"
-        self.metrics_history = f"{self.root}/metrics/churn_history"
-        self.forecast_model = f"{self.root}/models/churn_forecast"
-        self.published = f"{self.root}/outbox/click_events"
-        self.click_rejects = f"{self.root}/silver/click_rejects"
-        self.click_events = f"{self.root}/silver/click_events"
+from shoplake.sources.lake import Lake, seed_activity, seed_fact
 
 
 def _lake(spark: SparkSession, name: str, work_dir: str | None) -> Lake:
@@ -56,19 +30,14 @@ def _lake(spark: SparkSession, name: str, work_dir: str | None) -> Lake:
     return Lake(work_dir or run_dir(spark, name))
 
 
-def seed_fact(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
-    """Copy the stored fact table into the lake's partitioned layout, once."""
-    if not io.exists(spark, lake.fact):
-        io.write_fact(io.read_fact_table(spark, tables_dir), lake.fact, mode="overwrite")
-
-
 # ---------------------------------------------------------------- layouts
 
 def write_fact_partitioned(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the fact table by transaction_date, ordered by merchant then user in a day."""
     lake = _lake(spark, "write-fact", work_dir)
-    io.write_fact(io.read_fact_table(spark, tables_dir), lake.fact, mode="overwrite")
-    return io.read_fact_all(spark, lake.fact)
+    stored = io.read_fact_table(spark, tables_dir).withColumn("batch_date", F.lit(None).cast("date"))
+    lake.fact_table(spark).replace_all(stored, f"all-{uuid.uuid4().hex[:12]}")
+    return lake.read_fact(spark)
 
 
 def land_transaction_batch(spark: SparkSession, tables_dir: str, batch_dates=None,
@@ -146,26 +115,25 @@ def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_s
     """Insert landed rows whose id the fact table lacks; never update or delete.
 
     New rows missing a required value go to the quarantine with the column
-    name as the reason. Returns the number of inserted rows. Rerunning with
-    the same landed rows inserts nothing, since their ids are then stored.
-    Every copy of a repeated landed row is inserted, as the insert-only merge
-    does, unless ``dedupe_source`` collapses identical landed rows first.
+    name as the reason. Returns the number of inserted rows. The new rows take
+    effect all at once, so a merge that stopped halfway is simply run again,
+    and a further run inserts nothing. Every copy of a repeated landed row is
+    inserted, as the insert-only merge does, unless ``dedupe_source`` collapses
+    identical landed rows first.
     """
     if dedupe_source:
         bronze = bronze.dropDuplicates(S.BRONZE_COLUMNS[:7])
-    # The first merge into a new lake finds no table: every landed id is new.
-    target = (io.read_fact_all(spark, lake.fact) if io.exists(spark, lake.fact)
-              else spark.createDataFrame([], S.FACT_TRANSACTIONS))
-    good, bad = transactions.insertable(bronze, target)
-    staged = f"{run_dir(spark, 'merge-stage')}"
-    # Materialise the new rows first: the insert must not re-read a target
-    # it is appending to, and a lost executor then recomputes from the stage.
-    good.write.mode("overwrite").parquet(staged)
-    io.quarantine(bad, lake.quarantine)
-    new_rows = spark.read.schema(S.FACT_TRANSACTIONS).parquet(staged)
-    inserted = new_rows.count()
+    # Stored ids are matched once; good and bad rows are told apart afterwards.
+    staged = run_dir(spark, "merge-stage")
+    new = transactions.new_transactions(bronze, lake.fact_table(spark).read())
+    new.withColumn("reason", transactions.first_null_column()).write.parquet(staged)
+    tagged = spark.read.schema(T.StructType([*S.BRONZE_TRANSACTIONS.fields, S.QUARANTINE_REASON])).parquet(staged)
+    io.quarantine(tagged.where(F.col("reason").isNotNull()), lake.quarantine)
+    good = tagged.where(F.col("reason").isNull())
+    inserted = good.count()
     if inserted:
-        io.write_fact(new_rows, lake.fact, mode="append")
+        rows = transactions.to_silver(good).withColumn("batch_date", F.lit(None).cast("date"))
+        lake.fact_table(spark).append(rows, f"merge-{uuid.uuid4().hex[:12]}")
     return inserted
 
 
@@ -174,66 +142,41 @@ def merge_bronze_into_fact(spark: SparkSession, tables_dir: str, work_dir: str |
     lake = _lake(spark, "merge", work_dir)
     seed_fact(spark, tables_dir, lake)
     merge_into_fact(spark, io.read_bronze_table(spark, tables_dir), lake)
-    return io.read_fact_all(spark, lake.fact)
+    return lake.read_fact(spark)
 
 
 def upsert_latest_transaction_status(spark: SparkSession, tables_dir: str,
                                      work_dir: str | None = None) -> DataFrame:
     """Upsert: one current row per id, the newest landed row replacing the stored one.
 
-    Only day partitions whose rows change are rewritten: the days that hold a
-    stored row of an id whose current row differs from what is stored, and the
-    days those current rows fall on. A day left with no rows is overwritten
-    with nothing. Running again on the result rewrites nothing.
+    Only days whose rows change are rewritten: the days that hold a stored row
+    of an id whose current row differs from what is stored, and the days those
+    current rows fall on. All of them change at once. Running again on the
+    result rewrites nothing.
     """
     lake = _lake(spark, "upsert", work_dir)
     seed_fact(spark, tables_dir, lake)
-    fact = io.read_fact_all(spark, lake.fact)
+    table = lake.fact_table(spark)
+    seen = table.live()
+    fact = table.read(seen)
     landed = (io.read_bronze_table(spark, tables_dir)
               .withColumn("reason", transactions.first_null_column()))
     io.quarantine(landed.where(F.col("reason").isNotNull()), lake.quarantine)
-    valid = landed.where(F.col("reason").isNull())
-    candidates = transactions.to_silver(valid, keep=["batch_date"])
+    candidates = transactions.to_silver(landed.where(F.col("reason").isNull()), keep=["batch_date"])
 
     changes = run_dir(spark, "upsert-changes")
     transactions.changed_rows(fact, candidates).write.parquet(changes)
     changed = spark.read.parquet(changes)
-    current = changed.select(*S.FACT_COLUMNS)
     # The affected days are at most the calendar days the table spans, a
     # bounded list; as literals they prune the fact scan to those folders.
     days = sorted(r["day"] for r in changed.select(
         F.explode(F.array_append("stored_days", F.col("transaction_date"))).alias("day")).distinct().collect())
-    if not days:
-        return fact
-    kept = (fact.where(F.col("transaction_date").isin(days))
-            .join(changed.select("transaction_id"), "transaction_id", "left_anti"))
-    stage = run_dir(spark, "upsert-stage")
-    kept.unionByName(current).write.mode("overwrite").parquet(stage)
-    rewrite = spark.read.schema(S.FACT_TRANSACTIONS).parquet(stage).select(*S.FACT_COLUMNS)
-    (io.clustered_for_fact(rewrite)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("transaction_date").parquet(lake.fact))
-    written = {r["transaction_date"] for r in rewrite.select("transaction_date").distinct().collect()}
-    _clear_days(spark, lake.fact, [d for d in days if d not in written])
-    return io.read_fact_all(spark, lake.fact)
-
-
-def _clear_days(spark: SparkSession, path: str, days) -> None:
-    """Overwrite the given day partitions of a fact folder with no rows."""
-    if not days:
-        return
-    name = f"fact_{abs(hash(path)) % 10**8}"
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.FACT_TRANSACTIONS.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"PARTITIONED BY (transaction_date) LOCATION '{path}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    data_fields = [f for f in S.FACT_TRANSACTIONS.fields if f.name != "transaction_date"]
-    empty = f"{name}_no_rows"
-    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(empty)
-    for day in days:
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (transaction_date = DATE'{day}') SELECT * FROM {empty}")
-    spark.catalog.dropTempView(empty)
-    spark.sql(f"DROP TABLE {name}")
+    if days:
+        kept = (fact.where(F.col("transaction_date").isin(days))
+                .join(changed.select("transaction_id"), "transaction_id", "left_anti"))
+        current = changed.select(*S.FACT_COLUMNS, F.lit(None).cast("date").alias("batch_date"))
+        table.rewrite_days(kept.unionByName(current), days, f"upsert-{uuid.uuid4().hex[:12]}", seen)
+    return lake.read_fact(spark)
 
 
 # ---------------------------------------------------------------- model
@@ -302,7 +245,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=None,
     lake = _lake(spark, "daily", work_dir)
     seed_fact(spark, tables_dir, lake)
     merge_into_fact(spark, io.read_bronze_table(spark, tables_dir), lake)
-    f = _features(spark, io.read_fact_all(spark, lake.fact), io.read_user_activity(spark, tables_dir), as_of, lake)
+    f = _features(spark, lake.read_fact(spark), io.read_user_activity(spark, tables_dir), as_of, lake)
     churn.save(churn.fit(f), lake.model)
     churn.evaluate(spark, f).write.mode("append").parquet(lake.metrics)
     return _score_and_write(spark, f, lake, now)
@@ -323,7 +266,7 @@ def churn_metrics_history(spark: SparkSession, tables_dir: str, run_dates=HISTOR
     bronze, activity = io.read_bronze_table(spark, tables_dir), io.read_user_activity(spark, tables_dir)
     for as_of in map(io.as_date, run_dates):
         merge_into_fact(spark, bronze.where(F.col("batch_date") < F.lit(as_of)), lake)
-        f = _features(spark, io.read_fact_all(spark, lake.fact), activity, as_of, lake)
+        f = _features(spark, lake.read_fact(spark), activity, as_of, lake)
         (churn.evaluate(spark, f)
          .select(F.current_timestamp().alias("evaluated_at"), F.lit(f.count()).cast("long").alias("feature_users"), "*")
          .write.mode("overwrite").parquet(f"{lake.metrics_history}/as_of={as_of}"))

@@ -33,6 +33,9 @@ FACT_TRANSACTIONS = T.StructType([
     T.StructField("transaction_date", T.DateType()),
 ])
 
+# The merged fact table also keeps the day on which a row landed, where a stream needs it.
+STORED_FACT = T.StructType([*FACT_TRANSACTIONS.fields, T.StructField("batch_date", T.DateType())])
+
 USER_ACTIVITY = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("event_count", T.LongType()),
@@ -90,5 +93,6 @@ PREDICTIONS = T.StructType([
 QUARANTINE_REASON = T.StructField("reason", T.StringType())
 
 FACT_COLUMNS = [f.name for f in FACT_TRANSACTIONS.fields]
+ACTIVITY_COLUMNS = [f.name for f in ACTIVITY_SINK.fields if f.name != "processed_date"]
 BRONZE_COLUMNS = [f.name for f in BRONZE_TRANSACTIONS.fields]
 FEATURE_COLUMNS = [f.name for f in FEATURES.fields]

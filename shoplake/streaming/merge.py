@@ -5,12 +5,11 @@ micro-batches as it likes. The insert-only rule of the batch merge applies by
 landing day: an id is inserted from the first day it lands on, every copy of
 it, and later days' rows of that id are left out.
 
-Each batch first writes its quarantine and then its new rows, with their
-landing day, to a load folder named after the batch; only then are they added
-to the fact table. The load folders tell later batches on which day an id was
-inserted. A batch that is replayed after a failure finds its finished load and
-adds what the fact table still lacks of it, so that neither the table nor the
-quarantine changes.
+Each batch writes its quarantine and then its new rows, with their landing day,
+as one load of the fact table. The load's days tell later batches on which day
+an id was inserted. A batch that is replayed after a failure finds its load
+committed or writes it anew, so that neither the table nor the quarantine
+changes.
 """
 
 from __future__ import annotations
@@ -20,33 +19,22 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import transactions
 from shoplake.sources import schemas as S
-from shoplake.sources import tables as io
+from shoplake.sources.lake import Lake
 
+LOAD = "stream-"
 
-class MergeLake:
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.fact = f"{self.root}/silver/fact_transactions"
-        self.quarantine = f"{self.root}/silver/quarantine"
-        self.loads = f"{self.root}/silver/loads"
 
-
-def seed_lake(spark: SparkSession, tables_dir: str, root: str) -> MergeLake:
-    """A lake whose fact table starts as a partitioned copy of the stored one."""
-    lake = MergeLake(root)
-    io.write_fact(io.read_fact_table(spark, tables_dir), lake.fact, mode="overwrite")
-    return lake
-
-
-def _stage_load(spark: SparkSession, landed: DataFrame, lake: MergeLake, batch_id: int, load: str) -> None:
-    """Write the batch's quarantine, then its rows to insert."""
-    fresh = transactions.new_transactions(landed, io.read_fact_all(spark, lake.fact))
-    if io.exists(spark, lake.loads):
-        earlier = (spark.read.schema("transaction_id string, batch_date date, batch long").parquet(lake.loads)
-                   .where(F.col("batch") < batch_id).select("transaction_id", "batch_date").distinct())
-        # More copies of an id that an earlier batch inserted from the same landing day.
-        fresh = fresh.unionByName(landed.join(earlier, ["transaction_id", "batch_date"], "left_semi")
-                                  .select(*fresh.columns))
+def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: Lake, batch_id: int) -> None:
+    """Merge one batch of landed rows, of several days or part of one, into the fact table."""
+    table = lake.fact_table(spark)
+    seen = table.live()
+    if f"{LOAD}{batch_id}" in seen.loads:
+        return
+    fact = table.read(seen)
+    # More copies of an id that an earlier batch inserted from the same landing day count as new.
+    earlier = fact.where(F.col("batch_date").isNotNull()).select("transaction_id", "batch_date").distinct()
+    fresh = transactions.new_transactions(landed, fact)
+    fresh = fresh.unionByName(landed.join(earlier, ["transaction_id", "batch_date"], "left_semi").select(*fresh.columns))
     tagged = fresh.withColumn("reason", transactions.first_null_column())
     valid = tagged.where(F.col("reason").isNull())
     first_valid = valid.groupBy("transaction_id").agg(F.min("batch_date").alias("first_day"))
@@ -58,30 +46,10 @@ def _stage_load(spark: SparkSession, landed: DataFrame, lake: MergeLake, batch_i
                 .where(F.col("first_day").isNull() | (F.col("batch_date") <= F.col("first_day")))
                 .select(*S.BRONZE_COLUMNS, "reason"))
     rejected.write.mode("overwrite").parquet(f"{lake.quarantine}/batch={batch_id}")
-    transactions.to_silver(inserted, keep=["batch_date"]).write.mode("overwrite").parquet(load)
-
-
-def _missing(spark: SparkSession, lake: MergeLake, batch_id: int, rows: DataFrame) -> DataFrame:
-    """What the fact table lacks of ``rows``: copies in all loads so far less the copies stored."""
-    ids = rows.select("transaction_id").distinct()
-    loads = (spark.read.schema(S.FACT_TRANSACTIONS).parquet(lake.loads).where(F.col("batch") <= batch_id)
-             .select(*S.FACT_COLUMNS))
-    stored = io.read_fact_all(spark, lake.fact)
-    return (loads.join(ids, "transaction_id", "left_semi")
-            .exceptAll(stored.join(ids, "transaction_id", "left_semi")))
-
-
-def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: MergeLake, batch_id: int) -> None:
-    """Merge one batch of landed rows, of several days or part of one, into the fact table."""
-    load = f"{lake.loads}/batch={batch_id}"
-    replayed = io.exists(spark, f"{load}/_SUCCESS")
-    if not replayed:
-        _stage_load(spark, landed, lake, batch_id, load)
-    rows = spark.read.schema(S.FACT_TRANSACTIONS).parquet(load).select(*S.FACT_COLUMNS)
-    io.write_fact(_missing(spark, lake, batch_id, rows) if replayed else rows, lake.fact, mode="append")
+    table.append(transactions.to_silver(inserted, keep=["batch_date"]), f"{LOAD}{batch_id}")
 
 
-def start_merge_stream(spark: SparkSession, landed: DataFrame, lake: MergeLake, checkpoint: str,
+def start_merge_stream(spark: SparkSession, landed: DataFrame, lake: Lake, checkpoint: str,
                        trigger: dict | None = None):
     """Start merging a stream of landed bronze rows; returns the running query."""
     trig = trigger or {"availableNow": True}

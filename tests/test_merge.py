@@ -6,10 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from shoplake.operators import transactions
 from shoplake.plans import jobs
 from shoplake.sources import schemas as S
-from shoplake.sources import tables as io
+from shoplake.sources.lake import seed_fact
+from shoplake.sources.loads import LoadTable
 from shoplake.streaming import merge
 
 NOON = dt.datetime(2024, 1, 1, 12)
@@ -30,12 +33,13 @@ def tables_with_fact(spark, rows, bronze=()):
 
 def test_parts_of_a_day_keep_every_copy_and_replays_change_nothing(spark):
     folder = tables_with_fact(spark, [("old", "u", 1.0, "PENDING", 1)])
-    lake = merge.seed_lake(spark, folder, f"{folder}/lake")
+    lake = jobs.Lake(f"{folder}/lake")
+    seed_fact(spark, folder, lake)
     batches = [landed(spark, [("old", "u", 9.0, "FAILED", 2), ("a", "u", 1.0, "PENDING", 2), ("b", None, 1.0, "PENDING", 2)]),
                landed(spark, [("a", "u", 2.0, "PENDING", 2), ("a", "u", 3.0, "PENDING", 3), ("b", "u", 4.0, "PENDING", 3)])]
 
     def state():
-        fact = sorted((r.transaction_id, float(r.amount)) for r in io.read_fact_all(spark, lake.fact).collect())
+        fact = sorted((r.transaction_id, float(r.amount)) for r in lake.read_fact(spark).collect())
         return fact, sorted(r.transaction_id for r in spark.read.parquet(lake.quarantine).collect())
 
     merge.merge_landed_rows(spark, batches[0], lake, 0)
@@ -48,6 +52,30 @@ def test_parts_of_a_day_keep_every_copy_and_replays_change_nothing(spark):
     assert state() == want
 
 
+def test_an_interrupted_merge_keeps_every_copy(spark, monkeypatch):
+    folder = tables_with_fact(spark, [("old", "u", 1.0, "PENDING", 1)],
+                              [("a", "u", 1.0, "PENDING", 2), ("a", "u", 1.0, "PENDING", 2), ("bad", None, 1.0, "PENDING", 2)])
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    def ids(name):
+        return sorted(r[0] for r in jobs.merge_bronze_into_fact(spark, folder, work_dir=f"{folder}/{name}").select("transaction_id").collect())
+
+    def merge_that_stops(name, method):
+        seed_fact(spark, folder, jobs.Lake(f"{folder}/{name}"))
+        with monkeypatch.context() as patched:
+            patched.setattr(LoadTable, method, stopped)
+            with pytest.raises(RuntimeError):
+                ids(name)
+
+    for method in ("_commit", "_write"):
+        merge_that_stops(method, method)
+        assert jobs.Lake(f"{folder}/{method}").read_fact(spark).count() == 1
+        assert ids(method) == ["a", "a", "old"] and ids(method) == ["a", "a", "old"]
+        assert spark.read.parquet(jobs.Lake(f"{folder}/{method}").quarantine).count() == 1
+
+
 def test_upsert_rerun_leaves_files_and_quarantine_alone(spark):
     folder = tables_with_fact(
         spark, [("a", "u", 1.0, "PENDING", 1), ("twice", "u", 1.0, None, 1), ("twice", "u", 1.0, None, 1)],

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators import transactions
 from shoplake.plans import jobs, queries
@@ -31,12 +33,12 @@ def lake(spark):
     lk = jobs.Lake(os.path.join(root, "lake"))
     seed = bronze(spark, [("a", "u", 1.0, "PENDING", dt.date(2024, 1, 5))])
     good, _ = transactions.conform(seed)
-    io.write_fact(good, lk.fact, mode="overwrite")
+    lk.fact_table(spark).append(good.withColumn("batch_date", F.lit(None).cast("date")), "start")
     return lk
 
 
 def fact_ids(spark, lk):
-    return sorted((r.transaction_id, r.status) for r in io.read_fact_all(spark, lk.fact).collect())
+    return sorted((r.transaction_id, r.status) for r in lk.read_fact(spark).collect())
 
 
 def test_insert_only_merge(spark, lake):
@@ -57,7 +59,7 @@ def test_merge_stream_first_landing_day_wins(spark, lake):
     days = [dt.date(2024, 1, d) for d in (6, 7)]
     src = bronze(spark, [("n", "u", 1.0, "PENDING", days[0]), ("n", "u", 1.0, "COMPLETED", days[1]),
                          ("q", None, 1.0, "PENDING", days[0]), ("q", "u", 2.0, "PENDING", days[1])])
-    merge.merge_landed_rows(spark, src, merge.MergeLake(os.path.dirname(os.path.dirname(lake.fact))), 0)
+    merge.merge_landed_rows(spark, src, lake, 0)
     assert fact_ids(spark, lake) == [("a", "PENDING"), ("n", "PENDING"), ("q", "PENDING")]
 
 
@@ -82,14 +84,15 @@ def test_fact_layout_and_partition_pruning(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stored = jobs.write_fact_partitioned(spark, tables_dir("sf0.001"), work_dir=work)
     assert_same_rows(spark_rows(stored), spark_rows(io.read_fact_table(spark, tables_dir("sf0.001"))))
-    folders = os.listdir(jobs.Lake(work).fact)
+    data = glob.glob(f"{jobs.Lake(work).fact}/data/load=*")[0]
+    folders = os.listdir(data)
     assert any(f.startswith("transaction_date=") for f in folders)
-    scan = io.read_fact(spark, jobs.Lake(work).fact, "2026-01-20", "2026-01-21")
+    scan = io.read_fact(spark, data, "2026-01-20", "2026-01-21")
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(transaction_date" in plan
     assert {r.transaction_date for r in scan.collect()} <= {dt.date(2026, 1, 20), dt.date(2026, 1, 21)}
     with pytest.raises(ValueError):
-        io.read_fact(spark, jobs.Lake(work).fact, None)
+        io.read_fact(spark, data, None)
 
 
 def test_land_replaces_only_days_written(spark):
@@ -141,9 +144,7 @@ def test_upsert_moves_an_id_and_empties_its_old_day(spark):
     got = jobs.upsert_latest_transaction_status(spark, tables, work_dir=work)
     rows = sorted((r.transaction_id, r.status, r.transaction_date) for r in got.collect())
     assert rows == [("a", "COMPLETED", new.date()), ("b", "PENDING", new.date())]
-    days = sorted(d for d in os.listdir(jobs.Lake(work).fact) if d.startswith("transaction_date="))
-    leftover = [d for d in days if any(f.endswith(".parquet") for f in os.listdir(os.path.join(jobs.Lake(work).fact, d)))]
-    assert leftover == ["transaction_date=2024-01-04"]
+    assert jobs.Lake(work).fact_table(spark).live().replaced == {"start": {old.date(), new.date()}}
 
 
 def test_first_merge_creates_the_table(spark):
@@ -167,10 +168,10 @@ def test_daily_refresh_rerun_keeps_fact_and_users(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = jobs.daily_refresh(spark, root, now="2026-02-01 06:00:00", work_dir=work)
     users = {r.user_id for r in first.collect()}
-    fact_rows = sorted(spark_rows(io.read_fact_all(spark, jobs.Lake(work).fact)), key=str)
+    fact_rows = sorted(spark_rows(jobs.Lake(work).read_fact(spark)), key=str)
     second = jobs.daily_refresh(spark, root, now="2026-02-01 06:00:00", work_dir=work)
     assert {r.user_id for r in second.collect()} == users
-    assert sorted(spark_rows(io.read_fact_all(spark, jobs.Lake(work).fact)), key=str) == fact_rows
+    assert sorted(spark_rows(jobs.Lake(work).read_fact(spark)), key=str) == fact_rows
     assert {r.prediction_timestamp for r in second.collect()} == {dt.datetime(2026, 2, 1, 6)}
     assert spark.read.parquet(jobs.Lake(work).metrics).count() == 2
 
