@@ -336,62 +336,3 @@ def publish_click_events(spark: SparkSession, tables_dir: str, work_dir: str | N
     encoded = clicks.encode_events(clicks.valid_events(io.read_click_messages(spark, tables_dir)))
     io.publish_events(encoded, lake.published)
     return spark.read.schema("message_id long, value string").json(lake.published)
-
-
-# ---------------------------------------------------------------- catalog
-
-LAYERS = [
-    ("bronze_transactions", "bronze", "view"),
-    ("fact_transactions", "silver", "table"),
-    ("realtime_user_activity", "silver", "view"),
-    ("view_ml_features", "gold", "view"),
-    ("view_ml_features_active_users", "gold", "view"),
-    ("churn_predictions", "silver", "table"),
-]
-
-
-def _ddl_columns(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def register_layer_tables(spark: SparkSession, tables_dir: str, as_of=AS_OF,
-                          work_dir: str | None = None) -> DataFrame:
-    """Create the bronze, silver and gold relations under queryable names, if missing.
-
-    Tables are external Parquet tables at the lake's paths, created with
-    ``CREATE TABLE IF NOT EXISTS``, so a rerun never replaces or empties
-    them. Bronze is a view over the landed files read in place; the activity
-    relation is a view over the streaming sink (partitioned by processed
-    date) exposing its five columns; gold relations are views of the feature
-    computation. Existing names are left as they are. Returns one row per
-    name with its layer, kind and column names.
-    """
-    lake = _lake(spark, "catalog", work_dir)
-    seed_fact(spark, tables_dir, lake)
-    if not io.exists(spark, lake.activity):
-        (io.read_user_activity(spark, tables_dir)
-         .withColumn("window_start", F.lit(None).cast("timestamp"))
-         .withColumn("window_end", F.lit(None).cast("timestamp"))
-         .withColumn("processed_date", F.to_date("processed_at"))
-         .write.partitionBy("processed_date").parquet(lake.activity))
-    catalog = spark.catalog
-
-    if not catalog.tableExists("bronze_transactions"):
-        io.read_bronze_table(spark, tables_dir).createTempView("bronze_transactions")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS fact_transactions ({_ddl_columns(S.FACT_TRANSACTIONS)}) "
-              f"USING parquet PARTITIONED BY (transaction_date) LOCATION '{lake.fact}'")
-    spark.sql("MSCK REPAIR TABLE fact_transactions")
-    if not catalog.tableExists("realtime_user_activity"):
-        (spark.read.schema(S.ACTIVITY_SINK).parquet(lake.activity)
-         .select("user_id", "event_count", "processed_at", "window_start", "window_end")
-         .createTempView("realtime_user_activity"))
-    if not catalog.tableExists("view_ml_features"):
-        features.user_features(spark.table("fact_transactions"), spark.table("realtime_user_activity"),
-                               as_of).createTempView("view_ml_features")
-    if not catalog.tableExists("view_ml_features_active_users"):
-        spark.sql("SELECT * FROM view_ml_features WHERE is_churned = 0").createTempView(
-            "view_ml_features_active_users")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS churn_predictions ({_ddl_columns(S.PREDICTIONS)}) "
-              f"USING parquet LOCATION '{lake.predictions}'")
-    rows = [(name, layer, kind, spark.table(name).columns) for name, layer, kind in LAYERS]
-    return spark.createDataFrame(rows, "table_name string, layer string, kind string, column_names array<string>")

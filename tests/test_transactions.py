@@ -111,20 +111,6 @@ def test_merge_can_collapse_repeated_landed_rows(spark, lake):
     assert jobs.merge_into_fact(spark, src, lake, dedupe_source=True) == 1
 
 
-def test_register_layer_tables_keeps_existing_data(spark):
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = {r.table_name: r for r in jobs.register_layer_tables(spark, tables_dir("sf0.001"), work_dir=work).collect()}
-    rows = spark.table("fact_transactions").count()
-    again = {r.table_name: r for r in jobs.register_layer_tables(spark, tables_dir("sf0.001"), work_dir=work).collect()}
-    assert first == again
-    assert spark.table("fact_transactions").count() == rows
-    assert first["realtime_user_activity"].column_names == ["user_id", "event_count", "processed_at",
-                                                            "window_start", "window_end"]
-    assert first["fact_transactions"].column_names == S.FACT_COLUMNS
-    assert first["view_ml_features_active_users"].column_names == S.FEATURE_COLUMNS
-    assert {r.layer for r in first.values()} == {"bronze", "silver", "gold"}
-
-
 def test_upsert_moves_an_id_and_empties_its_old_day(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables = os.path.join(root, "tables")
