@@ -15,7 +15,6 @@ Layout::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.sources import schemas as S
 from shoplake.sources import tables as io
@@ -54,9 +53,6 @@ class Lake:
     def read_fact(self, spark: SparkSession) -> DataFrame:
         return self.fact_table(spark).read().select(*S.FACT_COLUMNS)
 
-    def read_activity(self, spark: SparkSession) -> DataFrame:
-        return self.activity_table(spark).read().select(*S.ACTIVITY_COLUMNS)
-
 
 def seed_fact(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
     """Let the lake's fact table start with the stored one, which stays in place."""
@@ -64,8 +60,5 @@ def seed_fact(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
 
 
 def seed_activity(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
-    """Take the stored activity counts, which have no window bounds, into the lake's activity table."""
-    stored = io.read_user_activity(spark, tables_dir)
-    no_time = F.lit(None).cast("timestamp")
-    lake.activity_table(spark).append(
-        stored.select("*", no_time.alias("window_start"), no_time.alias("window_end"), F.to_date("processed_at").alias("processed_date")), START)
+    """Let the lake's activity table start with the stored counts, which have no window bounds and stay in place."""
+    lake.activity_table(spark).adopt(START, io.table_path(tables_dir, "user_activity"))

@@ -12,7 +12,8 @@ one small file that its commit adds to the log:
   so readers see each row once, before and after;
 * batch jobs and streams may append to one table at the same time.
 
-Files that lie elsewhere are adopted in place, without a copy. Only one job at
+Files that lie elsewhere are adopted in place, without a copy; columns they lack
+are null. Only one job at
 a time may rewrite days. Folders of replaced loads stay until the storage's
 retention rule clears them; ``empty_replaced`` overwrites their rows at once.
 
@@ -37,6 +38,12 @@ from shoplake.sources import tables as io
 LOG = "name string, added boolean, path string, day date"
 
 
+def stream_load(spark: SparkSession, batch_id: int) -> str:
+    """The name of a micro-batch's load, the same when the batch is replayed; call it inside ``foreachBatch``."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query}-{batch_id}"
+
+
 class Live(NamedTuple):
     """What a table consists of at one moment."""
 
@@ -90,11 +97,14 @@ class LoadTable:
         self._write(rows, name)
         self._commit(name, [(name, True, None, None), *((load, False, None, day) for load in seen.loads for day in days)])
 
+    def replace_loads(self, rows: DataFrame, name: str, loads: Iterable[str]) -> None:
+        """Replace ``loads`` by ``rows``, all at once."""
+        self._write(rows, name)
+        self._commit(name, [(name, True, None, None), *((load, False, None, None) for load in loads if load != name)])
+
     def replace_all(self, rows: DataFrame, name: str) -> None:
         """Replace the whole table by ``rows``."""
-        seen = self.live()
-        self._write(rows, name)
-        self._commit(name, [(name, True, None, None), *((load, False, None, None) for load in seen.loads if load != name)])
+        self.replace_loads(rows, name, self.live().loads)
 
     def _counts(self, live: Live, names: Iterable[str]) -> Column:
         """Whether a row of the own folders belongs to the table; it reads folder names only."""
@@ -155,7 +165,11 @@ class LoadTable:
             return (f"SELECT {names} FROM {source} AS t WHERE t.load IN ({live}) AND NOT EXISTS "
                     f"(SELECT 1 FROM ({replaced}) AS r WHERE r.name = t.load AND r.day = t.{self.day})")
 
-        parts = [counted(f"(SELECT *, '{name}' AS load FROM parquet.`{path}`)")
-                 for name, path in self.live().loads.items() if path is not None]
+        parts = []
+        for name, path in self.live().loads.items():
+            if path is not None:
+                there = self.spark.read.parquet(path).columns
+                full = ", ".join(f.name if f.name in there else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema.fields)
+                parts.append(counted(f"(SELECT {full}, '{name}' AS load FROM parquet.`{path}`)"))
         parts.append(counted(f"parquet.`{self.data}`"))
         return " UNION ALL ".join(parts)

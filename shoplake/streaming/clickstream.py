@@ -1,40 +1,37 @@
 """Streaming click counts per user in sliding windows, appended once final.
 
-The message bus stamps each message with a publish time, and that clock is
-the stream's watermark: an event counts toward a window only if it was
-published before ``window_end + lateness``, and a window's row is emitted
-once the largest publish time seen reaches that deadline. Event times can be
-skewed by a year in either direction, so they must not drive the watermark,
-as they would with Spark's built-in windowed aggregation (which requires the
-watermark on the grouped time column).
-
-The open windows are kept by ``applyInPandasWithState``, grouped by a hash
-bucket of the user: each bucket's state holds the open (user, window, count)
-triples of its users, a handful per user at any time. Rows reach the state
-already exploded into (user, window start) pairs and filtered by the
-lateness rule, and each bucket counts them with one vectorised pandas
-group-by, so a hot user costs a vectorised count per batch and the number of
-Python calls follows the bucket count, not the user count.
+The message bus stamps each message with a publish time, and that clock closes
+the windows: an event counts toward a window only if it was published before
+``window_end + lateness``, and a window's row is emitted once the largest
+publish time seen reaches that deadline. Event times can be skewed by a year in
+either direction, so they must not drive the watermark.
+
+Spark's windowed aggregation wants a watermark on a column that it groups by.
+So rows get a second one on the window's deadline, and the query follows the
+slower of the two. Counted rows are published before their deadline, which makes
+that the publish time wherever a window waits to be closed. Counting thus stays
+in the JVM: tasks add up a user's events before the shuffle, so a very active
+user moves one row per task and window, and state is updated per user and
+window. Its partitions follow ``spark.sql.shuffle.partitions`` as it was at the
+first start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.events import decode
-from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, late_drops, sliding_windows
-
-STATE_SCHEMA = "users array<string>, starts array<bigint>, counts array<bigint>"
-OUTPUT_SCHEMA = "user_id string, window_start_us bigint, event_count bigint"
-# Part of the stored state, so it must not follow a setting that a restart may change.
-BUCKETS = 64
-
+from shoplake.operators.clicks import (LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, late_drops, sliding_windows, valid_events,
+                                       window_counts)
+from shoplake.sources import schemas as S
+from shoplake.sources.loads import Live, LoadTable, stream_load
+from shoplake.sources.tables import exists
 
+CHAINED_WATERMARKS = "spark.sql.streaming.statefulOperator.allowMultiple"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -72,73 +69,29 @@ def stream_rejects(messages: DataFrame, disorder: int = 0) -> DataFrame:
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
-def _counter(size_us: int, lateness_us: int):
-    """The state function of one user bucket: add counts, emit windows whose deadline passed.
-
-    State is the bucket's open (user, window start, count) triples. New rows
-    are counted with one vectorised group-by, merged into the open windows,
-    and every window whose deadline the watermark reached is emitted and
-    dropped from the state.
-    """
-    horizon = size_us + lateness_us
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.exists:
-            users, starts, counts = state.get
-            open_windows = pd.DataFrame({"user_id": list(users), "ws": list(starts), "n": list(counts)})
-        else:
-            open_windows = pd.DataFrame({"user_id": pd.Series(dtype=object), "ws": pd.Series(dtype="int64"),
-                                         "n": pd.Series(dtype="int64")})
-        if not state.hasTimedOut:
-            frames = [pdf[["user_id", "ws"]] for pdf in batches if not pdf.empty]
-            if frames:
-                rows = pd.concat(frames, ignore_index=True)
-                # Rows of windows that already closed cannot count any more.
-                rows = rows[rows["ws"] + horizon > watermark_us]
-                fresh = rows.groupby(["user_id", "ws"], sort=False).size().reset_index(name="n")
-                open_windows = (pd.concat([open_windows, fresh], ignore_index=True)
-                                .groupby(["user_id", "ws"], sort=False, as_index=False)["n"].sum())
-        done = open_windows["ws"] + horizon <= watermark_us
-        closed = open_windows[done]
-        if len(closed):
-            yield pd.DataFrame({"user_id": closed["user_id"].astype(str).values,
-                                "window_start_us": closed["ws"].astype("int64").values,
-                                "event_count": closed["n"].astype("int64").values})
-        remaining = open_windows[~done]
-        if len(remaining):
-            state.update((remaining["user_id"].tolist(), remaining["ws"].astype("int64").tolist(),
-                          remaining["n"].astype("int64").tolist()))
-            # A timeout fires once the watermark is strictly past this value,
-            # i.e. when it reaches the earliest open window's deadline.
-            state.setTimeoutTimestamp((int(remaining["ws"].min()) + horizon) // 1000 - 1)
-        else:
-            state.remove()
-
-    return step
-
-
 def closed_window_counts(events: DataFrame, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
-                         lateness: int = LATENESS_SECONDS, buckets: int = BUCKETS) -> DataFrame:
-    """Final (user, window, count) rows of a watermarked event stream.
+                         lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Final (user, window, count) rows of an event stream with a watermark on its publish time.
 
-    Users are hashed into ``buckets`` state groups; a query that restarts from
-    its checkpoint must keep their number. One state function call per bucket and batch handles
-    all of the bucket's users with vectorised pandas, instead of one call per
-    user.
+    Start the query with :func:`two_clocks`.
     """
     pairs = sliding_windows(events.select("user_id", "event_time", "publish_time"), size, slide)
     deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
-    # publish_time rides along: it carries the watermark the state's timeouts use.
-    counted = (pairs.where(F.col("publish_time") < deadline)
-               .select(F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"),
-                       "user_id", F.unix_micros("window_start").alias("ws"), "publish_time"))
-    rows = counted.groupBy("bucket").applyInPandasWithState(
-        _counter(size * 1_000_000, lateness * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    start = F.timestamp_micros("window_start_us")
-    return rows.select("user_id", start.alias("window_start"),
-                       (start + F.expr(f"INTERVAL {size} SECONDS")).alias("window_end"), "event_count")
+    return (pairs.withColumn("deadline", deadline).where(F.col("publish_time") < F.col("deadline"))
+            .withWatermark("deadline", "0 seconds")
+            .groupBy("user_id", "window_start", "window_end", "deadline").agg(F.count("*").alias("event_count"))
+            .drop("deadline"))
+
+
+@contextmanager
+def two_clocks(spark):
+    """Let a query that starts inside take the slower of its two watermarks for all its steps."""
+    before = spark.conf.get(CHAINED_WATERMARKS)
+    spark.conf.set(CHAINED_WATERMARKS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(CHAINED_WATERMARKS, before)
 
 
 def activity_rows(counts: DataFrame) -> DataFrame:
@@ -149,43 +102,127 @@ def activity_rows(counts: DataFrame) -> DataFrame:
                          F.to_date(processed_at).alias("processed_date"))
 
 
-def start_activity_job(messages: DataFrame, activity_path: str, rejects_path: str, checkpoint: str,
+def append_activity(counts: DataFrame, activity: LoadTable, name: str) -> None:
+    """Append final counts to the activity table, without windows of days that were corrected since."""
+    done = corrected_until(activity.live())
+    if done is not None:
+        counts = counts.where(F.col("window_start") >= done)
+    activity.append(activity_rows(counts), name)
+
+
+def start_activity_job(messages: DataFrame, activity: LoadTable, rejects_path: str, checkpoint: str,
                        trigger: dict | None = None, disorder: int = 0):
     """Start the activity stream and its quarantine of rejected messages.
 
-    Both append Parquet files; the activity table is partitioned by the
-    processed date. Each query keeps its own checkpoint, so a restart resumes
-    after the last committed micro-batch without losing or repeating rows.
-    Sources whose messages interleave, such as topics of several partitions,
-    need ``disorder``, the seconds by which publish times may run backwards;
-    windows are written that much later.
+    Counts become loads of the ``activity`` table, one per micro-batch, so other
+    jobs can append to it as well. Each query keeps its own checkpoint, and a
+    restart resumes after the last committed micro-batch without losing or
+    repeating rows. Sources whose messages interleave, such as topics of several
+    partitions, need ``disorder``, the seconds by which publish times may run
+    backwards; windows are written that much later.
     Returns the two running queries.
     """
     trig = trigger or {"availableNow": True}
     use_rocksdb_state(messages.sparkSession)
-    counts = activity_rows(closed_window_counts(stream_events(messages, disorder)))
-    activity = (counts.writeStream.format("parquet").outputMode("append")
-                .partitionBy("processed_date")
-                .option("checkpointLocation", f"{checkpoint}/activity")
-                .trigger(**trig).start(activity_path))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        append_activity(batch, activity, stream_load(batch.sparkSession, batch_id))
+
+    with two_clocks(messages.sparkSession):
+        counting = (closed_window_counts(stream_events(messages, disorder)).writeStream.foreachBatch(each_batch)
+                    .option("checkpointLocation", f"{checkpoint}/activity").trigger(**trig).start())
     rejects = (stream_rejects(messages, disorder).writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", f"{checkpoint}/rejects")
                .trigger(**trig).start(rejects_path))
-    return activity, rejects
+    return counting, rejects
+
+
+CORRECTED = "corrected-"
+
+
+def corrected_until(live: Live) -> Column | None:
+    """The latest cutover before which complete counts have replaced streamed ones."""
+    done = max((name for name in live.loads if name.startswith(CORRECTED)), default=None)
+    return done and F.to_timestamp(F.lit(done.removeprefix(CORRECTED)), "yyyyMMdd'T'HHmmss")
+
+
+def read_activity(activity: LoadTable) -> DataFrame:
+    """The activity table's rows, each window once."""
+    live = activity.live()
+    rows, done = activity.read(live, with_load=True), corrected_until(live)
+    if done is not None:
+        # A micro-batch that was closing windows while they were replaced may have added them again.
+        rows = rows.where(F.col("window_start").isNull() | (F.col("window_start") >= done) | F.col("load").startswith(CORRECTED))
+    return rows.select(*S.ACTIVITY_COLUMNS)
+
+
+def correct_activity(messages: DataFrame, activity: LoadTable, cutover: datetime) -> None:
+    """Replace the streamed counts of windows that start before ``cutover`` (UTC) by complete ones.
+
+    ``messages`` are all messages so far, late ones included. Readers see the old
+    counts until the new ones take their place, and the stream may go on
+    meanwhile: whatever it still closes of the replaced days is left out.
+    Counts without a window, from before the stream, stay as they are. Cutovers
+    only move forward; doing one again changes nothing.
+    """
+    name, seen = f"{CORRECTED}{cutover:%Y%m%dT%H%M%S}", activity.live()
+    if any(load >= name for load in seen.loads if load.startswith(CORRECTED)):
+        return
+    before = F.col("window_start") < F.to_timestamp(F.lit(name.removeprefix(CORRECTED)), "yyyyMMdd'T'HHmmss")
+    streamed = activity.read(seen, with_load=True).where(F.col("window_start").isNotNull())
+    loads = [r["load"] for r in streamed.select("load").distinct().collect()]
+    complete = activity_rows(window_counts(valid_events(messages)).where(before))
+    activity.replace_loads(streamed.where(~before).select(*complete.columns).unionByName(complete), name, loads)
+
+
+LATE_EVENTS = "message_id long, user_id string, event_time timestamp, publish_time timestamp, window_start timestamp, window_end timestamp, reason string"
 
 
 def start_late_clicks_job(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                          disorder: int = 0):
-    """Start a stream that keeps every event a window refuses as late.
+                          disorder: int = 0, remember: str = "7 days"):
+    """Start a stream that keeps every event that the activity stream leaves out of a window.
 
-    Appends one row per event and window with the reason, by the same rule
-    that keeps the event out of the window's count in the activity stream.
+    Appends one row per event and window with the reason: ``published_too_late``
+    by the rule of the windows, or ``arrived_too_late`` for messages that came
+    more than ``disorder`` seconds behind the newest one of the earlier
+    micro-batches, which the activity stream drops unseen. Give both jobs the
+    same source, trigger and ``disorder``, so that they draw that line alike.
+
+    Copies are told by the time they arrive, so no message is too late for this
+    job; ids are remembered for the time ``remember`` after their arrival.
     """
     use_rocksdb_state(messages.sparkSession)
-    late = late_drops(stream_events(messages, disorder)).withColumn("reason", F.lit("published_too_late"))
-    return (late.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start(path))
+    arrived = messages.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", remember)
+    events = (decode(arrived).select("message_id", "publish_time", "user_id", "event_time", "reason", "arrived_at")
+              .dropDuplicatesWithinWatermark(["message_id"]))
+    clock = f"{path}/_newest"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            newest = None
+            if exists(spark, clock):
+                earlier = spark.read.schema("newest timestamp, batch long").parquet(clock).where(F.col("batch") < batch_id)
+                newest = earlier.agg(F.date_trunc("millisecond", F.max("newest")) - F.expr(f"INTERVAL {disorder} SECONDS")).first()[0]
+            batch.agg(F.max("publish_time").alias("newest")).write.mode("overwrite").parquet(f"{clock}/batch={batch_id}")
+            valid = batch.where(F.col("reason").isNull())
+            late = late_drops(valid).withColumn("reason", F.lit("published_too_late"))
+            if newest is not None:
+                behind = valid.where(F.col("publish_time") <= F.lit(newest))
+                counted = sliding_windows(behind.select("message_id", "user_id", "event_time", "publish_time")).join(late.select("message_id", "window_start"), ["message_id", "window_start"], "left_anti")
+                late = late.unionByName(counted.withColumn("reason", F.lit("arrived_too_late")))
+            late.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return (events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_late_clicks(spark, path: str) -> DataFrame:
+    """The rows written by :func:`start_late_clicks_job`."""
+    return spark.read.schema(f"{LATE_EVENTS}, batch long").parquet(path).drop("batch")
 
 
 def late_corrections(late: DataFrame, activity: DataFrame) -> DataFrame:
@@ -201,8 +238,7 @@ def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, la
     """Start a stream of distinct active users and counted events per UTC minute.
 
     Per-user counts of whole minutes come out of the state once a minute's
-    deadline passes. Every bucket holding a minute closes it at the same
-    watermark, so all of a minute's user rows leave in the same micro-batch,
+    deadline passes, so all of a minute's user rows leave in the same micro-batch,
     and each batch rolls them up into one row per minute. A batch writes to a
     folder named after its id with overwrite, so a replayed batch replaces
     its own output and no minute is written twice.
@@ -214,9 +250,10 @@ def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, la
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         active_users_per_minute(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    return (user_minutes.writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trig).start())
+    with two_clocks(messages.sparkSession):
+        return (user_minutes.writeStream.foreachBatch(each_batch)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**trig).start())
 
 
 def read_active_minutes(spark, path: str) -> DataFrame:

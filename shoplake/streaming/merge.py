@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from shoplake.operators import transactions
 from shoplake.sources import schemas as S
 from shoplake.sources.lake import Lake
+from shoplake.sources.loads import stream_load
 
-LOAD = "stream-"
 
-
-def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: Lake, batch_id: int) -> None:
-    """Merge one batch of landed rows, of several days or part of one, into the fact table."""
+def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: Lake, name: str) -> None:
+    """Merge one batch of landed rows, of several days or part of one, into the fact table as the load ``name``."""
     table = lake.fact_table(spark)
     seen = table.live()
-    if f"{LOAD}{batch_id}" in seen.loads:
+    if name in seen.loads:
         return
     fact = table.read(seen)
     # More copies of an id that an earlier batch inserted from the same landing day count as new.
@@ -45,8 +44,8 @@ def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: Lake, batch_
                 .join(first_valid, "transaction_id", "left")
                 .where(F.col("first_day").isNull() | (F.col("batch_date") <= F.col("first_day")))
                 .select(*S.BRONZE_COLUMNS, "reason"))
-    rejected.write.mode("overwrite").parquet(f"{lake.quarantine}/batch={batch_id}")
-    table.append(transactions.to_silver(inserted, keep=["batch_date"]), f"{LOAD}{batch_id}")
+    rejected.write.mode("overwrite").parquet(f"{lake.quarantine}/batch={name}")
+    table.append(transactions.to_silver(inserted, keep=["batch_date"]), name)
 
 
 def start_merge_stream(spark: SparkSession, landed: DataFrame, lake: Lake, checkpoint: str,
@@ -55,7 +54,7 @@ def start_merge_stream(spark: SparkSession, landed: DataFrame, lake: Lake, check
     trig = trigger or {"availableNow": True}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_landed_rows(batch.sparkSession, batch, lake, batch_id)
+        merge_landed_rows(batch.sparkSession, batch, lake, stream_load(batch.sparkSession, batch_id))
 
     return (landed.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint)

@@ -28,6 +28,20 @@ def test_stream_keeps_each_late_event_once_across_restarts(spark, tmp_path):
         row.unionAll(row).coalesce(1).write.mode("append").parquet(incoming)
         messages = spark.readStream.schema(row.schema).parquet(incoming)
         clickstream.start_late_clicks_job(messages, kept, checkpoint).awaitTermination()
-    rows = spark.read.parquet(kept).select("message_id", "window_start", "reason").collect()
+    rows = clickstream.read_late_clicks(spark, kept).select("message_id", "window_start", "reason").collect()
     assert len(rows) == len(set(rows)) == 5
     assert {(r["message_id"], r["reason"]) for r in rows} == {(1, "published_too_late")}
+
+
+def test_messages_behind_the_newest_are_kept_once(spark, tmp_path):
+    incoming, kept, checkpoint = (str(tmp_path / name) for name in ("incoming", "late", "checkpoint"))
+    # Made-up messages (id, seconds of publishing and of the click): the second arrives 50 s behind the first, within the
+    # allowed 60 s; the third 200 s behind, and again with the fourth; a copy of the first comes last.
+    for batch in ([(1, 300, 300)], [(2, 250, 250), (3, 100, 100)], [(3, 100, 100), (4, 400, 400)], [(1, 300, 300)]):
+        rows = [f"({i}L, timestamp'2026-01-01 00:00:00' + INTERVAL {p} SECONDS, encode('{{\"user_id\": \"a\", \"timestamp\": \"' || "
+                f"date_format(timestamp'2026-01-01 00:00:00' + INTERVAL {c} SECONDS, \"yyyy-MM-dd'T'HH:mm:ss'Z'\") || '\"}}', 'UTF-8'))" for i, p, c in batch]
+        spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(message_id, publish_time, payload)").coalesce(1).write.mode("append").parquet(incoming)
+        messages = spark.readStream.schema("message_id long, publish_time timestamp, payload binary").parquet(incoming)
+        clickstream.start_late_clicks_job(messages, kept, checkpoint, disorder=60).awaitTermination()
+    rows = clickstream.read_late_clicks(spark, kept).collect()
+    assert len(rows) == 5 and {(r.message_id, r.reason) for r in rows} == {(3, "arrived_too_late")}

@@ -42,13 +42,13 @@ def test_parts_of_a_day_keep_every_copy_and_replays_change_nothing(spark):
         fact = sorted((r.transaction_id, float(r.amount)) for r in lake.read_fact(spark).collect())
         return fact, sorted(r.transaction_id for r in spark.read.parquet(lake.quarantine).collect())
 
-    merge.merge_landed_rows(spark, batches[0], lake, 0)
-    merge.merge_landed_rows(spark, batches[0], lake, 0)
+    merge.merge_landed_rows(spark, batches[0], lake, "day-0")
+    merge.merge_landed_rows(spark, batches[0], lake, "day-0")
     assert state() == ([("a", 1.0), ("old", 1.0)], ["b"])
-    merge.merge_landed_rows(spark, batches[1], lake, 1)
+    merge.merge_landed_rows(spark, batches[1], lake, "day-1")
     want = [("a", 1.0), ("a", 2.0), ("b", 4.0), ("old", 1.0)], ["b"]
     assert state() == want
-    merge.merge_landed_rows(spark, batches[1], lake, 1)
+    merge.merge_landed_rows(spark, batches[1], lake, "day-1")
     assert state() == want
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import clicks
 from shoplake.sources import schemas as S
-from shoplake.streaming import clickstream
+from shoplake.sources.lake import Lake
+from shoplake.streaming import clickstream, refresh
+from tests.conftest import tables_dir
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -51,11 +53,10 @@ def expected(spark, rows, lateness=120):
 
 def run(spark, incoming, work, per_trigger=1):
     stream = spark.readStream.schema(S.CLICK_MESSAGES).option("maxFilesPerTrigger", per_trigger).parquet(incoming)
-    activity, rejects = clickstream.start_activity_job(stream, f"{work}/activity", f"{work}/rejects",
-                                                       f"{work}/checkpoints")
-    activity.awaitTermination()
-    rejects.awaitTermination()
-    got = spark.read.schema(S.ACTIVITY_SINK).parquet(f"{work}/activity").collect()
+    lake = Lake(work)
+    for query in clickstream.start_activity_job(stream, lake.activity_table(spark), f"{work}/rejects", f"{work}/checkpoints"):
+        query.awaitTermination()
+    got = clickstream.read_activity(lake.activity_table(spark)).collect()
     return {(r.user_id, r.window_start): r.event_count for r in got}, got
 
 
@@ -91,3 +92,47 @@ def test_restart_neither_loses_nor_repeats(spark):
     got, rows = run(spark, f"{work}/incoming", work)
     assert len(rows) == len(got)
     assert got == expected(spark, [r for b in BATCHES for r in b])
+
+
+def test_completed_days_replace_streamed_counts_while_the_stream_goes_on(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    activity = Lake(work).activity_table(spark)
+    cutover = T0 + dt.timedelta(seconds=240)
+    write_batches(spark, f"{work}/incoming", BATCHES[:3])
+    run(spark, f"{work}/incoming", work)
+    first = spark.createDataFrame([r for b in BATCHES[:3] for r in b], S.CLICK_MESSAGES)
+    clickstream.correct_activity(first, activity, cutover)
+    complete = {(r.user_id, r.window_start): r.event_count for r in clicks.window_counts(clicks.valid_events(first)).collect()
+                if r.window_start < cutover}
+
+    def shown():
+        rows = clickstream.read_activity(activity).collect()
+        assert len(rows) == len({(r.user_id, r.window_start) for r in rows})
+        return {(r.user_id, r.window_start): r.event_count for r in rows}
+
+    before = shown()
+    assert {k: n for k, n in before.items() if k[1] < cutover} == complete
+    clickstream.correct_activity(first, activity, cutover)
+    assert shown() == before
+    write_batches(spark, f"{work}/more", BATCHES[3:])
+    for name in sorted(f for f in os.listdir(f"{work}/more") if f.endswith(".parquet")):
+        os.rename(f"{work}/more/{name}", f"{work}/incoming/later_{name}")
+    run(spark, f"{work}/incoming", work)
+    later = {k: n for k, n in expected(spark, [r for b in BATCHES for r in b]).items() if k[1] >= cutover}
+    assert shown() == complete | later
+
+
+def test_refresh_takes_in_new_input_once(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batches(spark, f"{work}/incoming", BATCHES)
+    messages = spark.readStream.schema(S.CLICK_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{work}/incoming")
+    root, lake = tables_dir("sf0.001"), Lake(work)
+
+    def state():
+        rows = refresh.refresh_features_from_raw(spark, root, messages, work_dir=work)
+        return sorted(map(tuple, rows.collect())), lake.read_fact(spark).count(), lake.activity_table(spark).read().count()
+
+    first = state()
+    stored = spark.read.parquet(f"{root}/user_activity.parquet").count()
+    assert first[2] == stored + len(expected(spark, [r for b in BATCHES for r in b]))
+    assert state() == first

@@ -59,7 +59,7 @@ def test_merge_stream_first_landing_day_wins(spark, lake):
     days = [dt.date(2024, 1, d) for d in (6, 7)]
     src = bronze(spark, [("n", "u", 1.0, "PENDING", days[0]), ("n", "u", 1.0, "COMPLETED", days[1]),
                          ("q", None, 1.0, "PENDING", days[0]), ("q", "u", 2.0, "PENDING", days[1])])
-    merge.merge_landed_rows(spark, src, lake, 0)
+    merge.merge_landed_rows(spark, src, lake, "first")
     assert fact_ids(spark, lake) == [("a", "PENDING"), ("n", "PENDING"), ("q", "PENDING")]
 
 
