@@ -7,6 +7,8 @@ a whole, unless a rule allows one of its names. A page that a rule fits always
 follows that rule. Relative targets are resolved as browsers do, against the
 page's base address if it names one and else its own url.
 
+Urls that differ in their query are different pages.
+
 Defined results: a null url or one without ``://`` has an empty host and path,
 fits no rule and has no aliases, so it is allowed; repeated rows get equal
 verdicts; null or empty html names no aliases; an empty table gives an empty
@@ -70,36 +72,46 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def address(host: Column, path: Column) -> Column:
-    """A number for the page behind a url: scheme, ``www.``, query, fragment and a last slash aside."""
-    name = F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/$", ""))
+def address(url: Column) -> Column:
+    """A number for the page behind a url: scheme, ``www.``, fragment and a last slash of the path aside."""
+    host, path = host_and_path(url)
+    name = F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/$", ""), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1))
     return F.when(host != "", F.xxhash64(name))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses that a page joins by a canonical link or a redirect in its html."""
-    source = address(*host_and_path(F.col("url")))
+    """Addresses that a page joins by a canonical link or a redirect in its html: a, b, and b's url as target."""
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REDIRECT, 1))
     marked = pages.where(F.lower("html").rlike("canonical|http-equiv"))
-    named = marked.select("url", source.alias("a"), F.regexp_extract("html", BASE, 1).alias("base"), F.explode(targets).alias("target"))
+    named = marked.select("url", address(F.col("url")).alias("a"), F.regexp_extract("html", BASE, 1).alias("base"), F.explode(targets).alias("target"))
     full = named.where("a is not null and target != ''").select("a", F.udf(resolved, "string", useArrow=True)("url", "base", "target").alias("target"))
-    return full.select("a", address(*host_and_path(F.col("target"))).alias("b")).where("b is not null")
+    return full.select("a", address(F.col("target")).alias("b"), "target").where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules=RULES, links: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
-    ``links`` adds pairs of addresses, such as a crawler's redirect log, to the
-    links found in the html.
+    ``links`` adds pairs of urls, such as a crawler's redirect log, to the links
+    found in the html. Link targets are judged by the rules whether or not they
+    are among the pages.
     """
+    def ruled_by(url: Column) -> Column:
+        return fitting_rule(*host_and_path(url), rules)
+
     host, path = host_and_path(F.col("url"))
-    found = pages.select("page_id", host.alias("host"), path.alias("path"))
-    found = found.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("own"),
-                         address(F.col("host"), F.col("path")).alias("address"))
-    pairs = alias_links(pages) if links is None else alias_links(pages).union(links)
-    groups = cut(smallest_reachable(pairs))
-    ruled = (found.where("own is not null").groupBy("address").agg(F.max(F.col("own.verdict") == "block").alias("blocks"),
-                                                                  F.max(F.col("own.verdict") == "allow").alias("allows")))
+    found = pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address"))
+    found = found.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("own"))
+    named = alias_links(pages)
+    if links is not None:
+        one, two = (F.col(f"`{c}`") for c in links.columns)
+        # Both ends count as targets, since neither has to be a page here.
+        pairs = links.select(address(one).alias("a"), address(two).alias("b"), F.array(one, two).alias("ends")).where("a is not null and b is not null")
+        named = named.unionByName(pairs.select("a", "b", F.explode("ends").alias("target")))
+    named = cut(named)
+    groups = cut(smallest_reachable(named.select("a", "b")))
+    ruled = (found.where("own is not null").select("address", "own.verdict")
+             .unionByName(named.select(address(F.col("target")).alias("address"), ruled_by(F.col("target")).getField("verdict").alias("verdict")).where("verdict is not null"))
+             .groupBy("address").agg(F.max(F.col("verdict") == "block").alias("blocks"), F.max(F.col("verdict") == "allow").alias("allows")))
     # An address without links is a component of its own.
     ruled = (ruled.join(groups, F.col("address") == F.col("id"), "left")
              .groupBy(F.coalesce("component", "address").alias("group"))

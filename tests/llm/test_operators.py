@@ -208,14 +208,56 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
 def test_urls_follow_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "https://a.example.NET/en/1", None), (2, "http://shop.net/x", link.format("http://alias.io/p")),
-            (3, "http://alias.io/p?q=1", ""), (4, "http://www.example.com/de/", "<p>"), (5, None, None), (6, "no address", None),
+            (3, "http://alias.io/p/#top", ""), (4, "http://www.example.com/de/", "<p>"), (5, None, None), (6, "no address", None),
             (7, "http://x.org/fr/1", link.format("http://two.io/a")), (8, "http://two.io/a", None), (9, "http://notnet/", None),
             (10, "http://more.net/", link.format("http://two.io/a"))]
     got = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {i: (r.rule, r.verdict) for i, r in got.items()} == {
         1: ("example.net/en/", "allow"), 2: ("net/", "block"), 3: (None, "block"), 4: ("example.com/de/", "block"),
         5: (None, "allow"), 6: (None, "allow"), 7: ("org/fr/", "allow"), 8: (None, "allow"), 9: (None, "allow"), 10: ("net/", "block")}
-    assert (got[3].host, got[3].path, got[5].host) == ("alias.io", "/p", "")
+    assert (got[3].host, got[3].path, got[5].host) == ("alias.io", "/p/", "")
+
+
+def test_targets_outside_the_table_block_and_queries_tell_pages_apart(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [(1, "http://site.io/a", link.format("http://bad.net/x")), (2, "http://site.io/p?id=1", link.format("http://bad.net/y")),
+            (3, "http://site.io/p?id=2", ""), (4, "http://site.io/p", ""), (5, "http://site.io/p?id=1#part", ""),
+            (6, "http://site.io/b", link.format("http://example.net/en/1")), (7, "http://bad.net/x", "")]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 2, 5, 7}
+
+
+def test_verdicts_match_a_search_through_random_links(spark):
+    rng = random.Random(31)
+    hosts = ["a.io", "b.io", "www.b.io", "c.io", "x.net", "example.net", "example.com", "v.org"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['en', 'fr', 'de', 'q'])}/{i}" for i in range(160)]
+    pages, edges = [], {}
+    name = lambda url: url.replace("//www.", "//")
+    for i, url in enumerate(urls[:110]):
+        target = rng.choice(urls) if rng.random() < .45 else None
+        pages.append((i, url, f'<link rel="canonical" href="{target}">' if target else None))
+        if target:
+            edges.setdefault(name(url), set()).add(name(target))
+            edges.setdefault(name(target), set()).add(name(url))
+
+    def rule(url):
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = [r for r in url_filter.RULES if (host == r.host or host.endswith("." + r.host)) and ("/" + path).startswith(r.path)]
+        return max(fits, key=lambda r: len(r.host + r.path)).verdict if fits else None
+
+    def verdict(url):
+        if rule(url):
+            return rule(url)
+        seen, wait = {name(url)}, [name(url)]
+        while wait:
+            for other in edges.get(wait.pop(), set()) - seen:
+                seen.add(other)
+                wait.append(other)
+        found = {rule(u) for u in seen}
+        return "block" if "block" in found and "allow" not in found else "allow"
+
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: verdict(url) for i, url, _ in pages}
 
 
 def test_relative_links_name_aliases(spark):
