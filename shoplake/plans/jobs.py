@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.operators import churn, clicks, features, transactions
+from shoplake.operators import churn, clicks, compaction, features, transactions
 from shoplake.plans.queries import AS_OF
 from shoplake.session import run_dir, use_utc
 from shoplake.sources import schemas as S
 from shoplake.sources import tables as io
-from shoplake.sources.lake import Lake, seed_activity, seed_fact
+from shoplake.sources.lake import START, Lake, seed_fact
+from shoplake.streaming.merge import merge_landed_rows
 
 
 def _lake(spark: SparkSession, name: str, work_dir: str | None) -> Lake:
@@ -111,21 +112,25 @@ CLICK_EVENTS = T.StructType([
 
 # ---------------------------------------------------------------- merges
 
-def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_source: bool = False) -> int:
+def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_source: bool = False, name: str | None = None) -> int:
     """Insert landed rows whose id the fact table lacks; never update or delete.
 
     New rows missing a required value go to the quarantine with the column
     name as the reason. Returns the number of inserted rows. The new rows take
     effect all at once, so a merge that stopped halfway is simply run again,
-    and a further run inserts nothing. Every copy of a repeated landed row is
+    and a further run inserts nothing. A merge that has a ``name`` is done once: run
+    again, it returns what it inserted then. Every copy of a repeated landed row is
     inserted, as the insert-only merge does, unless ``dedupe_source`` collapses
     identical landed rows first.
     """
+    table = lake.fact_table(spark)
+    if name and name in table.live().loads:
+        return table.read(with_load=True).where(F.col("load") == name).count()
     if dedupe_source:
         bronze = bronze.dropDuplicates(S.BRONZE_COLUMNS[:7])
     # Stored ids are matched once; good and bad rows are told apart afterwards.
     staged = run_dir(spark, "merge-stage")
-    new = transactions.new_transactions(bronze, lake.fact_table(spark).read())
+    new = transactions.new_transactions(bronze, table.read())
     new.withColumn("reason", transactions.first_null_column()).write.parquet(staged)
     tagged = spark.read.schema(T.StructType([*S.BRONZE_TRANSACTIONS.fields, S.QUARANTINE_REASON])).parquet(staged)
     io.quarantine(tagged.where(F.col("reason").isNotNull()), lake.quarantine)
@@ -133,7 +138,7 @@ def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_s
     inserted = good.count()
     if inserted:
         rows = transactions.to_silver(good).withColumn("batch_date", F.lit(None).cast("date"))
-        lake.fact_table(spark).append(rows, f"merge-{uuid.uuid4().hex[:12]}")
+        table.append(rows, name or f"merge-{uuid.uuid4().hex[:12]}")
     return inserted
 
 
@@ -235,20 +240,81 @@ def _score_and_write(spark, f, lake, now):
     return io.read_predictions(spark, lake.predictions)
 
 
+STEPS = ("merge", "features", "train", "evaluate", "score")
+RUN_RECORD = "step_number int, step string, attempt int, rows_written long, finished_at timestamp"
+
+
+def _run_steps(spark: SparkSession, tables_dir: str, lake: Lake, as_of, now=None, until: str = STEPS[-1]) -> DataFrame:
+    """Do the steps of a day's run that no earlier attempt finished, up to ``until``; returns the run's record.
+
+    Each finished step leaves a row in the record. A finished run is only scored
+    again, with the new run time.
+    """
+    as_of = io.as_date(as_of)
+    folder = f"{lake.runs}/as_of={as_of}"
+    features_path = f"{folder}/features"
+
+    def record() -> DataFrame:
+        return spark.read.schema(RUN_RECORD).parquet(f"{folder}/steps/*") if io.exists(spark, f"{folder}/steps") else spark.createDataFrame([], RUN_RECORD)
+
+    done = {r["step"] for r in record().collect()} - ({"score"} if until == "score" else set())
+    spark.range(1).select(F.current_timestamp().alias("started_at")).write.mode("append").parquet(f"{folder}/attempts")
+    attempt = spark.read.schema("started_at timestamp").parquet(f"{folder}/attempts").count()
+
+    def merge() -> int:
+        seed_fact(spark, tables_dir, lake)
+        return merge_into_fact(spark, io.read_bronze_table(spark, tables_dir), lake, name=f"daily-{as_of}")
+
+    def build() -> int:
+        rows = features.user_features(lake.read_fact(spark), io.read_user_activity(spark, tables_dir), as_of)
+        rows.write.mode("overwrite").parquet(features_path)
+        return f().count()
+
+    def f() -> DataFrame:
+        return spark.read.schema(S.FEATURES).parquet(features_path)
+
+    def train() -> int:
+        churn.save(churn.fit(f()), lake.model)
+        return 0
+
+    def evaluate() -> int:
+        churn.evaluate(spark, f()).write.mode("overwrite").parquet(f"{lake.metrics}/as_of={as_of}")
+        return 1
+
+    def score() -> int:
+        return _score_and_write(spark, f(), lake, now).count()
+
+    for number, (name, step) in enumerate(zip(STEPS, (merge, build, train, evaluate, score), strict=True), 1):
+        if name not in done:
+            row = spark.createDataFrame([(number, name, attempt, step())], "step_number int, step string, attempt int, rows_written long")
+            row.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(f"{folder}/steps/{number}")
+        if name == until:
+            break
+    return record()
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=None,
                   work_dir: str | None = None) -> DataFrame:
     """Merge, rebuild features, retrain, evaluate and score, in that order.
 
-    Metrics are recorded but never stop the scoring. Returns the predictions
-    table written by this run.
+    A run that stopped goes on at its first unfinished step when it is started
+    again. Metrics are recorded, one row per run date, but never stop the
+    scoring. Returns the predictions table written by this run.
     """
     lake = _lake(spark, "daily", work_dir)
-    seed_fact(spark, tables_dir, lake)
-    merge_into_fact(spark, io.read_bronze_table(spark, tables_dir), lake)
-    f = _features(spark, lake.read_fact(spark), io.read_user_activity(spark, tables_dir), as_of, lake)
-    churn.save(churn.fit(f), lake.model)
-    churn.evaluate(spark, f).write.mode("append").parquet(lake.metrics)
-    return _score_and_write(spark, f, lake, now)
+    _run_steps(spark, tables_dir, lake, as_of, now)
+    return io.read_predictions(spark, lake.predictions)
+
+
+def resume_interrupted_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, stop_after: str = "train",
+                               work_dir: str | None = None) -> DataFrame:
+    """A daily run in two attempts, the first of which ends after the step ``stop_after``.
+
+    Returns the run's record: which attempt finished each step, and what it wrote.
+    """
+    lake = _lake(spark, "resumed", work_dir)
+    _run_steps(spark, tables_dir, lake, as_of, until=stop_after)
+    return _run_steps(spark, tables_dir, lake, as_of)
 
 
 HISTORY_DATES = tuple(f"2026-01-{day}" for day in range(26, 32)) + (AS_OF,)
@@ -336,3 +402,22 @@ def publish_click_events(spark: SparkSession, tables_dir: str, work_dir: str | N
     encoded = clicks.encode_events(clicks.valid_events(io.read_click_messages(spark, tables_dir)))
     io.publish_events(encoded, lake.published)
     return spark.read.schema("message_id long, value string").json(lake.published)
+
+
+# ---------------------------------------------------------------- upkeep
+
+def compact_fact_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge the landed days one by one, then compact the fact table; files of each date before and after."""
+    lake = _lake(spark, "compact", work_dir)
+    table = lake.fact_table(spark)
+    table.append(io.read_fact_table(spark, tables_dir).withColumn("batch_date", F.lit(None).cast("date")), START)
+    bronze = io.read_bronze_table(spark, tables_dir)
+    for day in sorted(r["batch_date"] for r in bronze.select("batch_date").distinct().collect()):
+        merge_landed_rows(spark, bronze.where(F.col("batch_date") == F.lit(day)), lake, f"landed-{day}")
+    before = compaction.files_per_day(table).select("transaction_date", "loads", F.col("files").alias("files_before"))
+    # Kept before the files change.
+    counted = run_dir(spark, "compact-files")
+    before.write.parquet(counted)
+    compaction.compact(table)
+    after = compaction.files_per_day(table).select("transaction_date", "rows", F.col("files").alias("files_after"))
+    return after.join(spark.read.parquet(counted), "transaction_date").select("transaction_date", "rows", "loads", "files_before", "files_after")

@@ -163,6 +163,22 @@ SELECT transaction_id, user_id, merchant_id, amount, payment_method, status,
 WHERE NOT EXISTS (SELECT 1 FROM fact_transactions f WHERE f.transaction_id = c.transaction_id)
 """
 
+USER_DAILY_TOTALS_SQL = """
+WITH landed AS (
+  SELECT *, MIN(batch_date) OVER (PARTITION BY transaction_id) AS first_day FROM bronze_transactions b
+  WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND merchant_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM fact_transactions f WHERE f.transaction_id = b.transaction_id)),
+bought AS (
+  SELECT user_id, transaction_id, amount, transaction_date AS day FROM fact_transactions
+  UNION ALL
+  SELECT user_id, transaction_id, CAST(amount AS DECIMAL(38,9)), CAST(transaction_timestamp AS DATE) FROM landed WHERE batch_date = first_day),
+t AS (SELECT user_id, day, COUNT(*) AS n, COUNT(DISTINCT transaction_id) AS orders, SUM(amount) AS spend FROM bought GROUP BY ALL),
+a AS (SELECT user_id, CAST(processed_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS m, SUM(event_count) AS s FROM user_activity GROUP BY ALL)
+SELECT user_id, day, COALESCE(n, 0) AS transaction_rows, COALESCE(orders, 0) AS orders, CAST(spend AS DECIMAL(38,9)) AS spend,
+       COALESCE(m, 0) AS activity_rows, CAST(COALESCE(s, 0) AS BIGINT) AS events
+FROM t FULL JOIN a USING (user_id, day)
+"""
+
 WRITE_FACT_PARTITIONED_SQL = """
 SELECT * FROM fact_transactions
 """
@@ -392,6 +408,7 @@ def reference_sql() -> dict[str, str]:
         "conform_transactions": CONFORM_TRANSACTIONS_SQL,
         "new_transactions": NEW_TRANSACTIONS_SQL,
         "merge_bronze_into_fact": MERGE_BRONZE_INTO_FACT_SQL,
+        "update_user_daily_totals": USER_DAILY_TOTALS_SQL,
         "write_fact_partitioned": WRITE_FACT_PARTITIONED_SQL,
         "land_transaction_batch": LAND_TRANSACTION_BATCH_SQL,
         "late_landed_transactions": LATE_LANDED_TRANSACTIONS_SQL,

@@ -115,10 +115,10 @@ class LoadTable:
                 counts = counts | ((F.col("load") == name) & ~F.col(self.day).isin(sorted(live.replaced[name])))
         return counts
 
-    def read(self, live: Live | None = None, with_load: bool = False) -> DataFrame:
-        """All rows of the table, or as it was at ``live``; ``with_load`` adds the name of each row's load."""
+    def read(self, live: Live | None = None, with_load: bool = False, with_file: bool = False) -> DataFrame:
+        """All rows of the table, or as it was at ``live``, on demand with the name of each row's ``load`` and its ``file``."""
         live = live or self.live()
-        columns = [*self.schema.names, *(["load"] if with_load else [])]
+        columns = [*self.schema.names, *(["load"] if with_load else []), *([F.col("_metadata.file_path").alias("file")] if with_file else [])]
         schema = T.StructType([*self.schema.fields, T.StructField("load", T.StringType())])
         own = [name for name, path in live.loads.items() if path is None]
         parts = []
@@ -131,7 +131,10 @@ class LoadTable:
                 if name in live.replaced:
                     rows = rows.where(~F.col(self.day).isin(sorted(live.replaced[name])))
                 parts.append(rows.select(*columns))
-        table = parts[0] if parts else self.spark.createDataFrame([], schema).select(*columns)
+        if not parts:
+            more = [F.lit(None).cast("string").alias("file")] if with_file else []
+            return self.spark.createDataFrame([], schema).select(*self.schema.names, *(["load"] if with_load else []), *more)
+        table = parts[0]
         for part in parts[1:]:
             table = table.unionByName(part)
         return table

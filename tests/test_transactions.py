@@ -159,7 +159,7 @@ def test_daily_refresh_rerun_keeps_fact_and_users(spark):
     assert {r.user_id for r in second.collect()} == users
     assert sorted(spark_rows(jobs.Lake(work).read_fact(spark)), key=str) == fact_rows
     assert {r.prediction_timestamp for r in second.collect()} == {dt.datetime(2026, 2, 1, 6)}
-    assert spark.read.parquet(jobs.Lake(work).metrics).count() == 2
+    assert spark.read.parquet(jobs.Lake(work).metrics).count() == 1
 
 
 def test_quarantine_names_first_null_required_column(spark):
