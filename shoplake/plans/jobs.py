@@ -22,6 +22,7 @@ from shoplake.plans.queries import AS_OF
 from shoplake.session import run_dir, use_utc
 from shoplake.sources import schemas as S
 from shoplake.sources import tables as io
+from shoplake.sources.ids import StoredIds
 from shoplake.sources.lake import START, Lake, seed_fact
 from shoplake.streaming.merge import merge_landed_rows
 
@@ -130,7 +131,8 @@ def merge_into_fact(spark: SparkSession, bronze: DataFrame, lake: Lake, dedupe_s
         bronze = bronze.dropDuplicates(S.BRONZE_COLUMNS[:7])
     # Stored ids are matched once; good and bad rows are told apart afterwards.
     staged = run_dir(spark, "merge-stage")
-    new = transactions.new_transactions(bronze, table.read())
+    ids = StoredIds(spark, lake)
+    new = transactions.new_transactions(bronze, ids.follow(table) if ids.exists() else table.read())
     new.withColumn("reason", transactions.first_null_column()).write.parquet(staged)
     tagged = spark.read.schema(T.StructType([*S.BRONZE_TRANSACTIONS.fields, S.QUARANTINE_REASON])).parquet(staged)
     io.quarantine(tagged.where(F.col("reason").isNotNull()), lake.quarantine)
@@ -302,6 +304,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=None,
     scoring. Returns the predictions table written by this run.
     """
     lake = _lake(spark, "daily", work_dir)
+    if work_dir:
+        # A lake that lives on gets an index of its ids, which later merges read instead of the fact table.
+        seed_fact(spark, tables_dir, lake)
+        StoredIds(spark, lake).follow(lake.fact_table(spark))
     _run_steps(spark, tables_dir, lake, as_of, now)
     return io.read_predictions(spark, lake.predictions)
 
