@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,10 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as read back from the WARC archives that it was written to."""
-    folder = run_dir(spark, "warc")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+    # With its scheme, since archives are written past Spark, which would add the cluster's default one.
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_dir(spark, "warc"))
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = re.sub(r"^file:/+", "file:///", store.makeQualified(place).toString())
     manifest = warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -18,7 +18,8 @@ each task reads once from end to end.
 
 Defined results: null and empty texts lose nothing; very long texts are judged
 whole; repeated rows are copies of each other and lose every byte that a
-repeated string covers; an empty table gives an empty result.
+repeated string covers, with or without an id; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.documents import id_or_made
 from shoplake.llm.near_duplicates import ODD, SPACES, mix
 from shoplake.llm.storage import cut, stored
 
@@ -280,9 +282,9 @@ def _spans(strings: DataFrame, measure: Measure, width: int, largest: int = LARG
 def repeated_spans(docs: DataFrame, largest_group: int = LARGEST_GROUP, measure: Measure = IN_BYTES) -> DataFrame:
     """span_id (a doc_id) and spans: unordered [from, to) ranges of bytes or words that repeated strings cover.
 
-    Only documents that lose something are listed.
+    Only documents that lose something are listed; those without an id under one made from their text.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(id_or_made(F.col("text")).alias("doc_id"), "text")
     runs = stored(_runs(docs, measure))
     # Stored, so that the join below reads plain shuffles on both sides and Spark can split an anchor with very many runs.
     twice = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(F.col("gram").alias("known")))
@@ -331,10 +333,11 @@ def removal_digests(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 parts, removed, n = _kept(data, found.as_py())
                 rows.append((doc_id.as_py(), len(data), removed, n, hashlib.sha256(b"".join(parts)).hexdigest()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
+                types = [pa.int64()] * 4 + [pa.string()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                                  names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("span_id"), "left")
+    joined = docs.select("doc_id", "text").join(spans, id_or_made(F.col("text")) == F.col("span_id"), "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
@@ -363,8 +366,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Passages of ``WORDS`` words go whatever their bytes, and so do those of
     ``LENGTH`` bytes whatever their words, as some languages write without spaces.
     """
-    joined = (docs.alias("d").join(repeated_spans(docs).alias("s"), F.col("d.doc_id") == F.col("s.span_id"), "left")
-              .join(repeated_spans(docs, measure=IN_WORDS).alias("w"), F.col("d.doc_id") == F.col("w.span_id"), "left"))
+    by_bytes, by_words = repeated_spans(docs).alias("s"), repeated_spans(docs, measure=IN_WORDS).alias("w")
+    joined = docs.withColumn("__row", id_or_made(F.col("text"))).alias("d")
+    joined = (joined.join(by_bytes, F.col("d.__row") == F.col("s.span_id"), "left")
+              .join(by_words, F.col("d.__row") == F.col("w.span_id"), "left"))
     text = remaining_text(F.col("d.text"), F.col("s.spans"), F.col("w.spans"))
     out = joined.select(*[(text if c == "text" else F.col(f"d.`{c}`")).alias(c) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

@@ -1,9 +1,9 @@
 """Write web pages to WARC archives in a fixed order and read them back.
 
-Pages are cut into shards of consecutive ids by their counts alone, so the
-same table always gives the same files. A task sorts its shards, writes one
-gzip member per record, and starts a new file when the compressed size reaches
-the limit. Files are written under temporary names and renamed when complete;
+Pages are cut into shards of consecutive ids by the bytes they hold, so the same
+table always gives the same files, and tasks get equal ranges of shards. A task
+sorts its shards, writes one gzip member per record, and starts a new file when
+the compressed size reaches the limit. Files are written under temporary names and renamed when complete;
 the manifest, written last, lists the files that count. A lost task leaves at
 most a temporary file, and its repetition writes equal files over equal names.
 
@@ -36,7 +36,8 @@ from shoplake.llm.storage import cut
 
 LEAST_REVISIT = 100
 FILE_BYTES = 64 << 20
-SHARD_PAGES = 4096
+SHARD_BYTES = 16 << 20
+MOST_TASKS = 20_000
 DATE = "2000-01-01T00:00:00Z"
 
 MANIFEST = "file string, records long, bytes long, sha256 string"
@@ -87,15 +88,16 @@ class _File:
         return self.name, self.records, self.size, self.sha.hexdigest()
 
 
-def _shards(pages: DataFrame, shard_pages: int) -> DataFrame:
-    """``pages`` with a shard number that grows with the id, from counts over ranges of ids.
+def _shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``pages`` with a shard number that grows with the id, from sizes over ranges of ids, and how many shards there are.
 
-    A range is named by its first id. Ranges with too many pages are split by the
+    A range is named by its first id. Ranges with too many bytes are split by the
     leading bits in which their own ids differ, until none is left or all its
     ids are equal. Pages without an id are placed by a hash.
     """
     pages = pages.withColumn("place", F.coalesce("page_id", F.xxhash64("url", "html")))
-    places, levels = cut(pages.select("place").withColumn("bin", F.lit(0).cast("long"))), []
+    places = cut(pages.select("place", (F.length("html") + 1).cast("long").alias("size")).withColumn("bin", F.lit(0).cast("long")))
+    levels = []
 
     def split(rows: DataFrame, large: DataFrame) -> DataFrame:
         within = F.expr("shiftleft(shiftright(place, bits), bits)")
@@ -103,25 +105,27 @@ def _shards(pages: DataFrame, shard_pages: int) -> DataFrame:
         return rows.withColumn("bin", F.when(F.col("large").isNotNull(), within).otherwise(F.col("bin"))).drop("large", "bits")
 
     while True:
-        bins = cut(places.groupBy("bin").agg(F.count("*").alias("n"), F.min("place").alias("low"), F.max("place").alias("high")))
-        parts = F.least(F.lit(16), F.length(F.bin(F.floor(F.col("n") / shard_pages))) + 2)
+        bins = cut(places.groupBy("bin").agg(F.sum("size").alias("n"), F.min("place").alias("low"), F.max("place").alias("high")))
+        parts = F.least(F.lit(16), F.length(F.bin(F.floor(F.col("n") / shard_bytes))) + 2)
         bits = F.greatest(F.lit(0), F.length(F.bin(F.col("low").bitwiseXOR(F.col("high")))) - parts).cast("int")
-        large = bins.where((F.col("n") > 2 * shard_pages) & (F.col("low") < F.col("high")))
+        large = bins.where((F.col("n") > 2 * shard_bytes) & (F.col("low") < F.col("high")))
         large = cut(large.select(F.col("bin").alias("large"), bits.alias("bits")))
         if large.isEmpty():
             break
         levels.append(large)
         places = split(places, large)
     before = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    shard = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / shard_pages).cast("int")
-    numbered = bins.select(F.col("bin").alias("of_bin"), shard.alias("shard"))
+    shard = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / shard_bytes)
+    # Numbered without gaps, which a range larger than a shard leaves.
+    numbered = cut(bins.select("bin", shard.alias("at")).select(F.col("bin").alias("of_bin"), F.dense_rank().over(Window.orderBy("at")).alias("shard")))
     pages = pages.withColumn("bin", F.lit(0).cast("long"))
     for large in levels:
         pages = split(pages, large)
-    return pages.join(F.broadcast(numbered), F.col("bin") == F.col("of_bin")).drop("place", "bin", "of_bin")
+    pages = pages.join(F.broadcast(numbered.withColumn("shard", F.col("shard") - 1)), F.col("bin") == F.col("of_bin")).drop("place", "bin", "of_bin")
+    return pages, numbered.agg(F.max("shard")).first()[0] or 0
 
 
-def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_pages: int = SHARD_PAGES) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives under ``folder``; return the manifest.
 
     ``folder`` is a URI that every executor can write to.
@@ -135,8 +139,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         linked = pages.withColumn("refers_to", F.lit(None).cast("long"))
     else:
         digests = long_enough.select("page_id", F.sha2("html", 256).alias("digest")).distinct()
-        refers = digests.join(repeated, "digest").where("page_id != first_id").select(F.col("page_id").alias("id"), "first_id")
-        linked = pages.join(refers, F.col("page_id") == F.col("id"), "left").select("page_id", "url", "html", F.col("first_id").alias("refers_to"))
+        refers = digests.join(repeated, "digest").where("page_id != first_id").select(F.col("page_id").alias("id"), F.col("digest").alias("of"), "first_id")
+        # By payload as well, since another page may have the same id.
+        same = (F.col("page_id") == F.col("id")) & (F.sha2("html", 256) == F.col("of"))
+        linked = pages.join(refers, same, "left").select("page_id", "url", "html", F.col("first_id").alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -156,7 +162,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done, strict=True)], names=["file", "records", "bytes", "sha256"])
 
-    ordered = _shards(linked, shard_pages).repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    sharded, shards = _shards(linked, shard_bytes)
+    tasks = max(1, min(shards, MOST_TASKS))
+    task = F.floor(F.col("shard") * tasks / max(1, shards)).cast("int")
+    ordered = sharded.repartitionById(tasks, task).sortWithinPartitions("shard", "page_id", "url", "html")
     manifest = ordered.select("page_id", "url", "html", "refers_to", "shard").mapInArrow(write, MANIFEST)
     manifest.write.mode("overwrite").parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")

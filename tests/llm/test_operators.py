@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import (components, licenses, near_duplicates, nearest_vectors, quality_rules, repeated_passages,
                           source_mix, token_automaton, toxicity, url_filter, warc)
@@ -105,6 +106,16 @@ def test_near_duplicate_groups_match_all_pairs(spark, texts):
             i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group, strict=True), 1)}
 
 
+def test_passages_of_documents_without_an_id(spark):
+    rng = random.Random(41)
+    shared, a, b, c = words(rng, 100), words(rng, 40), words(rng, 50), words(rng, 60)
+    texts = [(None, a + shared), (1, shared + b), (2, shared + c), (None, "alone")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = repeated_passages.removal_digests(docs, repeated_passages.repeated_spans(docs)).collect()
+    left = {t: r for _, t in texts for r in got if r.n_bytes == len(t)}
+    assert all(left[t].n_removed >= len(shared) for _, t in texts[:3]) and left["alone"].n_removed == 0
+
+
 def test_groups_that_exceed_a_task_still_meet(spark):
     from shoplake.llm.grouping import map_groups
 
@@ -297,7 +308,7 @@ def test_archives_round_trip_and_are_the_same_twice(spark, tmp_path):
     listed = []
     for name in ("a", "b"):
         folder = f"file://{tmp_path}/{name}"
-        manifest = warc.write_archives(pages, folder, file_bytes=300, shard_pages=4)
+        manifest = warc.write_archives(pages, folder, file_bytes=300, shard_bytes=900)
         listed.append(sorted(manifest.collect()))
         got = {r.page_id: r for r in warc.read_archives(manifest, folder).collect()}
         for i, h in enumerate(html):
@@ -317,10 +328,23 @@ def test_pages_without_an_id_are_archived(spark, tmp_path):
         (url, i, len(h or ""), "response") for i, url, h in rows]
 
 
+def test_another_page_with_the_same_id_keeps_its_payload(spark, tmp_path):
+    one, two = "<p>" + "same" * 50, "<p>" + "other" * 50
+    rows = [(1, "http://x/1", one), (5, "http://x/5", one), (5, "http://x/5b", two), (5, "http://x/5c", one)]
+    folder = f"file://{tmp_path}/a"
+    manifest = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = sorted((r.url, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_archives(manifest, folder).collect())
+    digest = [hashlib.sha256(t.encode()).hexdigest() for t in (one, two)]
+    assert got == [("http://x/1", digest[0], "response", None), ("http://x/5", digest[0], "revisit", 1),
+                   ("http://x/5b", digest[1], "response", None), ("http://x/5c", digest[0], "revisit", 1)]
+
+
 def test_uneven_ids_are_dealt_to_even_shards(spark):
     ids = [*range(1000), 10**12, -2**63, 2**63 - 1]
     pages = spark.createDataFrame([(i, None, None) for i in ids], "page_id long, url string, html string")
-    got = sorted((r.page_id, r.shard) for r in warc._shards(pages, 50).collect())
+    sharded, shards = warc._shards(pages.withColumn("html", F.lit("").cast("binary")), 50)
+    got = sorted((r.page_id, r.shard) for r in sharded.collect())
+    assert {s for _, s in got} == set(range(shards))
     assert [i for i, _ in got] == sorted(ids) and [s for _, s in got] == sorted(s for _, s in got)
     assert max(sum(s == x for _, s in got) for x in {s for _, s in got}) <= 150
 

@@ -27,3 +27,13 @@ def test_documents_without_an_id_stay(spark):
     assert {r.text: r.doc_id for r in left}.keys() == {a, b, c} and len({r.doc_id for r in left}) == 3
     assert next(r.doc_id for r in left if r.text == c) == 3
     assert {r.text for r in source_mix.mixed_documents(docs).collect()} == {a, b, c}
+
+
+def test_maps_and_clashing_names_pass_all_stages(spark):
+    rng = random.Random(8)
+    rows = [(i if i else None, words(rng, 120), "en", rng.choice("xy"), 0, {"k": i}, i, "n") for i in range(12)] * 2
+    docs = spark.createDataFrame(rows, f"{DOCS}, extra map<string,int>, component_id int, spans string")
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_sources):
+        docs = stage(spark, docs, "")
+        assert docs.columns[-3:] == ["extra", "component_id", "spans"]
+    assert {r.component_id for r in docs.collect()} <= set(range(12)) and all(r.extra == {"k": r.component_id} for r in docs.collect())
