@@ -13,12 +13,12 @@ import argparse
 import inspect
 import sys
 
-from shoplake.plans import catalog, jobs, queries
+from shoplake.plans import catalog, erasure, jobs, queries, totals
 
 
 def available() -> dict:
     found = {}
-    for module in (queries, jobs, catalog):
+    for module in (queries, jobs, catalog, totals, erasure):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:

@@ -77,6 +77,11 @@ def _number_text(v: Column) -> Column:
         number, F.variant_get(v, "$", "string"))
 
 
+def payload_string(payload: Column, key: str) -> Column:
+    """The JSON string under ``key`` in the payload of a valid event, or null."""
+    return _string_value(F.try_variant_get(F.try_parse_json(payload.cast("string")), f"$.{key}", "variant"))
+
+
 def decode(messages: DataFrame, payload: str = "payload", numeric_epoch: bool = False) -> DataFrame:
     """Add ``reason`` (null when valid) and the decoded event fields.
 
