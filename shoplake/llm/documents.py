@@ -30,5 +30,8 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     """One row for each doc_id: the last in order of the other columns, nulls first, if they differ."""
     names = [c for c in docs.columns if c != "doc_id"]
     row = F.struct(*[F.col(f"`{c}`") for c in names])
-    last = docs.groupBy("doc_id").agg(F.max_by(row, F.struct(*_comparable(docs, names))).alias("row"))
+    kinds = docs.schema.simpleString()
+    # Ordering by a second form of the columns moves their texts twice, so only where it is needed.
+    greatest = F.max_by(row, F.struct(*_comparable(docs, names))) if "map<" in kinds or "variant" in kinds else F.max(row)
+    last = docs.groupBy("doc_id").agg(greatest.alias("row"))
     return last.select(*[F.col("doc_id") if c == "doc_id" else F.col("row").getField(c).alias(c) for c in docs.columns])
