@@ -26,6 +26,7 @@ Layout::
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
 
@@ -146,9 +147,15 @@ class LoadTable:
             return
         stored = self.spark.read.schema(f"{self.day} date, load string").parquet(self.data)
         own = [name for name, path in live.loads.items() if path is None]
-        for load, day in sorted(tuple(r) for r in stored.where(~self._counts(live, own)).select("load", self.day).distinct().collect()):
-            folder = f"{self.data}/load={load}/{self.day}={day}"
-            self.spark.createDataFrame([], self.schema).drop(self.day).write.mode("overwrite").parquet(folder)
+        folders = stored.where(~self._counts(live, own)).select("load", self.day).distinct().collect()
+
+        def emptied(folder) -> None:
+            nothing = self.spark.createDataFrame([], self.schema).drop(self.day)
+            nothing.write.mode("overwrite").parquet(f"{self.data}/load={folder['load']}/{self.day}={folder[self.day]}")
+
+        # Each folder is a tiny job that waits for the storage more than it computes.
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(emptied, folders))
 
     def query(self, columns: Iterable[str]) -> str:
         """SQL that reads the table as it is whenever it runs, for a view in the catalog.
