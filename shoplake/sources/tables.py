@@ -143,14 +143,6 @@ def clustered_for_fact(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_fact(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Store fact rows partitioned by transaction_date, clustered by merchant then user."""
-    (clustered_for_fact(df.select(*S.FACT_COLUMNS))
-     .write.mode(mode)
-     .partitionBy("transaction_date")
-     .parquet(path))
-
-
 def land_bronze(df: DataFrame, path: str) -> None:
     """Write bronze rows grouped by landing day, replacing only the days written.
 
