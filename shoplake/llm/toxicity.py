@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,13 +118,21 @@ def _shared(bags: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray,
 
 def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed: int = 0) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax; return the weight per bucket and the bias."""
+    return _train(_bags(texts), labels, epochs, seed)
+
+
+def _train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs: int = EPOCHS, seed: int = 0) -> tuple[np.ndarray, float]:
     y = np.array(labels, np.float32)
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
     if len(set(labels)) < 2:
-        return np.zeros(1 << BUCKET_BITS, np.float32), -30.0
-    rng, size = np.random.default_rng(seed), 1 << BUCKET_BITS
-    bags = _shared(_bags(texts))
+        return weights, -30.0
+    rng, bags = np.random.default_rng(seed), _shared(bags)
+    # Buckets that no text fills keep the weight 0, so only the others are trained.
+    filled = np.unique(np.concatenate([found for found, _ in bags]))
+    bags = [(np.searchsorted(filled, found), share) for found, share in bags]
+    size = len(filled)
     steps = epochs * -(-len(bags) // BATCH)
-    embed = np.zeros((size, DIMENSIONS), np.float32)
+    embed = np.zeros((DIMENSIONS, size), np.float32)
     soft = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     params = [embed, soft, bias]
@@ -135,13 +144,13 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
             lengths = np.array([len(bags[i][0]) for i in batch])
             ids, share = np.concatenate([bags[i][0] for i in batch]), np.concatenate([bags[i][1] for i in batch])
             row = np.repeat(np.arange(len(batch)), lengths)
-            mean = np.stack([np.bincount(row, share * embed[ids, k], len(batch)) for k in range(DIMENSIONS)], 1)
+            mean = np.stack([np.bincount(row, share * embed[k][ids], len(batch)) for k in range(DIMENSIONS)], 1)
             logits = mean @ soft + bias
             chance = np.exp(logits - logits.max(1, keepdims=True))
             chance /= chance.sum(1, keepdims=True)
             error = (chance - np.stack([1 - y[batch], y[batch]], 1)) * np.float32(1 / len(batch))
             back = error @ soft.T
-            grads = [np.stack([np.bincount(ids, share * back[row, k], size) for k in range(DIMENSIONS)], 1),
+            grads = [np.array([np.bincount(ids, share * back[:, k][row], size) for k in range(DIMENSIONS)], np.float32),
                      mean.T @ error, error.sum(0)]
             grads[0] += DECAY * embed
             rate = RATE * (1 - step / steps)  # falls to zero, so that the last texts seen don't sway the result
@@ -151,7 +160,8 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
                 v += 0.01 * (g * g - v)
                 p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
     difference = soft[:, 1] - soft[:, 0]
-    return (embed @ difference * GAIN).astype(np.float32), float(bias[1] - bias[0])
+    weights[filled] = difference @ embed * GAIN
+    return weights, float(bias[1] - bias[0])
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -167,9 +177,23 @@ def training_texts(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """Train on a bounded sample of the labelled documents."""
-    rows = sorted(training_texts(docs, labels, sample).collect(), key=lambda r: r["doc_id"])
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    """Train on a bounded sample of the labelled documents.
+
+    Tasks turn the texts into bags, which hold each bucket once however long a
+    text is; only those come to the driver.
+    """
+    def bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = _bags(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), pa.array([b.tobytes() for b, _ in bags], pa.binary()),
+                 pa.array([share.tobytes() for _, share in bags], pa.binary())], names=["doc_id", "toxic", "buckets", "shares"])
+
+    texts = training_texts(docs, labels, sample).withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = texts.mapInArrow(bagged, "doc_id long, toxic int, buckets binary, shares binary").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["buckets"], r["shares"]))
+    bags = [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
+    return _train(bags, [r["toxic"] for r in rows])
 
 
 def toxic_score(model: tuple[np.ndarray, float], text: Column, docs: DataFrame) -> Column:
