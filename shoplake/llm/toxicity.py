@@ -64,7 +64,7 @@ def _ngrams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     rolled = code
     for n in range(2, SIZES[-1] + 1):
         rolled = rolled[:-1] * np.uint32(0x01000193) + code[n - 1:]
-        if n in SIZES:
+        if n in SIZES and len(rolled):
             mixed = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA6B)
             yield mixed >> np.uint32(32 - BUCKET_BITS), spaces[n - 2:len(spaces) - 1] == spaces[:len(spaces) - n + 1]
 
