@@ -157,6 +157,29 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     assert len({r.query_id for r in found}) == 21 and hits >= 0.9 * 5 * 21
 
 
+def test_search_is_fitted_to_the_vectors(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(60, 16))
+    tight = np.repeat(centres, 20, 0) + rng.normal(size=(1200, 16)) * .01
+    fitted = []
+    for x in (tight, rng.normal(size=(1200, 16))):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+        fitted.append(nearest_vectors.fitting_search(rows, rows.where("id % 20 = 0"), 5, len(x)))
+    assert fitted[0].tables * fitted[0].probes < fitted[1].tables * fitted[1].probes
+    none = rows.where("id < 0")
+    assert nearest_vectors.fitting_search(none, none, 5, 0) == nearest_vectors.ALL_VECTORS
+
+
+def test_keys_of_two_turns_find_the_same_neighbours(spark):
+    x = np.random.default_rng(5).normal(size=(600, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 20 = 0")
+    found = nearest_vectors.nearest_vectors(table, asked, k=5, search=nearest_vectors.Search(8, 256, turns=2)).collect()
+    true = {(q, v) for q in range(0, 600, 20) for v in sorted((v for v in range(600) if v != q), key=lambda v: -(x[v] @ x[q]))[:5]}
+    assert len(found) == 150 and len({(r.query_id, r.vec_id) for r in found} & true) >= 135
+    assert all(abs(r.score - x[r.query_id] @ x[r.vec_id]) < 1e-12 for r in found)
+
+
 def test_small_tables_give_enough_neighbours(spark):
     x = np.random.default_rng(2).normal(size=(25, 64))
     for n in (15, 25):
@@ -183,6 +206,37 @@ def test_toxicity_learns_unseen_misspellings():
     assert np.isfinite(odd).all() and odd[0] == odd[1]
 
 
+def test_bags_built_in_tasks_train_the_same_classifier(spark, texts):
+    # Insults are made up for the test.
+    rng = random.Random(12)
+    many = [*texts, None, ""] + [words(rng, 30) + (" idiot moron" if i % 2 else "") for i in range(80)]
+    labels = [int("idiot" in (t or "")) for t in many]
+    table = spark.createDataFrame(list(enumerate(labels, 1)), "doc_id long, toxic int")
+    weights, bias = toxicity.fit(docs_of(spark, many), table)
+    same, same_bias = toxicity.train(many, labels)
+    assert np.allclose(weights, same, atol=1e-5) and abs(bias - same_bias) < 1e-5 and weights.any()
+
+
+def test_scores_average_the_weights_of_all_ngrams():
+    rng = np.random.default_rng(3)
+    weights = rng.normal(size=1 << toxicity.BUCKET_BITS).astype(np.float32)
+
+    def bucket(gram):
+        code = 0
+        for byte in gram:
+            code = (code * 0x01000193 + byte + 1) % 2**32
+        return ((code ^ code >> 15) * 0x85EBCA6B) % 2**32 >> 32 - toxicity.BUCKET_BITS
+
+    for text in ("one", "Two  words", "a b", "x, y; naïve @$$ 12", "long " * 50):
+        plain = "".join(chr(toxicity.LETTERS[b]) for b in text.lower().encode()).split()
+        grams = [g for w in plain for padded in [b" " + w.encode("latin-1") + b" "] for n in toxicity.SIZES
+                 for g in (padded[i:i + n] for i in range(len(padded) - n + 1))]
+        mean = sum(float(weights[bucket(g)]) for g in grams) / len(grams)
+        assert abs(toxicity.score(weights, .3, [text])[0] - 1 / (1 + np.exp(-mean - .3))) < 1e-6
+    empty = toxicity.score(weights, .3, [None])[0]
+    assert empty == toxicity.score(weights, .3, [""])[0] == 1 / (1 + np.exp(-.3)) and len(toxicity._bags(["a", "", None])) == 3
+
+
 def test_quality_counts_match_plain_python(spark, texts):
     more = [*texts, "a b c d e f g h " * 4, "### $$ |x| " * 30, "same line\nsame line\nother", "w " * 8]
     got = {r.doc_id: r for r in quality_rules.judge_quality(docs_of(spark, more)).collect()}
