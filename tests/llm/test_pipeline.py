@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
-from shoplake.llm import source_mix
+from shoplake.llm import queries, source_mix, toxicity
 from tests.llm.test_operators import DOCS, words
 
 
@@ -37,3 +40,32 @@ def test_maps_and_clashing_names_pass_all_stages(spark):
         docs = stage(spark, docs, "")
         assert docs.columns[-3:] == ["extra", "component_id", "spans"]
     assert {r.component_id for r in docs.collect()} <= set(range(12)) and all(r.extra == {"k": r.component_id} for r in docs.collect())
+
+
+def test_toxic_texts_go_and_the_rest_ends_as_tokens(spark, tmp_path):
+    tokenizers = pytest.importorskip("tokenizers")
+    # Insults are made up for the test.
+    rng = random.Random(9)
+    toxic = [i % 3 == 0 for i in range(240)]
+    texts = [words(rng, 60) + (" you idiot moron idiot moron" if bad else "") for bad in toxic]
+    rows = [(i, t, "en", rng.choice(["x", "y", None]), len(t)) for i, t in enumerate(texts)]
+    rows += [(240, rows[1][1], "en", "x", 0), (241, None, "en", "x", 0), (242, "", "en", None, 0)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    clean = {i for i, bad in enumerate(toxic) if not bad} | {240, 241, 242}
+    scores = toxicity.score(*queries.toxicity_model(spark, str(tmp_path)), [r[1] for r in rows])
+    assert kept == {r[0] for r, score in zip(rows, scores, strict=True) if score < queries.TOXIC}
+    assert len(kept & clean) >= .98 * len(clean) and len(kept - clean) <= .1 * sum(toxic) and {241, 242} <= kept
+
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    done = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert done and {r.doc_id for r in done} <= kept - {240}
+    assert all(r.ids == library.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids for r in done)
+
+
+def test_an_empty_table_passes_all_stages(spark, tmp_path):
+    spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
