@@ -4,6 +4,13 @@ Toxic documents go, one document of each group of near copies stays, passages
 that repeat across the rest are cut out, sources are mixed to their target
 weights, and the mix is encoded as BPE tokens. Each stage gets everything that
 the one before it kept.
+
+Defined results: null and empty texts are scored like any other, are copies of
+nothing and have no passages or words, so the mix takes them as often as their
+source asks for and they end as no tokens. Very long texts pass whole. Repeated
+rows become one; rows that share an id with other content count as one document
+too. Sources may be null, further columns are carried along whatever their
+names, and an empty table ends as an empty one.
 """
 
 from __future__ import annotations
