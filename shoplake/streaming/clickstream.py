@@ -6,32 +6,25 @@ the windows: an event counts toward a window only if it was published before
 publish time seen reaches that deadline. Event times can be skewed by a year in
 either direction, so they must not drive the watermark.
 
-Spark's windowed aggregation wants a watermark on a column that it groups by.
-So rows get a second one on the window's deadline, and the query follows the
-slower of the two. Counted rows are published before their deadline, which makes
-that the publish time wherever a window waits to be closed. Counting thus stays
-in the JVM: tasks add up a user's events before the shuffle, so a very active
-user moves one row per task and window, and state is updated per user and
-window. Its partitions follow ``spark.sql.shuffle.partitions`` as it was at the
-first start.
+Each micro-batch is counted like a batch job and added to the windows that were
+still open before it; see :mod:`shoplake.streaming.carried`. Tasks add up a
+user's events before the shuffle, so a very active user moves one row per task
+and window.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.events import decode
-from shoplake.operators.clicks import (LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, late_drops, sliding_windows, valid_events,
-                                       window_counts)
+from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, sliding_windows, valid_events, window_counts
 from shoplake.sources import schemas as S
 from shoplake.sources.loads import Live, LoadTable, stream_load
-from shoplake.sources.tables import exists
+from shoplake.streaming.carried import Carried, advance, instant, unseen
 
-CHAINED_WATERMARKS = "spark.sql.streaming.statefulOperator.allowMultiple"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,20 +40,6 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
-def stream_events(messages: DataFrame, disorder: int = 0) -> DataFrame:
-    """Valid events of a message stream, once per message id.
-
-    The watermark is the publish time. Redelivered copies share id and
-    publish time, so de-duplication state for an id lives only until the
-    watermark passes its publish time. ``disorder`` is how many seconds a
-    message may arrive behind the newest one seen; later ones are dropped.
-    """
-    return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"))
-            .where(F.col("reason").isNull())
-            .select("message_id", "publish_time", "user_id", "event_time")
-            .dropDuplicatesWithinWatermark(["message_id"]))
-
-
 def stream_rejects(messages: DataFrame, disorder: int = 0) -> DataFrame:
     """Messages of a stream that are not valid events, once per id, with their reason."""
     return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"))
@@ -69,29 +48,23 @@ def stream_rejects(messages: DataFrame, disorder: int = 0) -> DataFrame:
             .dropDuplicatesWithinWatermark(["message_id"]))
 
 
-def closed_window_counts(events: DataFrame, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
-                         lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Final (user, window, count) rows of an event stream with a watermark on its publish time.
+def closed_window_counts(messages: DataFrame, carried: Carried, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
+                         lateness: int = LATENESS_SECONDS, disorder: int = 0) -> DataFrame:
+    """Final (user, window, count) rows that a micro-batch of messages completes.
 
-    Start the query with :func:`two_clocks`.
+    ``disorder`` is how many seconds a message may arrive behind the newest one
+    of the earlier micro-batches; later ones are dropped.
     """
-    pairs = sliding_windows(events.select("user_id", "event_time", "publish_time"), size, slide)
-    deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
-    return (pairs.withColumn("deadline", deadline).where(F.col("publish_time") < F.col("deadline"))
-            .withWatermark("deadline", "0 seconds")
-            .groupBy("user_id", "window_start", "window_end", "deadline").agg(F.count("*").alias("event_count"))
-            .drop("deadline"))
-
-
-@contextmanager
-def two_clocks(spark):
-    """Let a query that starts inside take the slower of its two watermarks for all its steps."""
-    before = spark.conf.get(CHAINED_WATERMARKS)
-    spark.conf.set(CHAINED_WATERMARKS, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(CHAINED_WATERMARKS, before)
+    clock = advance(messages, carried, disorder)
+    events = decode(messages).where(F.col("reason").isNull()).select("message_id", "publish_time", "user_id", "event_time")
+    pairs = sliding_windows(unseen(events, messages, carried, clock).select("user_id", "event_time", "publish_time"), size, slide)
+    window, deadline = ["user_id", "window_start", "window_end"], F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
+    counted = pairs.where(F.col("publish_time") < deadline).select(*window, F.lit(1).cast("long").alias("event_count"))
+    waiting = carried.read("windows", "user_id string, window_start timestamp, window_end timestamp, event_count long")
+    if clock.since is not None:
+        counted = counted.unionByName(waiting.where(deadline > instant(clock.since)))
+    counts = carried.write(counted.groupBy(*window).agg(F.sum("event_count").alias("event_count")), "windows")
+    return counts.where(deadline <= instant(clock.until))
 
 
 def activity_rows(counts: DataFrame) -> DataFrame:
@@ -126,11 +99,11 @@ def start_activity_job(messages: DataFrame, activity: LoadTable, rejects_path: s
     use_rocksdb_state(messages.sparkSession)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_activity(batch, activity, stream_load(batch.sparkSession, batch_id))
+        carried = Carried(batch.sparkSession, f"{checkpoint}/carried", batch_id)
+        append_activity(closed_window_counts(batch, carried, disorder=disorder), activity, stream_load(batch.sparkSession, batch_id))
 
-    with two_clocks(messages.sparkSession):
-        counting = (closed_window_counts(stream_events(messages, disorder)).writeStream.foreachBatch(each_batch)
-                    .option("checkpointLocation", f"{checkpoint}/activity").trigger(**trig).start())
+    counting = (messages.writeStream.foreachBatch(each_batch)
+                .option("checkpointLocation", f"{checkpoint}/activity").trigger(**trig).start())
     rejects = (stream_rejects(messages, disorder).writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", f"{checkpoint}/rejects")
                .trigger(**trig).start(rejects_path))
@@ -188,35 +161,34 @@ def start_late_clicks_job(messages: DataFrame, path: str, checkpoint: str, trigg
     micro-batches, which the activity stream drops unseen. Give both jobs the
     same source, trigger and ``disorder``, so that they draw that line alike.
 
-    Copies are told by the time they arrive, so no message is too late for this
-    job; ids are remembered for the time ``remember`` after their arrival.
+    Ids are remembered for the time ``remember`` after their arrival, so that
+    copies of a message are not taken for late ones. They are looked up for late
+    events only, and from the earliest publish time among these.
     """
-    use_rocksdb_state(messages.sparkSession)
-    arrived = messages.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", remember)
-    events = (decode(arrived).select("message_id", "publish_time", "user_id", "event_time", "reason", "arrived_at")
-              .dropDuplicatesWithinWatermark(["message_id"]))
-    clock = f"{path}/_newest"
+    seen = f"{checkpoint}/seen"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        clock = advance(batch, Carried(spark, f"{checkpoint}/carried", batch_id), disorder)
+        arrived = batch.select("message_id", "publish_time", F.current_timestamp().alias("arrived_at"))
+        arrived.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        # A window ends after its events, so only events published later than the lateness can have missed one.
+        delayed = F.col("publish_time") > F.col("event_time") + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
+        events = (decode(batch).where(F.col("reason").isNull() & (delayed | ~clock.in_time()))
+                  .select("message_id", "user_id", "event_time", "publish_time").distinct().persist())
         try:
-            newest = None
-            if exists(spark, clock):
-                earlier = spark.read.schema("newest timestamp, batch long").parquet(clock).where(F.col("batch") < batch_id)
-                newest = earlier.agg(F.date_trunc("millisecond", F.max("newest")) - F.expr(f"INTERVAL {disorder} SECONDS")).first()[0]
-            batch.agg(F.max("publish_time").alias("newest")).write.mode("overwrite").parquet(f"{clock}/batch={batch_id}")
-            valid = batch.where(F.col("reason").isNull())
-            late = late_drops(valid).withColumn("reason", F.lit("published_too_late"))
-            if newest is not None:
-                behind = valid.where(F.col("publish_time") <= F.lit(newest))
-                counted = sliding_windows(behind.select("message_id", "user_id", "event_time", "publish_time")).join(late.select("message_id", "window_start"), ["message_id", "window_start"], "left_anti")
-                late = late.unionByName(counted.withColumn("reason", F.lit("arrived_too_late")))
-            late.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            earliest = events.agg(F.min(F.unix_micros("publish_time"))).first()[0]
+            known = (spark.read.schema("message_id long, publish_time timestamp, arrived_at timestamp, batch long").parquet(seen)
+                     .where((F.col("batch") < batch_id) & (F.col("publish_time") >= instant(earliest))
+                            & (F.col("arrived_at") >= F.current_timestamp() - F.expr(f"INTERVAL {remember}"))))
+            deadline = F.col("window_end") + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
+            reason = F.when(F.col("publish_time") >= deadline, "published_too_late").when(~clock.in_time(), "arrived_too_late")
+            late = sliding_windows(events.join(known.select("message_id"), "message_id", "left_anti")).withColumn("reason", reason)
+            late.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         finally:
-            batch.unpersist()
+            events.unpersist()
 
-    return (events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -237,23 +209,20 @@ def start_active_minutes_job(messages: DataFrame, path: str, checkpoint: str, la
                              trigger: dict | None = None, disorder: int = 0):
     """Start a stream of distinct active users and counted events per UTC minute.
 
-    Per-user counts of whole minutes come out of the state once a minute's
-    deadline passes, so all of a minute's user rows leave in the same micro-batch,
-    and each batch rolls them up into one row per minute. A batch writes to a
+    Per-user counts of whole minutes are final once a minute's deadline passes,
+    so all of a minute's user rows come out of the same micro-batch, which rolls
+    them up into one row per minute. A batch writes to a
     folder named after its id with overwrite, so a replayed batch replaces
     its own output and no minute is written twice.
     """
-    trig = trigger or {"availableNow": True}
-    use_rocksdb_state(messages.sparkSession)
-    user_minutes = closed_window_counts(stream_events(messages, disorder), 60, 60, lateness)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        active_users_per_minute(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        carried = Carried(batch.sparkSession, f"{checkpoint}/carried", batch_id)
+        user_minutes = closed_window_counts(batch, carried, 60, 60, lateness, disorder)
+        active_users_per_minute(user_minutes).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    with two_clocks(messages.sparkSession):
-        return (user_minutes.writeStream.foreachBatch(each_batch)
-                .option("checkpointLocation", checkpoint)
-                .trigger(**trig).start())
+    return (messages.writeStream.foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_active_minutes(spark, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from shoplake.operators import clicks
 from shoplake.sources import schemas as S
 from shoplake.sources.lake import Lake
 from shoplake.streaming import clickstream, refresh
+from shoplake.streaming.carried import Carried
 from tests.conftest import tables_dir
 
 T0 = dt.datetime(2024, 1, 1)
@@ -136,3 +137,23 @@ def test_refresh_takes_in_new_input_once(spark):
     stored = spark.read.parquet(f"{root}/user_activity.parquet").count()
     assert first[2] == stored + len(expected(spark, [r for b in BATCHES for r in b]))
     assert state() == first
+
+
+def test_minutes_close_once_and_only_open_ones_are_carried_over(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [r for b in BATCHES for r in b]
+    write_batches(spark, f"{work}/incoming", BATCHES)
+    stream = spark.readStream.schema(S.CLICK_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{work}/incoming")
+    clickstream.start_active_minutes_job(stream, f"{work}/minutes", f"{work}/checkpoint").awaitTermination()
+    events = clicks.valid_events(spark.createDataFrame(rows, S.CLICK_MESSAGES)).collect()
+    newest, want = max(r[1] for r in rows), {}
+    for e in events:
+        minute = e.event_time.replace(second=0, microsecond=0)
+        closes = minute + dt.timedelta(seconds=180)
+        if e.publish_time < closes <= newest:
+            want.setdefault(minute, []).append(e.user_id)
+    got = clickstream.read_active_minutes(spark, f"{work}/minutes").collect()
+    assert sorted(map(tuple, got)) == sorted((m, len(set(users)), len(users)) for m, users in want.items())
+    # The last micro-batch leaves the minutes that are still open: the latest ones and the one of a clock a year ahead.
+    last = Carried(spark, f"{work}/checkpoint/carried", len(BATCHES)).read("windows", "user_id string, window_start timestamp, window_end timestamp, event_count long")
+    assert sorted((r.user_id, r.event_count) for r in last.collect() if r.window_end + dt.timedelta(seconds=120) > newest) == [("b", 2), ("c", 1)]
