@@ -169,3 +169,12 @@ def test_stored_click_events_equal_decoded_events(spark):
     cols = decoded.columns
     assert_same_rows(spark_rows(stored.select(*cols)), spark_rows(decoded))
     assert stored.where("event_date != to_date(event_time)").count() == 0
+
+
+def test_deduplication_gets_more_tasks_as_messages_grow(spark, monkeypatch):
+    monkeypatch.setattr(clicks, "MESSAGES_PER_TASK", 4)
+    # Made-up messages, each delivered twice.
+    rows = [(i, dt.datetime(2026, 1, 1), bytearray(b"{}")) for i in range(40)] * 2
+    kept = clicks.dedupe_messages(spark.createDataFrame(rows, "message_id long, publish_time timestamp, payload binary"))
+    assert kept.rdd.getNumPartitions() == 20
+    assert sorted(r.message_id for r in kept.collect()) == list(range(40))

@@ -149,3 +149,12 @@ def test_numeric_epoch_option(spark):
                                "message_id long, publish_time timestamp, payload binary")
     assert decode(df).first().reason == "bad_timestamp"
     assert decode(df, numeric_epoch=True).first().event_time == dt.datetime(2024, 1, 1)
+
+
+def test_unwanted_text_fields_are_left_out(spark):
+    # Made-up payloads: a valid event and one without a user.
+    payloads = [b'{"user_id":"u","timestamp":"5","query":"q","session_id":"s"}', b'{"timestamp":"5","query":"q"}']
+    rows = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(payloads)], "message_id long, payload binary")
+    got = decode(rows, texts=("query",)).drop("payload")
+    assert got.columns == ["message_id", "reason", "user_id", "event_time", "query"]
+    assert [(r.reason, r.user_id, r.query) for r in got.orderBy("message_id").collect()] == [(None, "u", "q"), ("missing_field", None, "q")]
