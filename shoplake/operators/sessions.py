@@ -20,7 +20,10 @@ def attribute_orders(fact: DataFrame, events: DataFrame) -> DataFrame:
     and day.
     """
     click = F.struct(F.col("event_time").alias("click_time"), "message_id", "session_id", "event_type")
-    visits = (events.where(F.col("session_id").isNotNull())
+    # Both uses of the timeline below need these three, and only clicks that are
+    # filtered alike for both are decoded once.
+    usable = F.col("session_id").isNotNull() & F.col("user_id").isNotNull() & F.to_date("event_time").isNotNull()
+    visits = (events.where(usable)
               .select("user_id", F.col("event_time").alias("at"), click.alias("click")))
     order = F.struct("transaction_id", "merchant_id", "amount")
     orders = fact.select("user_id", F.col("transaction_timestamp").alias("at"), order.alias("order"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
-from shoplake.operators import sessions
+from shoplake.operators import clicks, sessions
 
 EVENTS = "message_id long, user_id string, event_time timestamp, event_type string, session_id string"
 ORDERS = "transaction_id string, user_id string, merchant_id string, amount decimal(38,9), transaction_timestamp timestamp"
@@ -64,3 +65,16 @@ def test_no_rows(spark):
     no_events, no_orders = spark.createDataFrame([], EVENTS), spark.createDataFrame([], ORDERS)
     assert sessions.checkout_funnel(no_events).count() == 0
     assert sessions.attribute_orders(no_orders, no_events).count() == 0
+
+
+def test_orders_are_attributed_from_one_decoding_of_the_clicks(spark, tmp_path):
+    # A made-up click and order.
+    click = bytearray(b'{"user_id":"u","timestamp":"2026-01-01T10:00:00Z","session_id":"s"}')
+    at = dt.datetime(2026, 1, 1, 11)
+    spark.createDataFrame([(1, at, click)], "message_id long, publish_time timestamp, payload binary").write.parquet(f"{tmp_path}/clicks")
+    spark.createDataFrame([("t", "u", "m", 1.0, at)], "transaction_id string, user_id string, merchant_id string, amount double, "
+                          "transaction_timestamp timestamp").write.parquet(f"{tmp_path}/fact")
+    found = sessions.attribute_orders(spark.read.parquet(f"{tmp_path}/fact"), clicks.decode_click_messages(spark.read.parquet(f"{tmp_path}/clicks")))
+    assert [r.session_id for r in found.collect()] == ["s"]
+    filters = [line.split("Filter ")[1] for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter" in line and "reason" in line]
+    assert len(filters) == 2 and len({re.sub(r"#\d+", "", f) for f in filters}) == 1
