@@ -42,7 +42,7 @@ def use_rocksdb_state(spark) -> None:
 
 def stream_rejects(messages: DataFrame, disorder: int = 0) -> DataFrame:
     """Messages of a stream that are not valid events, once per id, with their reason."""
-    return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"))
+    return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"), texts=())
             .where(F.col("reason").isNotNull())
             .select("message_id", "publish_time", "payload", "reason")
             .dropDuplicatesWithinWatermark(["message_id"]))
@@ -56,7 +56,7 @@ def closed_window_counts(messages: DataFrame, carried: Carried, size: int = WIND
     of the earlier micro-batches; later ones are dropped.
     """
     clock = advance(messages, carried, disorder)
-    events = decode(messages).where(F.col("reason").isNull()).select("message_id", "publish_time", "user_id", "event_time")
+    events = decode(messages, texts=()).where(F.col("reason").isNull()).select("message_id", "publish_time", "user_id", "event_time")
     pairs = sliding_windows(unseen(events, messages, carried, clock).select("user_id", "event_time", "publish_time"), size, slide)
     window, deadline = ["user_id", "window_start", "window_end"], F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
     counted = pairs.where(F.col("publish_time") < deadline).select(*window, F.lit(1).cast("long").alias("event_count"))
@@ -144,7 +144,7 @@ def correct_activity(messages: DataFrame, activity: LoadTable, cutover: datetime
     before = F.col("window_start") < F.to_timestamp(F.lit(name.removeprefix(CORRECTED)), "yyyyMMdd'T'HHmmss")
     streamed = activity.read(seen, with_load=True).where(F.col("window_start").isNotNull())
     loads = [r["load"] for r in streamed.select("load").distinct().collect()]
-    complete = activity_rows(window_counts(valid_events(messages)).where(before))
+    complete = activity_rows(window_counts(valid_events(messages, texts=())).where(before))
     activity.replace_loads(streamed.where(~before).select(*complete.columns).unionByName(complete), name, loads)
 
 
@@ -174,7 +174,7 @@ def start_late_clicks_job(messages: DataFrame, path: str, checkpoint: str, trigg
         arrived.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
         # A window ends after its events, so only events published later than the lateness can have missed one.
         delayed = F.col("publish_time") > F.col("event_time") + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-        events = (decode(batch).where(F.col("reason").isNull() & (delayed | ~clock.in_time()))
+        events = (decode(batch, texts=()).where(F.col("reason").isNull() & (delayed | ~clock.in_time()))
                   .select("message_id", "user_id", "event_time", "publish_time").distinct().persist())
         try:
             earliest = events.agg(F.min(F.unix_micros("publish_time"))).first()[0]
