@@ -64,7 +64,7 @@ def test_figures_match_exact_sums(spark):
 
 
 def test_flat_single_and_missing_vectors(spark):
-    flat = spark.createDataFrame([(i, [i, 1.0, 2.0 * i]) for i in range(9)], VECTORS)
+    flat = spark.createDataFrame([(i, [float(i), 1.0, 2.0 * i]) for i in range(9)], VECTORS)
     assert {(r.component, round(r.explained, 12)) for r in whitening.whiten(flat).collect()} == {(1, 1.0)}
     for rows in ([], [(1, None)], [(1, [1.0, 2.0])], [(1, [1.0]), (2, [1.0])]):
         assert whitening.whiten(spark.createDataFrame(rows, VECTORS)).count() == 0
