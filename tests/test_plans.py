@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from shoplake.operators import clicks
 from shoplake.plans import queries
 from tests.conftest import tables_dir
 
@@ -48,3 +51,11 @@ def test_deduplication_shuffles_no_payload(spark):
 def test_merge_broadcasts_only_landed_ids(spark):
     plan = plan_of(queries.new_transactions(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("name", ["click_sliding_window_counts"])
+def test_clicks_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch, name):
+    monkeypatch.setattr(clicks, "MESSAGES_PER_TASK", 100)
+    plan = plan_of(getattr(queries, name)(spark, tables_dir("sf0.001")))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ("hour" in line or "window_start" in line)]
+    assert dealt and all(int(re.search(r", (\d+)\), [A-Z_]+", line)[1]) > 8 for line in dealt)
