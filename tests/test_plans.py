@@ -53,7 +53,7 @@ def test_merge_broadcasts_only_landed_ids(spark):
     assert "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("name", ["click_sliding_window_counts", "churn_features_from_clicks"])
+@pytest.mark.parametrize("name", ["click_sliding_window_counts", "churn_features_from_clicks", "clickstream_window_firings"])
 def test_clicks_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch, name):
     monkeypatch.setattr(clicks, "MESSAGES_PER_TASK", 100)
     plan = plan_of(getattr(queries, name)(spark, tables_dir("sf0.001")))
