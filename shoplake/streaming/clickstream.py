@@ -7,9 +7,8 @@ publish time seen reaches that deadline. Event times can be skewed by a year in
 either direction, so they must not drive the watermark.
 
 Each micro-batch is counted like a batch job and added to the windows that were
-still open before it; see :mod:`shoplake.streaming.carried`. Tasks add up a
-user's events before the shuffle, so a very active user moves one row per task
-and window.
+still open before it; see :mod:`shoplake.streaming.carried`. Events are dealt to
+tasks by user and hour, so a very active user is spread over many.
 """
 
 from __future__ import annotations
@@ -20,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.events import decode
-from shoplake.operators.clicks import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, sliding_windows, valid_events, window_counts
+from shoplake.operators.clicks import (LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, message_window_counts, sliding_windows, tasks_for,
+                                       valid_events, window_counts)
 from shoplake.sources import schemas as S
 from shoplake.sources.loads import Live, LoadTable, stream_load
-from shoplake.streaming.carried import Carried, advance, instant, unseen
+from shoplake.streaming.carried import Carried, Clock, advance, instant, unseen
+
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,15 +57,21 @@ def closed_window_counts(messages: DataFrame, carried: Carried, size: int = WIND
     of the earlier micro-batches; later ones are dropped.
     """
     clock = advance(messages, carried, disorder)
-    events = decode(messages, texts=()).where(F.col("reason").isNull()).select("message_id", "publish_time", "user_id", "event_time")
-    pairs = sliding_windows(unseen(events, messages, carried, clock).select("user_id", "event_time", "publish_time"), size, slide)
+    events = valid_events(messages, distinct_ids=False, texts=())
+    return closed_windows(unseen(events, messages, carried, clock), carried, clock, size, slide, lateness)
+
+
+def closed_windows(events: DataFrame, carried: Carried, clock: Clock, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
+                   lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Add a micro-batch's new ``events`` to the windows still open; returns those that are final now."""
     window, deadline = ["user_id", "window_start", "window_end"], F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
-    counted = pairs.where(F.col("publish_time") < deadline).select(*window, F.lit(1).cast("long").alias("event_count"))
-    waiting = carried.read("windows", "user_id string, window_start timestamp, window_end timestamp, event_count long")
+    tasks = tasks_for(carried.spark, clock.messages)
+    counts = window_counts(events, size, slide, tasks, F.col("publish_time") < deadline)
     if clock.since is not None:
-        counted = counted.unionByName(waiting.where(deadline > instant(clock.since)))
-    counts = carried.write(counted.groupBy(*window).agg(F.sum("event_count").alias("event_count")), "windows")
-    return counts.where(deadline <= instant(clock.until))
+        waiting = carried.read("windows", "user_id string, window_start timestamp, window_end timestamp, event_count long")
+        counts = counts.unionByName(waiting.where(deadline > instant(clock.since)))
+        counts = (counts.repartition(tasks, *window) if tasks else counts).groupBy(*window).agg(F.sum("event_count").alias("event_count"))
+    return carried.write(counts, "windows").where(deadline <= instant(clock.until))
 
 
 def activity_rows(counts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplake.operators import clicks
 from shoplake.sources import schemas as S
 from shoplake.sources.lake import Lake
 from shoplake.streaming import clickstream, refresh
-from shoplake.streaming.carried import Carried
+from shoplake.streaming.carried import Carried, Clock
 from tests.conftest import tables_dir
 
 T0 = dt.datetime(2024, 1, 1)
@@ -157,3 +157,12 @@ def test_minutes_close_once_and_only_open_ones_are_carried_over(spark):
     # The last micro-batch leaves the minutes that are still open: the latest ones and the one of a clock a year ahead.
     last = Carried(spark, f"{work}/checkpoint/carried", len(BATCHES)).read("windows", "user_id string, window_start timestamp, window_end timestamp, event_count long")
     assert sorted((r.user_id, r.event_count) for r in last.collect() if r.window_end + dt.timedelta(seconds=120) > newest) == [("b", 2), ("c", 1)]
+
+
+def test_windows_are_added_up_in_as_many_tasks_as_the_messages_need(spark, monkeypatch):
+    monkeypatch.setattr(clicks, "MESSAGES_PER_TASK", 1)
+    carried, written = Carried(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), 1), []
+    monkeypatch.setattr(carried, "write", lambda rows, name: written.append(rows) or rows)
+    messages = spark.createDataFrame([r for b in BATCHES for r in b], S.CLICK_MESSAGES)
+    clickstream.closed_windows(clicks.valid_events(messages), carried, Clock(0, 0, 20))
+    assert written[0].rdd.getNumPartitions() == 20
