@@ -26,29 +26,6 @@ from shoplake.sources.loads import Live, LoadTable, stream_load
 from shoplake.streaming.carried import Carried, Clock, advance, instant, unseen
 
 
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark) -> None:
-    """Keep streaming state in RocksDB unless the cluster configuration names a provider.
-
-    State then lives on local disk with a bounded cache instead of the JVM
-    heap, which matters once millions of users hold open windows. A query's
-    checkpoint records the provider it started with, so restarts keep it.
-    """
-    if not spark.sparkContext.getConf().contains(STATE_STORE_KEY):
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-
-
-def stream_rejects(messages: DataFrame, disorder: int = 0) -> DataFrame:
-    """Messages of a stream that are not valid events, once per id, with their reason."""
-    return (decode(messages.withWatermark("publish_time", f"{disorder} seconds"), texts=())
-            .where(F.col("reason").isNotNull())
-            .select("message_id", "publish_time", "payload", "reason")
-            .dropDuplicatesWithinWatermark(["message_id"]))
-
-
 def closed_window_counts(messages: DataFrame, carried: Carried, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
                          lateness: int = LATENESS_SECONDS, disorder: int = 0) -> DataFrame:
     """Final (user, window, count) rows that a micro-batch of messages completes.
@@ -94,27 +71,32 @@ def start_activity_job(messages: DataFrame, activity: LoadTable, rejects_path: s
                        trigger: dict | None = None, disorder: int = 0):
     """Start the activity stream and its quarantine of rejected messages.
 
-    Counts become loads of the ``activity`` table, one per micro-batch, so other
-    jobs can append to it as well. Each query keeps its own checkpoint, and a
+    Each micro-batch is decoded once, for both. Counts become loads of the
+    ``activity`` table, one per micro-batch, so other jobs can append to it as
+    well; rejects go to a folder per micro-batch, see :func:`read_rejects`. A
     restart resumes after the last committed micro-batch without losing or
     repeating rows. Sources whose messages interleave, such as topics of several
     partitions, need ``disorder``, the seconds by which publish times may run
     backwards; windows are written that much later.
-    Returns the two running queries.
+    Returns the running queries.
     """
-    trig = trigger or {"availableNow": True}
-    use_rocksdb_state(messages.sparkSession)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         carried = Carried(batch.sparkSession, f"{checkpoint}/carried", batch_id)
-        append_activity(closed_window_counts(batch, carried, disorder=disorder), activity, stream_load(batch.sparkSession, batch_id))
-
-    counting = (messages.writeStream.foreachBatch(each_batch)
-                .option("checkpointLocation", f"{checkpoint}/activity").trigger(**trig).start())
-    rejects = (stream_rejects(messages, disorder).writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", f"{checkpoint}/rejects")
-               .trigger(**trig).start(rejects_path))
-    return counting, rejects
+        clock = advance(batch, carried, disorder)
+        rejected = F.col("reason").isNotNull()
+        decoded = carried.write(decode(batch, texts=()).withColumn("payload", F.when(rejected, F.col("payload"))), "decoded")
+        fresh = unseen(decoded, batch, carried, clock)
+        (fresh.where(rejected).select("message_id", "publish_time", "payload", "reason").distinct()
+         .write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}"))
+        append_activity(closed_windows(fresh.where(~rejected), carried, clock), activity, stream_load(batch.sparkSession, batch_id))
+
+    return (messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{checkpoint}/activity")
+            .trigger(**(trigger or {"availableNow": True})).start(),)
+
+
+def read_rejects(spark, path: str) -> DataFrame:
+    """The rejected messages set aside by :func:`start_activity_job`."""
+    return spark.read.schema("message_id long, publish_time timestamp, payload binary, reason string, batch long").parquet(path).drop("batch")
 
 
 CORRECTED = "corrected-"

@@ -166,3 +166,11 @@ def test_windows_are_added_up_in_as_many_tasks_as_the_messages_need(spark, monke
     messages = spark.createDataFrame([r for b in BATCHES for r in b], S.CLICK_MESSAGES)
     clickstream.closed_windows(clicks.valid_events(messages), carried, Clock(0, 0, 20))
     assert written[0].rdd.getNumPartitions() == 20
+
+
+def test_a_micro_batch_is_decoded_once_for_counts_and_rejects(spark, monkeypatch):
+    work, decoded, decode = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], clickstream.decode
+    monkeypatch.setattr(clickstream, "decode", lambda *args, **kwargs: decoded.append(1) or decode(*args, **kwargs))
+    write_batches(spark, f"{work}/incoming", BATCHES)
+    run(spark, f"{work}/incoming", work)
+    assert len(decoded) == len(BATCHES)
