@@ -133,7 +133,7 @@ def correct_activity(messages: DataFrame, activity: LoadTable, cutover: datetime
     before = F.col("window_start") < F.to_timestamp(F.lit(name.removeprefix(CORRECTED)), "yyyyMMdd'T'HHmmss")
     streamed = activity.read(seen, with_load=True).where(F.col("window_start").isNotNull())
     loads = [r["load"] for r in streamed.select("load").distinct().collect()]
-    complete = activity_rows(window_counts(valid_events(messages, texts=())).where(before))
+    complete = activity_rows(message_window_counts(messages).where(before))
     activity.replace_loads(streamed.where(~before).select(*complete.columns).unionByName(complete), name, loads)
 
 
