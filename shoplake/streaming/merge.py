@@ -34,18 +34,22 @@ def merge_landed_rows(spark: SparkSession, landed: DataFrame, lake: Lake, name:
     earlier = fact.where(F.col("batch_date").isNotNull()).select("transaction_id", "batch_date").distinct()
     fresh = transactions.new_transactions(landed, fact)
     fresh = fresh.unionByName(landed.join(earlier, ["transaction_id", "batch_date"], "left_semi").select(*fresh.columns))
-    tagged = fresh.withColumn("reason", transactions.first_null_column())
-    valid = tagged.where(F.col("reason").isNull())
-    first_valid = valid.groupBy("transaction_id").agg(F.min("batch_date").alias("first_day"))
-    inserted = (valid.join(first_valid, "transaction_id")
-                .where(F.col("batch_date") == F.col("first_day")))
-    # Rows missing a value are quarantined on the days their id was still new.
-    rejected = (tagged.where(F.col("reason").isNotNull())
-                .join(first_valid, "transaction_id", "left")
-                .where(F.col("first_day").isNull() | (F.col("batch_date") <= F.col("first_day")))
-                .select(*S.BRONZE_COLUMNS, "reason"))
-    rejected.write.mode("overwrite").parquet(f"{lake.quarantine}/batch={name}")
-    table.append(transactions.to_silver(inserted, keep=["batch_date"]), name)
+    # Finding the new rows takes a pass over all stored ids, so they are kept for the steps that follow.
+    tagged = fresh.withColumn("reason", transactions.first_null_column()).persist()
+    try:
+        valid = tagged.where(F.col("reason").isNull())
+        first_valid = valid.groupBy("transaction_id").agg(F.min("batch_date").alias("first_day"))
+        inserted = (valid.join(first_valid, "transaction_id")
+                    .where(F.col("batch_date") == F.col("first_day")))
+        # Rows missing a value are quarantined on the days their id was still new.
+        rejected = (tagged.where(F.col("reason").isNotNull())
+                    .join(first_valid, "transaction_id", "left")
+                    .where(F.col("first_day").isNull() | (F.col("batch_date") <= F.col("first_day")))
+                    .select(*S.BRONZE_COLUMNS, "reason"))
+        rejected.write.mode("overwrite").parquet(f"{lake.quarantine}/batch={name}")
+        table.append(transactions.to_silver(inserted, keep=["batch_date"]), name)
+    finally:
+        tagged.unpersist()
 
 
 def start_merge_stream(spark: SparkSession, landed: DataFrame, lake: Lake, checkpoint: str,

@@ -52,6 +52,23 @@ def test_parts_of_a_day_keep_every_copy_and_replays_change_nothing(spark):
     assert state() == want
 
 
+def test_new_rows_are_found_once_for_quarantine_and_insert(spark, monkeypatch):
+    folder = tables_with_fact(spark, [("old", "u", 1.0, "PENDING", 1)])
+    lake = jobs.Lake(f"{folder}/lake")
+    seed_fact(spark, folder, lake)
+    read_again = []
+    append = LoadTable.append
+
+    def watched(table, rows, name):
+        read_again.extend(rows.inputFiles())
+        return append(table, rows, name)
+
+    monkeypatch.setattr(LoadTable, "append", watched)
+    merge.merge_landed_rows(spark, landed(spark, [("old", "u", 2.0, "FAILED", 2), ("a", "u", 1.0, "PENDING", 2)]), lake, "day-0")
+    assert read_again == []
+    assert sorted(r.transaction_id for r in lake.read_fact(spark).collect()) == ["a", "old"]
+
+
 def test_an_interrupted_merge_keeps_every_copy(spark, monkeypatch):
     folder = tables_with_fact(spark, [("old", "u", 1.0, "PENDING", 1)],
                               [("a", "u", 1.0, "PENDING", 2), ("a", "u", 1.0, "PENDING", 2), ("bad", None, 1.0, "PENDING", 2)])
