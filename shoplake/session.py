Read each micro-batch of clicks once from its source

Symptom: correct_streamed_activity went over every micro-batch three times, for the stream's clock, the decoding and the ids to remember, and then over all streamed counts to keep the few after the cutover.
Evidence: in Spark's event log at sf0.1 the activity job scanned 294,419 messages three times at the source, and the correction read all 276,365 streamed counts; their timestamps were stored as INT96, which has no statistics to skip by.
Fix: the write of the decoded messages observes their newest publish time and their number, the ids come from the decoded rows, and the stream stores timestamps in the Parquet type that has statistics.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1670 -> 1462 s, shuffle 3.66 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 5.41 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1443 -> 1443 MB; at 6 GB of input CPU 7632 -> 6873 s, shuffle 21.77 -> 19.17 GB, spill 0.00 -> 0.00 GB, read 52.40 -> 32.21 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 1778 -> 1409 MB; with hot keys, at 1 GB of input CPU 1744 -> 1610 s, shuffle 3.66 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 5.41 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 1443 -> 1443 MB.

@@ -15,6 +15,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def use_time_statistics(spark: SparkSession) -> None:
+    """Write timestamps in the Parquet type that has statistics, by which readers skip files of other times."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 

@@ -15,15 +15,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoplake.functions.events import decode
 from shoplake.operators.clicks import (LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS, message_window_counts, sliding_windows, tasks_for,
                                        valid_events, window_counts)
+from shoplake.session import use_time_statistics
 from shoplake.sources import schemas as S
 from shoplake.sources.loads import Live, LoadTable, stream_load
-from shoplake.streaming.carried import Carried, Clock, advance, instant, unseen
+from shoplake.streaming.carried import Carried, Clock, advance, extent, instant, unseen
 
 
 def closed_window_counts(messages: DataFrame, carried: Carried, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
@@ -71,7 +72,7 @@ def start_activity_job(messages: DataFrame, activity: LoadTable, rejects_path: s
                        trigger: dict | None = None, disorder: int = 0):
     """Start the activity stream and its quarantine of rejected messages.
 
-    Each micro-batch is decoded once, for both. Counts become loads of the
+    Each micro-batch is read from its source and decoded once, for both. Counts become loads of the
     ``activity`` table, one per micro-batch, so other jobs can append to it as
     well; rejects go to a folder per micro-batch, see :func:`read_rejects`. A
     restart resumes after the last committed micro-batch without losing or
@@ -81,11 +82,13 @@ def start_activity_job(messages: DataFrame, activity: LoadTable, rejects_path: s
     Returns the running queries.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        use_time_statistics(batch.sparkSession)
         carried = Carried(batch.sparkSession, f"{checkpoint}/carried", batch_id)
-        clock = advance(batch, carried, disorder)
-        rejected = F.col("reason").isNotNull()
-        decoded = carried.write(decode(batch, texts=()).withColumn("payload", F.when(rejected, F.col("payload"))), "decoded")
-        fresh = unseen(decoded, batch, carried, clock)
+        rejected, observed = F.col("reason").isNotNull(), Observation()
+        events = decode(batch.observe(observed, *extent()), texts=()).withColumn("payload", F.when(rejected, F.col("payload")))
+        decoded = carried.write(events, "decoded")
+        clock = advance(decoded, carried, disorder, observed)
+        fresh = unseen(decoded, decoded, carried, clock)
         (fresh.where(rejected).select("message_id", "publish_time", "payload", "reason").distinct()
          .write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}"))
         append_activity(closed_windows(fresh.where(~rejected), carried, clock), activity, stream_load(batch.sparkSession, batch_id))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 import time
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplake.operators import clicks
@@ -174,3 +176,26 @@ def test_a_micro_batch_is_decoded_once_for_counts_and_rejects(spark, monkeypatch
     write_batches(spark, f"{work}/incoming", BATCHES)
     run(spark, f"{work}/incoming", work)
     assert len(decoded) == len(BATCHES)
+
+
+def test_a_micro_batch_is_taken_from_its_source_once(spark):
+    work, taken = tempfile.mkdtemp(prefix="run-", dir="/tmp"), spark.sparkContext.accumulator(0)
+    rows = [r for b in BATCHES for r in b]
+    # Empty micro-batches, also as the first, move no clock.
+    write_batches(spark, f"{work}/incoming", [[], *BATCHES[:2], [], *BATCHES[2:]])
+    noted = F.udf(lambda message_id: taken.add(1) or True, "boolean")
+    stream = spark.readStream.schema(S.CLICK_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{work}/incoming").where(noted("message_id"))
+    activity = Lake(work).activity_table(spark)
+    for query in clickstream.start_activity_job(stream, activity, f"{work}/rejects", f"{work}/checkpoints"):
+        query.awaitTermination()
+    assert {(r.user_id, r.window_start): r.event_count for r in clickstream.read_activity(activity).collect()} == expected(spark, rows)
+    assert taken.value == len(rows)
+
+
+def test_streamed_rows_are_stored_with_the_range_of_their_times(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batches(spark, f"{work}/incoming", BATCHES)
+    run(spark, f"{work}/incoming", work)
+    stored = [pq.ParquetFile(f).metadata for f in glob.glob(f"{Lake(work).activity}/data/**/*.parquet", recursive=True)]
+    columns = [m.row_group(0).column(i) for m in stored if m.num_rows for i in range(m.num_columns)]
+    assert {c.path_in_schema for c in columns if c.statistics and c.statistics.has_min_max} >= {"window_start", "window_end"}
