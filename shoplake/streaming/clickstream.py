Read late clicks' micro-batches less often and remembered ids by time

Symptom: late_click_corrections read each micro-batch three times in its late clicks job, and every id remembered from earlier micro-batches again for each new one, up to seven days of them.
Evidence: in Spark's event log at sf0.1 the late clicks job read 1,318,108 rows for 294,419 messages; 434,780 of them were remembered ids that no late event could match, as they were published earlier.
Fix: the write of the arrived ids observes their newest publish time and their number, and it stores publish times with statistics, so that the search for copies skips files from before the earliest late event.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1710 -> 1695 s, shuffle 3.72 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 7.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 386 MB; at 6 GB of input CPU 7469 -> 6890 s, shuffle 21.90 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 74.65 -> 43.84 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1778 -> 1409 MB; with hot keys, at 1 GB of input CPU 1854 -> 1629 s, shuffle 3.72 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 7.40 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 470 -> 386 MB.

@@ -160,10 +160,11 @@ def start_late_clicks_job(messages: DataFrame, path: str, checkpoint: str, trigg
     seen = f"{checkpoint}/seen"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clock = advance(batch, Carried(spark, f"{checkpoint}/carried", batch_id), disorder)
-        arrived = batch.select("message_id", "publish_time", F.current_timestamp().alias("arrived_at"))
+        spark, observed = batch.sparkSession, Observation()
+        use_time_statistics(spark)
+        arrived = batch.observe(observed, *extent()).select("message_id", "publish_time", F.current_timestamp().alias("arrived_at"))
         arrived.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        clock = advance(batch, Carried(spark, f"{checkpoint}/carried", batch_id), disorder, observed)
         # A window ends after its events, so only events published later than the lateness can have missed one.
         delayed = F.col("publish_time") > F.col("event_time") + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
         events = (decode(batch, texts=()).where(F.col("reason").isNull() & (delayed | ~clock.in_time()))

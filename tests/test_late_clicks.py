@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from shoplake.streaming import clickstream
 
 
@@ -45,3 +50,24 @@ def test_messages_behind_the_newest_are_kept_once(spark, tmp_path):
         clickstream.start_late_clicks_job(messages, kept, checkpoint, disorder=60).awaitTermination()
     rows = clickstream.read_late_clicks(spark, kept).collect()
     assert len(rows) == 5 and {(r.message_id, r.reason) for r in rows} == {(3, "arrived_too_late")}
+
+
+def test_messages_are_taken_twice_and_remembered_with_the_range_of_their_times(spark, tmp_path):
+    incoming, kept, checkpoint = (str(tmp_path / name) for name in ("incoming", "late", "checkpoint"))
+    taken = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda message_id: taken.add(1) or True, "boolean")
+    # Made-up messages: one published ten minutes after its event, one that is no event, and then a micro-batch without any.
+    late = '{"user_id": "a", "timestamp": "2026-01-01T00:00:00Z"}'
+    rows = spark.sql("SELECT * FROM VALUES "
+                     f"(1L, timestamp'2026-01-01 00:10:00', encode('{late}', 'UTF-8')), (2L, timestamp'2026-01-01 00:11:00', encode('?', 'UTF-8')) "
+                     "AS t(message_id, publish_time, payload)").coalesce(1)
+    for batch in (rows, rows.where("message_id < 0")):
+        batch.write.mode("append").parquet(incoming)
+        messages = spark.readStream.schema(rows.schema).parquet(incoming).where(noted("message_id"))
+        clickstream.start_late_clicks_job(messages, kept, checkpoint).awaitTermination()
+    assert sorted({r.message_id for r in clickstream.read_late_clicks(spark, kept).collect()}) == [1]
+    # Once to remember the ids and once to decode the payloads.
+    assert taken.value == 4
+    stored = [pq.ParquetFile(f).metadata for f in glob.glob(f"{checkpoint}/seen/batch=0/*.parquet")]
+    times = [m.row_group(0).column(1) for m in stored if m.num_rows]
+    assert times and all(c.path_in_schema == "publish_time" and c.statistics.has_min_max for c in times)
