@@ -42,13 +42,11 @@ def closed_window_counts(messages: DataFrame, carried: Carried, size: int = WIND
 def closed_windows(events: DataFrame, carried: Carried, clock: Clock, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
                    lateness: int = LATENESS_SECONDS) -> DataFrame:
     """Add a micro-batch's new ``events`` to the windows still open; returns those that are final now."""
-    window, deadline = ["user_id", "window_start", "window_end"], F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS")
-    tasks = tasks_for(carried.spark, clock.messages)
-    counts = window_counts(events, size, slide, tasks, F.col("publish_time") < deadline)
+    deadline, waiting = F.col("window_end") + F.expr(f"INTERVAL {lateness} SECONDS"), None
     if clock.since is not None:
         waiting = carried.read("windows", "user_id string, window_start timestamp, window_end timestamp, event_count long")
-        counts = counts.unionByName(waiting.where(deadline > instant(clock.since)))
-        counts = (counts.repartition(tasks, *window) if tasks else counts).groupBy(*window).agg(F.sum("event_count").alias("event_count"))
+        waiting = waiting.where(deadline > instant(clock.since))
+    counts = window_counts(events, size, slide, tasks_for(carried.spark, clock.messages), F.col("publish_time") < deadline, waiting)
     return carried.write(counts, "windows").where(deadline <= instant(clock.until))
 
 

@@ -6,8 +6,10 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 import tempfile
 import time
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -199,3 +201,20 @@ def test_streamed_rows_are_stored_with_the_range_of_their_times(spark):
     stored = [pq.ParquetFile(f).metadata for f in glob.glob(f"{Lake(work).activity}/data/**/*.parquet", recursive=True)]
     columns = [m.row_group(0).column(i) for m in stored if m.num_rows for i in range(m.num_columns)]
     assert {c.path_in_schema for c in columns if c.statistics and c.statistics.has_min_max} >= {"window_start", "window_end"}
+
+
+def test_open_windows_are_added_up_without_shuffling_the_new_counts(spark, monkeypatch):
+    root, written = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    events = clicks.valid_events(spark.createDataFrame([r for b in BATCHES for r in b], S.CLICK_MESSAGES), distinct_ids=False, texts=())
+    in_time = F.col("publish_time") < F.col("window_end") + F.expr("INTERVAL 120 SECONDS")
+    open_before = Carried(spark, root, 0).write(clicks.window_counts(events), "windows").collect()
+    carried = Carried(spark, root, 1)
+    monkeypatch.setattr(carried, "write", lambda rows, name: written.append(rows) or rows)
+    clickstream.closed_windows(events, carried, Clock(0, 0, 20))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", written[0]._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and all("hour" in keys for keys in shuffles)
+    want = Counter()
+    for r in open_before + clicks.window_counts(events, counts=in_time).collect():
+        want[r.user_id, r.window_start, r.window_end] += r.event_count
+    got = written[0].collect()
+    assert len(got) == len(want) and {(r.user_id, r.window_start, r.window_end): r.event_count for r in got} == want
