Keep the activity table out of broadcasts when correcting late clicks

Symptom: late_click_corrections could broadcast the whole activity table to every task, since its files have become smaller than Spark's limit for broadcasts.
Evidence: over ten times sf0.1 the last join broadcast 2.6 million windows, and a task's peak execution memory was 472 MB; with the larger files of earlier versions it was a sort-merge join, and the peak was 93 MB.
Fix: the join with the activity table, which grows with history, is always a sort-merge join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1710 -> 1695 s, shuffle 3.72 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 7.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 386 MB; at 6 GB of input CPU 7469 -> 6890 s, shuffle 21.90 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 74.65 -> 43.84 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1778 -> 1409 MB; with hot keys, at 1 GB of input CPU 1854 -> 1629 s, shuffle 3.72 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 7.40 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 470 -> 386 MB.

@@ -189,10 +189,13 @@ def read_late_clicks(spark, path: str) -> DataFrame:
 
 
 def late_corrections(late: DataFrame, activity: DataFrame) -> DataFrame:
-    """Windows that refused events: what the stream counted and what it left out."""
+    """Windows that refused events: what the stream counted and what it left out.
+
+    The activity table holds all windows ever counted in small files, so the join must not choose to broadcast it by their size.
+    """
     window = ["user_id", "window_start", "window_end"]
     return (late.groupBy(*window).agg(F.count("*").alias("late_count"))
-            .join(activity.select(*window, "event_count"), window, "left")
+            .join(activity.select(*window, "event_count").hint("merge"), window, "left")
             .select(*window, F.coalesce("event_count", F.lit(0)).cast("long").alias("streamed_count"), "late_count"))
 
 

@@ -20,6 +20,8 @@ def test_corrections_add_up_per_window(spark):
                          f"UNION ALL SELECT 'c', {first}, {end}, 7L")
     got = clickstream.late_corrections(late, activity).select("user_id", "streamed_count", "late_count").collect()
     assert sorted(map(tuple, got)) == [("a", 5, 2), ("b", 0, 1)]
+    plan = clickstream.late_corrections(late, activity)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
 def test_stream_keeps_each_late_event_once_across_restarts(spark, tmp_path):
